@@ -1,16 +1,37 @@
-"""CSV deliveries that are archived as a table of lines, and their way back into files."""
+"""CSV deliveries as a table of numbered lines, and their way back into files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.text import matches_whole
 from coverbook.schemas import RECORD_COLUMNS
-from coverbook.sources.scratch import scratch_path
+from coverbook.sources.scratch import materialize, scratch_path
 
 HEADER = ",".join(RECORD_COLUMNS).upper()
 LINES_PER_PIECE = 250_000
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path`` as ``file_name``, ``line_no`` (from 1) and ``line_text``.
+
+    A long file is read in blocks by many tasks. Each numbers its own lines, and the blocks'
+    line counts give the offsets, so no file is sorted or passes through a single task.
+    """
+    scan = spark.read.text(path, recursiveFileLookup=True).select(
+        delivery_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+    lines = materialize(scan, "lines")
+    blocks = lines.groupBy("path", "block").agg(F.max("serial").alias("last"), F.count("*").alias("n"))
+    reached = F.sum("n").over(Window.partitionBy("path").orderBy("block"))
+    shifts = blocks.select("path", "block", (reached - F.col("last")).alias("shift"))
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, ["path", "block"]).select("file_name", line_no, "line_text")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold a record: all but the first of each file and those of spaces only."""
     return lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))

@@ -15,13 +15,14 @@ def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType)
 
 
 def from_values(spark: SparkSession, rows: Sequence[Sequence], names: Sequence[str]) -> DataFrame:
-    """A relation of ``rows`` typed as the literals of a SQL ``VALUES`` list are."""
+    """A relation of ``rows`` in which each column has the type that its values have in common."""
     if not rows or any(len(row) != len(names) for row in rows):
         raise ValueError(f"expected one or more rows of {len(names)} values: {', '.join(names)}")
-    # A null passed as a parameter would count as text, whereas the keyword fits any column.
-    markers = (", ".join("NULL" if value is None else "?" for value in row) for row in rows)
-    values = [value for row in rows for value in row if value is not None]
-    return spark.sql(f"VALUES ({'), ('.join(markers)})", args=values).toDF(*names)
+    try:
+        columns = [pa.array(values) for values in zip(*rows, strict=True)]
+    except pa.ArrowException as error:
+        raise ValueError(f"a column mixes values of different types: {error}") from error
+    return spark.createDataFrame(pa.table(columns, names=list(names)))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
