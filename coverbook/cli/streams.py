@@ -30,7 +30,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("--persons is needed by the job 'unregistered' and by no other")
     extras = {"persons": spark.read.parquet(args.persons)} if args.persons else {}
     watch = csv_stream if args.format == "csv" else parquet_stream
-    rows = watch(spark, args.inbox, schema, maxBytesPerTrigger=args.batch_bytes)
+    rows = watch(spark, args.inbox, schema, maxBytesPerTrigger=str(args.batch_gib * 2**30))
     start(rows, args.target, Runner(args.checkpoint, args.interval), **extras).awaitTermination()
 
 
@@ -43,5 +43,5 @@ def register(commands) -> None:
     parser.add_argument("checkpoint", help="shared folder for the stream's progress and state")
     parser.add_argument("--format", choices=("csv", "parquet"), default="csv")
     parser.add_argument("--interval", help="keep running and look for files this often: '1 minute'")
-    parser.add_argument("--batch-bytes", default="100g", help="input size at which a batch is full")
+    parser.add_argument("--batch-gib", type=int, default=100, help="input size of a full batch")
     parser.add_argument("--persons", help="Parquet of the registered persons")

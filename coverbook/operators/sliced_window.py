@@ -77,14 +77,21 @@ def next_row(*columns: str) -> WindowFunction:
     return replace(previous_row(*columns), inside=F.lead(F.struct(*columns)).over, looks_ahead=True)
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Whether a row's key is cut, and a slice number that never falls along a key's order."""
+
+    is_hot: Column
+    slice_no: Column
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """``PARTITION BY keys ORDER BY order``, nulls being least, with cut points for hot keys."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column | None = None
-    cut_count: int = 0
+    cuts: _Cuts | None = None
     descending: bool = False
 
     @classmethod
@@ -95,57 +102,34 @@ class SlicedWindow:
         then that breaks ties, and even a flood of copies of one row is split.
         """
         order = (*order, POSITION) if POSITION in frame.columns else tuple(order)
-        window = cls(tuple(keys), order)
-        sample = sample_slices(frame.select(*keys, *order))
-        if sample is None:
-            return window
-        ordered = F.sort_array(F.collect_list(window._point()))
-        spaced = F.filter(ordered, lambda _, index: index % sample.per_slice == 0)
-        points = json.loads(sample.rows.agg(F.to_json(spaced, _EXACT_TIMES)).first()[0])
-        groups = [json.dumps([point.get(key) for key in keys]) for point in points]
-        hits = Counter(groups)
-        hot = [point for point, group in zip(points, groups, strict=True) if hits[group] > 1]
-        # As a constant of the plan, the cuts are the same for every pass and every retried task.
-        cuts = F.from_json(F.lit(json.dumps(hot)), ArrayType(sample.rows.schema), _EXACT_TIMES)
-        return replace(window, cuts=F.sort_array(cuts), cut_count=len(hot))
+        return cls(tuple(keys), order, _sample_cuts(frame, keys, order))
 
     def reversed(self) -> "SlicedWindow":
         """The same slices, in the opposite order."""
         return replace(self, descending=not self.descending)
 
     def slice(self, frame: DataFrame) -> DataFrame:
-        """Add ``SLICE``, the number of cuts at or before the row, found by binary search.
-
-        :meth:`apply` does this itself. Doing it first lets successive calls share one shuffle.
-        """
-        sliced = frame.withColumn(SLICE, F.lit(0))
-        for power in reversed(range(self.cut_count.bit_length())):
-            further = F.col(SLICE) + 2**power
-            reached = F.try_element_at(self.cuts, further) <= self._point()
-            sliced = sliced.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-        return sliced
+        """Add ``SLICE``, as :meth:`apply` would. Done first, it lets calls share one shuffle."""
+        return frame.withColumn(SLICE, self.cuts.slice_no if self.cuts else F.lit(0))
 
     def apply(self, frame: DataFrame, **functions: WindowFunction) -> DataFrame:
         """Add one column for each named function. With hot keys, ``frame`` is read twice."""
-        if not self.cut_count:
+        if self.cuts is None:
             plain = self._spec(self.keys)
             return frame.withColumns({name: how.inside(plain) for name, how in functions.items()})
         sliced = frame if SLICE in frame.columns else self.slice(frame)
-        group = (*self.keys, SLICE)
-        spec = self._spec(group)
+        spec = self._spec([*self.keys, SLICE])
         inside = sliced.withColumns({name: how.inside(spec) for name, how in functions.items()})
-        carried = F.broadcast(self._carried(sliced, functions))
-        joined = inside.join(carried, F.struct(*group) == F.col("_group"), "left")
+        carried = F.broadcast(self._carried(sliced.where(self.cuts.is_hot), functions))
+        joined = inside.join(carried, F.struct(*self.keys, SLICE) == F.col("_group"), "left")
         results = [
             how.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
             for name, how in functions.items()
         ]
         return joined.select(*frame.columns, *results)
 
-    def _carried(self, sliced: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
-        """What each slice of a cut key takes over from the others: two rows per cut at most."""
-        if self.keys:
-            sliced = sliced.where(self._has_key_of_cut(-1) | self._has_key_of_cut(0))
+    def _carried(self, hot: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
+        """What each slice of a hot key takes over from the others: two rows per cut at most."""
         summaries, carried = [], []
         for name, how in functions.items():
             from_above = self.descending != how.looks_ahead
@@ -155,25 +139,49 @@ class SlicedWindow:
             others = others.rowsBetween(Window.unboundedPreceding, -1)
             carry = how.carry(F.col(f"_summary_{name}")).over(others)
             carried.append(carry.alias(f"_carried_{name}"))
-        summed = sliced.groupBy(*self.keys, SLICE).agg(*summaries)
+        summed = hot.groupBy(*self.keys, SLICE).agg(*summaries)
         return summed.select(F.struct(*self.keys, SLICE).alias("_group"), *carried)
 
-    def _has_key_of_cut(self, offset: int) -> Column:
-        cut = F.get(self.cuts, F.col(SLICE) + offset)
-        return F.struct(*[cut[key].alias(key) for key in self.keys]) == F.struct(*self.keys)
-
     def _nearest(self, from_above: bool) -> Nearest:
         pick = F.min_by if from_above else F.max_by
         return lambda value: pick(value, F.when(value.isNotNull(), F.struct(*self.order)))
 
-    def _point(self) -> Column:
-        return F.struct(*self.keys, *self.order)
-
     def _spec(self, group: Sequence[str]) -> WindowSpec:
         direction = F.desc if self.descending else F.asc
         return Window.partitionBy(*group).orderBy(*map(direction, self.order))
 
 
+def _sample_cuts(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Take evenly spaced points from a sorted sample. A key that gets several of them is hot."""
+    group = F.xxhash64(*keys) if keys else F.lit(0)
+    sample = sample_slices(frame.select(group.alias("_hash"), *order))
+    if sample is None:
+        return None
+    ordered = F.sort_array(F.collect_list(F.struct("*")))
+    spaced = F.filter(ordered, lambda _, index: index % sample.per_slice == 0)
+    points = json.loads(sample.rows.agg(F.to_json(spaced, _EXACT_TIMES)).first()[0])
+    hot = {key for key, hits in Counter(point["_hash"] for point in points).items() if hits > 1}
+    if not hot:
+        return None
+    points = [point for point in points if point["_hash"] in hot]
+    # As a constant of the plan, the cuts are the same for every pass and every retried task.
+    cuts = F.from_json(F.lit(json.dumps(points)), ArrayType(sample.rows.schema), _EXACT_TIMES)
+    place = _bisect(F.sort_array(cuts), len(points), F.struct(group.alias("_hash"), *order))
+    is_hot = group.isin(hot)
+    return _Cuts(is_hot, F.when(is_hot, place).otherwise(0))
+
+
+def _bisect(ordered: Column, size: int, value: Column) -> Column:
+    """How many of the ``size`` sorted elements are at most ``value``, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at(ordered, passed + step) <= value
+        return F.when(reached, passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(size.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _so_far(aggregate: Column) -> Callable[[WindowSpec], Column]:
     return lambda window: aggregate.over(window.rowsBetween(Window.unboundedPreceding, 0))
 

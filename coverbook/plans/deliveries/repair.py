@@ -68,8 +68,7 @@ def _with_aligned_cells(damaged: DataFrame) -> DataFrame:
     time_at = F.col("_time_at")
     time = F.slice("_cells", time_at, 1)
     reply = F.array_join(F.slice("_cells", _WIDTH - 1, time_at - _WIDTH + 1), ",")
-    quoted_reply = F.format_string('"%s"', F.regexp_replace(reply, r'(["\\])', r"\\$1"))
-    split_reply = F.concat(F.slice("_cells", 1, _WIDTH - 2), F.array(quoted_reply), time)
+    split_reply = F.concat(F.slice("_cells", 1, _WIDTH - 2), F.array(reply), time)
     # With cells lost at an unknown place, only the two ends of the line can be trusted.
     gap = F.array_repeat(F.lit(""), _WIDTH - _IDENTIFIERS - 1)
     lost_middle = F.concat(F.slice("_cells", 1, _IDENTIFIERS), gap, time)
@@ -80,7 +79,12 @@ def _with_aligned_cells(damaged: DataFrame) -> DataFrame:
         .when(ends_early & (time_at != RECORD_SCHEMA.names.index("den_ngay") + 1), lost_middle)
         .otherwise(cut_or_padded)
     )
-    return rows.select(*damaged.columns, aligned.alias("aligned"))
+    return rows.select(*damaged.columns, F.transform(aligned, _quoted_if_needed).alias("aligned"))
+
+
+def _quoted_if_needed(cell: Column) -> Column:
+    quoted = F.format_string('"%s"', F.regexp_replace(cell, r'(["\\])', r"\\$1"))
+    return F.when(cell.contains(",") & ~matches_whole(cell, QUOTED_CELL), quoted).otherwise(cell)
 
 
 def _with_rewritten_cells(aligned: DataFrame) -> DataFrame:

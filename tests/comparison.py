@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -51,6 +52,11 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stored_files(folder: str) -> set[Path]:
+    """All Parquet files under a folder. Spark never reuses a name, so a rewrite shows here."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def utc(text: str) -> datetime:
     """The UTC instant for an ISO date or time."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
