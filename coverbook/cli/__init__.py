@@ -13,7 +13,7 @@ from coverbook.sources.parquet import write_parquet
 
 def build_parser() -> ArgumentParser:
     """The parser for all commands."""
-    parser = ArgumentParser(prog="coverbook", description="Spark jobs for social-insurance records.")
+    parser = ArgumentParser("coverbook", description="Spark jobs for social-insurance records.")
     parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
     parser.add_argument(
         "--conf", type=assignment, action="append", default=[], help="a Spark setting, KEY=VALUE"

@@ -19,7 +19,8 @@ def ready_made_jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return dict(sorted(found.items()))

@@ -16,6 +16,7 @@ from coverbook.tables import Snapshot, VersionedTable, Warehouse, maintenance
 
 _WAREHOUSE = "URI of the warehouse"
 _TABLE = "URI of the table: WAREHOUSE/NAMESPACE/NAME"
+_LEDGER = "URI at which the requests that took effect are kept from run to run"
 _CONDITION = "a Spark SQL condition"
 
 
@@ -136,13 +137,13 @@ def register(commands) -> None:
     updater.add_argument("assignments", nargs="+", type=assignment, help="COLUMN=EXPRESSION")
     add_command(commands, merge_forms, table=_TABLE, source="Parquet of forms")
     add_command(
-        commands, apply_requests, table=_TABLE, source="Parquet of requests", ledger="URI of a ledger"
+        commands, apply_requests, table=_TABLE, source="Parquet of requests", ledger=_LEDGER
     )
     add_command(commands, add_column, table=_TABLE, name="the column's name", type="its SQL type")
     add_command(commands, snapshots, table=_TABLE)
     moment = add_command(commands, read, table=_TABLE).add_mutually_exclusive_group()
     moment.add_argument("--snapshot", type=int, help="a snapshot id")
-    moment.add_argument("--as-of", type=_instant, help="an ISO time, in UTC unless it has an offset")
+    moment.add_argument("--as-of", type=_instant, help="an ISO time, by default in UTC")
     feed = add_command(commands, changes, table=_TABLE)
     feed.add_argument("--since", type=int, help="the last snapshot id already seen")
     add_command(commands, rollback, table=_TABLE, snapshot="a snapshot id")

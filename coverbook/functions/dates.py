@@ -31,8 +31,8 @@ def month_start(index: Column | str) -> Column:
 
 def day_first_date(column: Column | str) -> Column:
     """The date for a real ``dd/MM/yyyy`` day in 1900 to 2099, else null."""
-    year_first = F.array_join(F.reverse(F.split(column, "/")), "-")
-    return F.when(matches_whole(column, f"[0-9][0-9]/{_MONTH}/{_YEAR}"), year_first.try_cast("date"))
+    parsed = F.array_join(F.reverse(F.split(column, "/")), "-").try_cast("date")
+    return F.when(matches_whole(column, f"[0-9]{{2}}/{_MONTH}/{_YEAR}"), parsed)
 
 
 def total_months(pair: str) -> Column:
@@ -41,7 +41,7 @@ def total_months(pair: str) -> Column:
 
 
 def floor_time(column: Column | str, slot: timedelta) -> Column:
-    """The start of the slot that holds an instant, for whole-second slots counted from the epoch."""
+    """The start of the slot that holds an instant. Slots are whole seconds from the epoch on."""
     elapsed = F.unix_seconds(column)
     return F.timestamp_seconds(elapsed - F.pmod(elapsed, F.lit(int(slot.total_seconds()))))
 

@@ -1,31 +1,41 @@
 """Pairs of strings that are one typing slip apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.sources.scratch import materialize
+_WHOLE = 0
 
 
 def one_edit_pairs(frame: DataFrame, group: str, value: str) -> DataFrame:
     """Pair a group's non-empty values that differ by one inserted, deleted or replaced character.
 
-    Returns ``group`` with ``smaller`` and ``larger`` in byte order, each pair once. Values are
-    never compared within a group. Each is listed once per character with that character left
-    out: two values with the same rest at the same place differ by a replacement, and a rest
-    that is itself a value shows an insertion. Every joined row is therefore a true pair, and the
-    rests spread even the largest group over all tasks.
+    Returns ``group`` with ``smaller`` and ``larger`` in byte order, each pair once. The values of
+    a group are never brought together. Each is filed under itself and under every rest that
+    leaving out one character gives. Two values with the same rest at the same place differ by a
+    replacement, and a rest that is itself a value shows an insertion. A rest gathers at most one
+    value per place and character, however large the group.
     """
-    values = frame.where(F.col(value) != "").select(group, F.col(value).alias("one"))
-    values = materialize(values.distinct(), "values")
-    places = values.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("one"))))
-    rests = places.withColumn("rest", F.overlay("one", F.lit(""), F.col("place"), F.lit(1)))
-    replaced = rests.join(rests.withColumnRenamed("one", "other"), [group, "rest", "place"])
-    replaced = replaced.where(F.col("one") < F.col("other"))
-    # Leaving out any character of a run gives the same rest, so only the run's last one counts.
-    character = F.substring("one", F.col("place"), 1)
-    run_ends = rests.where(character != F.substring("one", F.col("place") + 1, 1))
-    inserted = run_ends.join(values.withColumnRenamed("one", "rest"), [group, "rest"], "left_semi")
-    pairs = replaced.select(group, "one", "other").union(inserted.select(group, "one", "rest"))
-    return pairs.select(
-        group, F.least("one", "other").alias("smaller"), F.greatest("one", "other").alias("larger")
-    )
+    values = frame.where(F.col(value) != "").select(group, F.col(value).alias("text")).distinct()
+    places = values.withColumn("place", F.explode(F.sequence(F.lit(_WHOLE), F.length("text"))))
+    text, place = F.col("text"), F.col("place")
+    rest = F.when(place == _WHOLE, text).otherwise(F.overlay(text, F.lit(""), place, F.lit(1)))
+    omission = F.struct(place, F.substring(text, place, 1).alias("character"))
+    rests = places.groupBy(group, rest.alias("rest")).agg(F.collect_list(omission).alias("filed"))
+    ones = rests.where(F.size("filed") > 1).withColumn("one", F.explode("filed"))
+    pairs = ones.withColumn("other", F.explode(F.filter("filed", _is_partner)))
+    both = [_restored(F.col("one")), _restored(F.col("other"))]
+    return pairs.select(group, F.least(*both).alias("smaller"), F.greatest(*both).alias("larger"))
+
+
+def _is_partner(other: Column) -> Column:
+    one = F.col("one")
+    # A character inserted anywhere in a run of its like gives one value, so only the end counts.
+    ends_run = other["character"] != F.substring("rest", other["place"], 1)
+    inserted = (one["place"] == _WHOLE) & (other["place"] != _WHOLE) & ends_run
+    replaced = (one["place"] == other["place"]) & (one["character"] < other["character"])
+    return inserted | replaced
+
+
+def _restored(omission: Column) -> Column:
+    refilled = F.overlay("rest", omission["character"], omission["place"], F.lit(0))
+    return F.when(omission["place"] == _WHOLE, F.col("rest")).otherwise(refilled)

@@ -1,0 +1,30 @@
+"""Choices that depend on the optimizer's estimate of a DataFrame's size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SMALL_WRITE_BYTES = 64 * 2**20
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that the optimizer expects, going by the input files. Runs no job."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the estimate is within the session's limit for broadcasts."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= limit
+
+
+def group_by_folder(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle rows for a write that is partitioned by ``columns``, so that files come out large.
+
+    Rebalancing gives a small folder one file and shares a large or hot one between tasks. But it
+    would leave all files of a small write to one task, so those go to all cores instead.
+    """
+    if estimated_bytes(frame) <= SMALL_WRITE_BYTES:
+        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *columns)
+    return frame.hint("rebalance", *map(F.col, columns))

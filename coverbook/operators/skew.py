@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.operators.sizing import fits_broadcast
 from coverbook.schemas import BIGINT, schema_of
 from coverbook.sources.literals import from_rows
 
@@ -46,12 +47,6 @@ def sample_slices(frame: DataFrame) -> SliceSample | None:
     return SliceSample(frame.sample(size / total, seed=0), size // slices)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's limit for broadcasts."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -38,18 +38,17 @@ def as_of_join(
     return filled.where("_is_event").select(*events.columns, "version")
 
 
-def merge_intervals(
-    intervals: DataFrame, key: str, start: str, end: str, reach: Column, *totals: Column
+def number_islands(
+    intervals: DataFrame, key: str, start: str, end: str, reach: Column
 ) -> DataFrame:
-    """Merge a key's intervals wherever one starts at most ``reach`` after an earlier one ends.
+    """Add ``island``, which counts a key's stretches of connected intervals from 1, in time order.
 
-    Returns ``key``, ``start``, ``end`` and the aggregates ``totals`` for each merged interval.
-    A key's intervals meet in one task, so first reduce them to one per calendar slot; their
+    An interval connects to the earlier ones if it starts at most ``reach`` after one of them
+    ends. A key's intervals meet in one task, so first reduce them to one per calendar slot; their
     number then depends on the span of time and not on the number of rows.
     """
     in_order = Window.partitionBy(key).orderBy(start, end)
     covered_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = intervals.withColumn("_opens", F.col(start) > covered_until + reach)
-    numbered = marked.withColumn("_merged", F.count_if("_opens").over(in_order))
-    bounds = [F.min(start).alias(start), F.max(end).alias(end)]
-    return numbered.groupBy(key, "_merged").agg(*bounds, *totals).drop("_merged")
+    marked = intervals.withColumn("_after_gap", F.col(start) > covered_until + reach)
+    island = F.count_if("_after_gap").over(in_order) + 1
+    return marked.withColumn("island", island).drop("_after_gap")

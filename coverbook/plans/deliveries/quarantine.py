@@ -1,16 +1,16 @@
 """Strict checking of delivered lines, for loads that must not turn damage into nulls."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.schemas import (
     BIGINT,
+    LINE_SCHEMA,
     NUMBER,
     RECORD_COLUMNS,
     RECORD_SCHEMA,
     TEXT,
     WORKER,
-    schema_of,
     with_columns,
 )
 from coverbook.sources.csv import parse_line, split_line
@@ -21,9 +21,7 @@ from coverbook.sources.scratch import scratch_path
 
 REQUIRED_CELLS = ("id", WORKER, NUMBER, "created_at")
 ACCEPTED_SCHEMA = with_columns(RECORD_SCHEMA, file_name=TEXT, line_no=BIGINT)
-REJECTED_SCHEMA = schema_of(
-    file_name=TEXT, line_no=BIGINT, line_text=TEXT, reason=TEXT, bad_column=TEXT
-)
+REJECTED_SCHEMA = with_columns(LINE_SCHEMA, reason=TEXT, bad_column=TEXT)
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
@@ -36,12 +34,11 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.withColumns(
         {"cells": split_line("line_text"), "record": parse_line("line_text", RECORD_SCHEMA)}
     )
-    typed = [field.name for field in RECORD_SCHEMA if field.dataType != TEXT]
-    unparsed = [F.when(~_is_empty(name) & F.isnull(f"record.{name}"), name) for name in typed]
-    missing = [F.when(_is_empty(name), name) for name in REQUIRED_CELLS]
-    faults = parsed.withColumns(
-        {"_unparsed": F.coalesce(*unparsed), "_missing": F.coalesce(*missing)}
-    )
+    nulls = F.array(*[F.isnull(f"record.{name}") for name in RECORD_COLUMNS])
+    failed = F.zip_with("cells", nulls, lambda cell, is_null: is_null & ~cell.isin("", '""'))
+    unparsed = F.get(F.lit(list(RECORD_COLUMNS)), F.array_position(failed, True).cast("int") - 1)
+    missing = F.coalesce(*[F.when(F.isnull(f"record.{name}"), name) for name in REQUIRED_CELLS])
+    faults = parsed.withColumns({"_unparsed": unparsed, "_missing": missing})
     surplus = F.size("cells") - len(RECORD_COLUMNS)
     reason = (
         F.when(surplus < 0, "too_few_cells")
@@ -81,7 +78,3 @@ def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the delivery against the declared schema and return the lines that were set aside."""
     _, rejected = quarantine(Inputs(spark, data_dir).csv_lines(), scratch_path(spark, "checked"))
     return rejected
-
-
-def _is_empty(column: str) -> Column:
-    return F.get("cells", RECORD_COLUMNS.index(column)).isin("", '""')

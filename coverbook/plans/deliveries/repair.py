@@ -106,7 +106,7 @@ def _with_rewritten_cells(aligned: DataFrame) -> DataFrame:
 
 
 def _workers_by_rounded_id(inspected: DataFrame, mended: DataFrame) -> DataFrame:
-    """The worker id behind a number's rounded one, where only one of its ids rounds that way."""
+    """The worker id behind a number's rounded one, where only one of its ids looks like that."""
     wanted = mended.where(F.isnotnull("rounded")).groupBy("number")
     digits = F.length(F.regexp_extract("rounded", _SCIENTIFIC, 1))
     wanted = wanted.agg(F.collect_set(digits).alias("digits"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverbook.schemas import RECORD_COLUMNS, RECORD_SCHEMA
+from coverbook.schemas import RECORD_SCHEMA
 from coverbook.sources.csv import read_csv, read_standard_csv, write_standard_csv
 from coverbook.sources.deliveries import restore_files
 from coverbook.sources.inputs import Inputs
@@ -21,5 +21,5 @@ def csv_payload_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     split rows.
     """
     export = scratch_path(spark, "export")
-    write_standard_csv(Inputs(spark, data_dir).records().select(*RECORD_COLUMNS), export)
+    write_standard_csv(Inputs(spark, data_dir).records(), export)
     return read_standard_csv(spark, export, RECORD_SCHEMA)

@@ -33,7 +33,7 @@ def lost_numbers(records: DataFrame) -> DataFrame:
     distinct = require(records, [NUMBER]).select(NUMBER, *MASTER_ORDER).distinct()
     numbers = distinct.groupBy(NUMBER).agg(
         F.count("*").alias("record_count"),
-        _newest_where(F.lit(True)).alias("newest"),
+        _newest().alias("newest"),
         _newest_where(F.isnotnull(WORKER)).alias("fallback"),
     )
     return numbers.where(F.isnull(f"newest.{WORKER}")).select(
@@ -63,7 +63,7 @@ def load_differences(records: DataFrame, earlier_load: date) -> DataFrame:
     """
     before = F.col("created_at") < utc_midnight(earlier_load)
     numbers = require(records, [NUMBER]).groupBy(NUMBER)
-    numbers = numbers.agg(_newest_where(before).alias("old"), _newest_where(F.lit(True)).alias("new"))
+    numbers = numbers.agg(_newest_where(before).alias("old"), _newest().alias("new"))
     old_worker, new_worker = F.col(f"old.{WORKER}"), F.col(f"new.{WORKER}")
     change = F.when(old_worker.isNull(), "added").when(new_worker.isNull(), "removed")
     compared = numbers.select(
@@ -98,5 +98,9 @@ def diff_master_loads(
     return load_differences(Inputs(spark, data_dir).records(), earlier_load)
 
 
+def _newest() -> Column:
+    return F.max(F.struct(*MASTER_ORDER))
+
+
 def _newest_where(condition: Column) -> Column:
     return F.max(F.when(condition, F.struct(*MASTER_ORDER)))

@@ -55,6 +55,8 @@ def _fitted_probability(training: DataFrame, signals: list[str]) -> Column:
     labels = dict(cases.groupBy("is_errors").sum("count").collect())
     if len(labels) < 2:
         return F.lit((labels.get(1, 0) + 1) / (sum(labels.values()) + 2))
-    regression = LogisticRegression(labelCol="is_errors", weightCol="count", regParam=1e-3, tol=1e-4)
+    regression = LogisticRegression(
+        labelCol="is_errors", weightCol="count", regParam=1e-3, tol=1e-4
+    )
     model = regression.fit(cases.select("is_errors", "count", feature_vector(signals)))
     return 1 / (1 + F.exp(-linear_score(model.intercept, model.coefficients.toArray(), signals)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def feature_vector(names: Sequence[str]) -> Column:
     """The non-null columns ``names`` as the ``features`` column that estimators expect."""
-    return array_to_vector(F.array(*[F.col(name).cast("double") for name in names])).alias("features")
+    return array_to_vector(F.array(*names).cast("array<double>")).alias("features")
 
 
 def linear_score(intercept: float, coefficients: Sequence[float], names: Sequence[str]) -> Column:

@@ -104,7 +104,8 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net row changes of writes 2, 3 and 4, for readers who hold a copy of write 1."""
     table = _after_routine(Inputs(spark, data_dir))
     writes = table.history().select("snapshot_id", F.col("batch_no").cast("int").alias("write_no"))
-    changes = table.changes(since=snapshot_after(table, 1)).join(writes, "snapshot_id")
+    # The routine makes four snapshots at most.
+    changes = table.changes(since=snapshot_after(table, 1)).join(F.broadcast(writes), "snapshot_id")
     return changes.select("write_no", "change", *PERSON_COLUMNS, "copies")
 
 

@@ -13,7 +13,8 @@ after_1 AS (
 ), after_3 AS (
     FROM after_2 ANTI JOIN deletes USING (so_so_bhxh)
 ), updates AS (
-    SELECT so_so_bhxh, change_id, ho_ten AS new_name FROM person_changes WHERE change_type = 'update'
+    SELECT so_so_bhxh, change_id, ho_ten AS new_name
+    FROM person_changes WHERE change_type = 'update'
     QUALIFY row_number() OVER (PARTITION BY so_so_bhxh ORDER BY changed_at DESC, change_id DESC) = 1
 ), after_4 AS (
     SELECT so_so_bhxh, if(change_id IS NULL, ho_ten, new_name) AS ho_ten, gioi_tinh, ma_tinh, tuoi
@@ -141,7 +142,8 @@ FORM_VERDICTS = """
 WITH checked AS (
     SELECT intake_id, so_so_bhxh,
            CASE WHEN coalesce(trim(so_so_bhxh, ' '), '') = '' THEN 'no_number'
-                WHEN (ma_tinh IN (SELECT ma_tinh FROM provinces)) IS NOT TRUE THEN 'unknown_province'
+                WHEN (ma_tinh IN (SELECT ma_tinh FROM provinces)) IS NOT TRUE
+                    THEN 'unknown_province'
                 WHEN tuoi < 0 OR tuoi > 120 THEN 'bad_age'
                 WHEN so_so_bhxh IN (SELECT so_so_bhxh FROM insured_persons) THEN 'already_stored'
            END AS fault

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.operators.ranking import shared_rank
-from coverbook.operators.skew import lookup_join
 from coverbook.schemas import (
     AGE,
     NAME,
@@ -59,10 +58,11 @@ def append_batches(table: VersionedTable, persons: DataFrame, at_most: int | Non
 
 def remove_copies(table: VersionedTable) -> DataFrame:
     """Keep one copy of each row; return the repaired table with each row's ``copies_before``."""
-    columns = table.schema.names
-    before = table.read().groupBy(columns).agg(F.count("*").alias("copies_before"))
+    row = F.struct(*table.schema.names).alias("_row")
+    before = table.read().groupBy(*table.schema.names).agg(F.count("*").alias("copies_before"))
     table.drop_copies()
-    return lookup_join(table.read(), before, columns, match_nulls=True)
+    counted = table.read().select(row).join(before.select(row, "copies_before"), "_row")
+    return counted.select("_row.*", "copies_before")
 
 
 def sort_by_name(persons: DataFrame) -> DataFrame:

@@ -51,12 +51,12 @@ def field_changes(records: DataFrame) -> DataFrame:
     # Copies of a record follow each other, so this drops them without a shuffle of their own.
     steps = pairs.where(F.col("before.id") != F.col("id"))
     names = [F.when(~F.equal_null(name, f"before.{name}"), name) for name in compared]
-    return steps.withColumn("changed_columns", F.concat_ws(",", *names)).select(
+    return steps.withColumn("changed", F.array_compact(F.array(*names))).select(
         "id",
         NUMBER,
         F.col("before.id").alias("previous_id"),
-        F.regexp_count("changed_columns", F.lit("[^,]+")).alias("changed_count"),
-        "changed_columns",
+        F.size("changed").alias("changed_count"),
+        F.array_join("changed", ",").alias("changed_columns"),
     )
 
 

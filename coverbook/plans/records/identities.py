@@ -74,7 +74,9 @@ def _anchored(links: DataFrame) -> DataFrame:
     Tying each worker to the anchor connects a number's workers with one edge each, not in pairs.
     """
     links = materialize(links, "links")
-    numbers = links.groupBy(NUMBER).agg(F.min(WORKER).alias("anchor"), F.count("*").alias("sharers"))
+    numbers = links.groupBy(NUMBER).agg(
+        F.min(WORKER).alias("anchor"), F.count("*").alias("sharers")
+    )
     anchored = materialize(lookup_join(links, numbers, [NUMBER]), "anchored-links")
     return anchored.withColumn("is_anchor", F.col(WORKER) == F.col("anchor"))
 

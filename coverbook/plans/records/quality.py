@@ -11,7 +11,7 @@ from coverbook.functions.dates import month_index, total_months
 from coverbook.operators.cleaning import require
 from coverbook.operators.profiling import profile_columns
 from coverbook.operators.sliced_window import SlicedWindow, running_max
-from coverbook.schemas import ARREARS_RATIOS, FLAG_COLUMNS, NUMBER, RECORD_COLUMNS, WORKER
+from coverbook.schemas import ARREARS_RATIOS, FLAG_COLUMNS, NUMBER, WORKER
 from coverbook.sources.inputs import Inputs, with_position
 
 
@@ -60,7 +60,7 @@ def late_arrivals(records: DataFrame, allowance: timedelta) -> DataFrame:
 
 def profile_record_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, blank, distinct and longest values of each of the archive's 50 columns."""
-    return profile_columns(Inputs(spark, data_dir).records().select(*RECORD_COLUMNS))
+    return profile_columns(Inputs(spark, data_dir).records())
 
 
 def check_record_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.dates import month_index, month_start, total_months
 from coverbook.operators.cleaning import require
-from coverbook.operators.temporal import merge_intervals
+from coverbook.operators.temporal import number_islands
 from coverbook.plans.masters.cleaning import clean_masters
 from coverbook.schemas import WORKER
 from coverbook.sources.inputs import Inputs
@@ -45,10 +45,12 @@ def spells(records: DataFrame) -> DataFrame:
     """Each worker's periods with employers, merged where no month is free, with the gaps."""
     periods = _periods(require(records, [WORKER]), "tu_thang_dvi", "den_thang_dvi")
     longest = periods.groupBy(WORKER, "first").agg(F.max("last").alias("last"))
-    in_order = Window.partitionBy(WORKER).orderBy("first")
-    return merge_intervals(longest, WORKER, "first", "last", F.lit(1)).select(
+    islands = number_islands(longest, WORKER, "first", "last", F.lit(1)).groupBy(WORKER, "island")
+    merged = islands.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy(WORKER).orderBy("island")
+    return merged.select(
         WORKER,
-        F.row_number().over(in_order).alias("spell_no"),
+        F.col("island").cast("int").alias("spell_no"),
         month_start("first").alias("first_month"),
         month_start("last").alias("last_month"),
         (F.col("last") - F.col("first") + 1).alias("month_count"),

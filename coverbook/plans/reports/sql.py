@@ -30,7 +30,7 @@ SELECT number AS so_so_bhxh, coalesce(m, 0) AS master_rows, coalesce(p, 0) AS pe
        CASE WHEN p IS NULL THEN 'master_only' WHEN m IS NULL THEN 'person_only'
             WHEN m = 1 AND p = 1 THEN 'matched' ELSE 'ambiguous' END AS status
 FROM (SELECT so_so_bhxh AS number, count(*) AS m FROM {MASTERS} GROUP BY number)
-FULL JOIN (SELECT trim(so_so_bhxh, ' ') AS number, count(*) AS p FROM insured_persons GROUP BY number)
+FULL JOIN (SELECT trim(so_so_bhxh, ' ') AS number, count(*) AS p FROM insured_persons GROUP BY ALL)
 USING (number)
 WHERE number <> ''
 """

@@ -79,7 +79,7 @@ def with_bucket(relation: str, key: str = "so_so_bhxh") -> str:
                 )) AS h0
                 FROM (
                     SELECT *,
-                        [bytes[i] + (bytes[i + 1] << 8) + (bytes[i + 2] << 16) + (bytes[i + 3] << 24)
+                        [bytes[i] + 256 * (bytes[i + 1] + 256 * (bytes[i + 2] + 256 * bytes[i + 3]))
                          FOR i IN range(1, len(bytes) - 2, 4)]
                         || [if(b < 128, b, b + 4294967040) FOR b IN bytes[len(bytes) // 4 * 4 + 1:]]
                         AS blocks
@@ -96,7 +96,8 @@ def with_bucket(relation: str, key: str = "so_so_bhxh") -> str:
 
 def by_province(persons: str) -> str:
     """The person columns of a relation, with the province code as a number."""
-    return f"(SELECT so_so_bhxh, ho_ten, gioi_tinh, {code('ma_tinh')} AS ma_tinh, tuoi FROM {persons})"
+    columns = PERSON.replace("ma_tinh", f"{code('ma_tinh')} AS ma_tinh")
+    return f"(SELECT {columns} FROM {persons})"
 
 
 _TYPED_CELLS = ",\n".join(
@@ -108,8 +109,8 @@ PARSED_LINES = rf"""(
     SELECT *, {_TYPED_CELLS}
     FROM (
         SELECT *, [
-            nullif(if(cell LIKE '"%"', regexp_replace(cell[2:-2], '\\(["\\])', '\1', 'g'), cell), '')
-            FOR cell IN regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1)
+            nullif(if(c LIKE '"%"', regexp_replace(c[2:-2], '\\(["\\])', '\1', 'g'), c), '')
+            FOR c IN regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1)
         ] AS cells
         FROM insurance_csv
         WHERE line_no <> 1 AND trim(line_text, ' ') <> ''

@@ -122,7 +122,13 @@ MASTER_SCHEMA = with_columns(RECORD_SCHEMA, nld_id=TEXT, rank=INT)
 PERSON_SCHEMA = schema_of(so_so_bhxh=TEXT, ho_ten=TEXT, gioi_tinh=TEXT, ma_tinh=TEXT, tuoi=INT)
 PERSON_COLUMNS = tuple(PERSON_SCHEMA.names)
 PARTITIONED_PERSON_SCHEMA = with_columns(PERSON_SCHEMA, ma_tinh=BIGINT)
-FORM_SCHEMA = with_columns(PERSON_SCHEMA, intake_id=BIGINT, nghe_nghiep=TEXT)
+
+# The other input tables.
+LINE_SCHEMA = schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT)
+INSURED_PERSON_SCHEMA = with_columns(PERSON_SCHEMA, batch_no=INT)
+FORM_SCHEMA = with_columns(PERSON_SCHEMA, nghe_nghiep=TEXT, intake_id=BIGINT)
 REQUEST_SCHEMA = with_columns(
     PERSON_SCHEMA, change_id=BIGINT, batch_no=INT, changed_at=TIME, change_type=TEXT
 )
+# Code, name, region, and the code of the province that this one is to merge into.
+PROVINCE_SCHEMA = schema_of(ma_tinh=TEXT, ten_tinh=TEXT, vung=TEXT, ma_tinh_moi=TEXT)

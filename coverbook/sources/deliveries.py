@@ -25,8 +25,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     lines = materialize(scan, "lines")
-    blocks = lines.groupBy("path", "block").agg(F.max("serial").alias("last"), F.count("*").alias("n"))
-    reached = F.sum("n").over(Window.partitionBy("path").orderBy("block"))
+    blocks = lines.groupBy("path", "block").agg(
+        F.max("serial").alias("last"), F.count("*").alias("lines")
+    )
+    reached = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
     shifts = blocks.select("path", "block", (reached - F.col("last")).alias("shift"))
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
     return lines.join(shifts, ["path", "block"]).select("file_name", line_no, "line_text")
@@ -55,10 +57,10 @@ def restore_files(
         "line_no",
         guarded.alias("line_text"),
     )
-    headers = body.select("piece").distinct().withColumn("line_text", F.lit(HEADER))
-    pieces = body.unionByName(headers, allowMissingColumns=True).repartition("piece")
-    ordered = pieces.sortWithinPartitions("piece", F.asc_nulls_first("line_no"))
-    ordered.drop("line_no").write.mode("append").partitionBy("piece").text(folder)
+    opens_piece = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
+    headed = body.withColumn("line_text", F.concat_ws("\n", F.when(opens_piece, HEADER), text))
+    ordered = headed.sortWithinPartitions("piece", "line_no").drop("line_no")
+    ordered.write.mode("append").partitionBy("piece").text(folder)
     return folder
 
 

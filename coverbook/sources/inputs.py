@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from coverbook import schemas
 
 # A stable value that differs between copies of a row, so that they can go to different tasks.
 POSITION = "_position"
@@ -23,27 +26,27 @@ class Inputs:
 
     def records(self) -> DataFrame:
         """The archive of typed raw records, with many versions per insurance number."""
-        return self._scan("insurance_records")
+        return self._scan("insurance_records", schemas.RECORD_SCHEMA)
 
     def csv_lines(self) -> DataFrame:
         """Delivered CSV files, kept as ``file_name``, ``line_no`` and ``line_text``."""
-        return self._scan("insurance_csv")
+        return self._scan("insurance_csv", schemas.LINE_SCHEMA)
 
     def persons(self) -> DataFrame:
         """Rows for the person table, each with the ``batch_no`` that brought it."""
-        return self._scan("insured_persons")
+        return self._scan("insured_persons", schemas.INSURED_PERSON_SCHEMA)
 
     def forms(self) -> DataFrame:
         """Registration forms: a serial ``intake_id``, the person columns and an occupation."""
-        return self._scan("person_intake")
+        return self._scan("person_intake", schemas.FORM_SCHEMA)
 
     def requests(self) -> DataFrame:
         """Requests to insert, update or delete persons, in monthly batches."""
-        return self._scan("person_changes")
+        return self._scan("person_changes", schemas.REQUEST_SCHEMA)
 
     def provinces(self) -> DataFrame:
         """The list of province codes, with regions and planned mergers."""
-        return self._scan("provinces")
+        return self._scan("provinces", schemas.PROVINCE_SCHEMA)
 
-    def _scan(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+    def _scan(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

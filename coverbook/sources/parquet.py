@@ -4,10 +4,10 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.functions.buckets import BUCKET, BUCKET_COUNT, hash_bucket
+from coverbook.operators.sizing import group_by_folder
 from coverbook.schemas import INT, with_columns
 from coverbook.sources.files import Storage
 from coverbook.sources.literals import empty_frame
@@ -90,7 +90,6 @@ class BucketedDataset:
         writer.mode("overwrite").partitionBy(BUCKET).parquet(self.uri)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small bucket one file and splits a large one over many tasks."""
         bucket = hash_bucket(self.key, self.bucket_count).alias(BUCKET)
         bucketed = rows.select(*self.schema.names, bucket)
-        return bucketed.hint("rebalance", F.col(BUCKET)).sortWithinPartitions(BUCKET, self.key)
+        return group_by_folder(bucketed, [BUCKET]).sortWithinPartitions(BUCKET, self.key)

@@ -52,7 +52,7 @@ def file_figures(landed: DataFrame) -> DataFrame:
 
 
 def land_new_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the deliveries in three runs: the first file, the rest, nothing new. Sums up each file."""
+    """Land the deliveries in three runs (first file, the rest, nothing) and sum up each file."""
     lines = Inputs(spark, data_dir).csv_lines()
     inbox, target = scratch_path(spark, "inbox"), scratch_path(spark, "landed")
     runner = Runner(scratch_path(spark, "checkpoint"))

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,13 +11,14 @@ from coverbook.functions.dates import floor_time
 from coverbook.functions.text import non_blank
 from coverbook.operators.cleaning import require
 from coverbook.operators.skew import lookup_join
-from coverbook.operators.temporal import merge_intervals
+from coverbook.operators.temporal import number_islands
 from coverbook.schemas import BIGINT, NUMBER, TEXT, TIME, WORKER, schema_of
 from coverbook.sources.inputs import Inputs
-from coverbook.sources.scratch import materialize, staged
+from coverbook.sources.scratch import materialize
 from coverbook.streaming.replay import StreamJob, replay_rows
 from coverbook.streaming.runner import Runner
 from coverbook.tables import Batch, VersionedTable, edits
+from coverbook.tables.changelog import StoredRows
 
 BURST_GAP = timedelta(minutes=30)
 MIN_BURST_ROWS = 3
@@ -48,18 +49,7 @@ def start_bursts(
     table = VersionedTable.create(records.sparkSession, target, BURST_SCHEMA, if_not_exists=True)
 
     def extend(rows: DataFrame, batch: Batch) -> None:
-        # Rows in one slot of the gap's length belong together, so a storm shrinks to its slots.
-        slots = rows.groupBy(NUMBER, floor_time("created_at", gap).alias("slot")).agg(
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            F.count("*").alias("row_count"),
-        )
-        slots = slots.drop("slot")
-        known = table.read().join(slots.select(NUMBER).distinct(), NUMBER, "left_semi")
-        total = F.sum("row_count").alias("row_count")
-        merged = merge_intervals(slots.union(known), NUMBER, "first_at", "last_at", F.lit(gap), total)
-        with staged(merged) as bursts:
-            table.edit("overwrite", lambda stored: _changed_bursts(stored, bursts), batch)
+        table.edit("overwrite", lambda stored: _burst_entries(stored, rows, gap), batch)
 
     dated = require(records, [NUMBER, "created_at"]).select(NUMBER, "created_at")
     return runner.each_batch(dated, extend)
@@ -103,8 +93,20 @@ def _monitored(inputs: Inputs, monitor: StreamJob) -> DataFrame:
     return VersionedTable(inputs.spark, replay_rows(records, monitor)).read()
 
 
-def _changed_bursts(stored: DataFrame, bursts: DataFrame) -> DataFrame:
-    """Entries that bring the stored bursts of the numbers in ``bursts`` up to date."""
-    touched = stored.join(bursts.select(NUMBER).distinct(), NUMBER, "left_semi")
-    outgrown = touched.join(bursts, BURST_SCHEMA.names, "left_anti")
-    return edits.replace(outgrown, bursts.join(touched, BURST_SCHEMA.names, "left_anti"))
+def _burst_entries(stored: StoredRows, rows: DataFrame, gap: timedelta) -> DataFrame:
+    """Entries that replace the stored bursts within reach of ``rows`` by the merged ones."""
+    totals = [
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("row_count").alias("row_count"),
+    ]
+    singles = rows.select(NUMBER, "created_at", "created_at", F.lit(1)).toDF(*BURST_SCHEMA.names)
+    # Rows in one slot of the gap's length belong together, so even a storm shrinks to its slots.
+    slots = singles.groupBy(NUMBER, floor_time("first_at", gap).alias("slot")).agg(*totals)
+    known = stored.matching(rows.select(NUMBER).distinct(), [NUMBER], "left_semi")
+    pieces = known.unionByName(slots, allowMissingColumns=True)
+    pieces = number_islands(pieces, NUMBER, "first_at", "last_at", F.lit(gap))
+    has_news = F.count("slot").over(Window.partitionBy(NUMBER, "island")) > 0
+    changed = pieces.withColumn("has_news", has_news).where("has_news")
+    outgrown = changed.where(F.isnull("slot")).select(known.columns)
+    return edits.replace(outgrown, changed.groupBy(NUMBER, "island").agg(*totals).drop("island"))

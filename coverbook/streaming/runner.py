@@ -19,7 +19,9 @@ def csv_stream(spark: SparkSession, inbox: str, schema: StructType, **options: s
     return _watcher(spark, schema, DELIVERY_FILES | options).csv(inbox)
 
 
-def parquet_stream(spark: SparkSession, inbox: str, schema: StructType, **options: str) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, inbox: str, schema: StructType, **options: str
+) -> DataFrame:
     """The rows of the Parquet files that appear under ``inbox``."""
     return _watcher(spark, schema, options).parquet(inbox)
 

@@ -24,7 +24,10 @@ SELECT id, nld_id, so_so_bhxh, created_at, rows_seen, hash_partition
 FROM {with_bucket(masters_of(_COUNTED))}
 """
 
-APPENDED_FORMS = f"SELECT * REPLACE ({code('ma_tinh')} AS ma_tinh) FROM person_intake"
+APPENDED_FORMS = f"""
+SELECT intake_id, so_so_bhxh, ho_ten, gioi_tinh, {code("ma_tinh")} AS ma_tinh, tuoi, nghe_nghiep
+FROM person_intake
+"""
 
 PERSON_STATES = f"""
 SELECT so_so_bhxh, if(deleted, NULL, ho_ten) AS ho_ten, if(deleted, NULL, gioi_tinh) AS gioi_tinh,

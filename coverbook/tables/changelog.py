@@ -5,7 +5,7 @@ Every entry is a table row that a write added or removed, in the folder
 row gets an id when it is added, and its removal repeats that id together with its values.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.operators.counting import RowCounter
+from coverbook.operators.sizing import group_by_folder
+from coverbook.operators.skew import lookup_join
 from coverbook.schemas import BIGINT, TEXT, with_columns
 from coverbook.sources.files import OwnFolder
 from coverbook.sources.literals import empty_frame
@@ -25,6 +27,31 @@ REMOVE = "remove"
 ROW_ID = ("_commit_no", "_row_no")
 
 
+@dataclass(frozen=True)
+class StoredRows:
+    """A snapshot's rows with their ids: those that were ``added`` and not ``removed``."""
+
+    added: DataFrame
+    removed: DataFrame | None = None
+
+    def all(self) -> DataFrame:
+        """Every row. Filters on the result reach the scan."""
+        return self._still_there(self.added)
+
+    def matching(
+        self, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False
+    ) -> DataFrame:
+        """The rows' :func:`lookup_join`, done first so that only its result meets the removals."""
+        matched = lookup_join(self.added, lookup, keys, how, match_nulls=match_nulls)
+        return self._still_there(matched)
+
+    def _still_there(self, rows: DataFrame) -> DataFrame:
+        """Ids are unique, so this join has no hot key."""
+        if self.removed is None:
+            return rows
+        return rows.join(self.removed, list(ROW_ID), "left_anti").select(rows.columns)
+
+
 @dataclass(frozen=True)
 class ChangeLog:
     """The log of the table at ``location``, as ``state`` describes it."""
@@ -57,17 +84,13 @@ class ChangeLog:
         scan = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return scan.select(schema.names)
 
-    def rows(self, snapshot_id: int | None) -> DataFrame:
-        """A snapshot's rows with their ids: those that were added and not removed.
-
-        Ids are unique, so the join has no hot key, and it falls away if nothing was removed.
-        """
+    def stored(self, snapshot_id: int | None) -> StoredRows:
+        """The rows of a snapshot, or of the empty table for no id."""
         segments = self.state.segments(snapshot_id)
-        rows = self.entries(segments, ADD)
-        if any(segment.removals for segment in segments):
-            removed = self.entries(segments, REMOVE).select(*ROW_ID)
-            rows = rows.join(removed, list(ROW_ID), "left_anti")
-        return rows.select(self.row_schema.names)
+        added = self.entries(segments, ADD).select(self.row_schema.names)
+        if not any(segment.removals for segment in segments):
+            return StoredRows(added)
+        return StoredRows(added, self.entries(segments, REMOVE).select(*ROW_ID))
 
     def new_folder(self) -> OwnFolder:
         """A place for the next segment that no other writer uses."""
@@ -76,7 +99,7 @@ class ChangeLog:
     def store(self, entries: DataFrame, folder: OwnFolder) -> Segment:
         """Write a segment, numbering new rows and counting entries in the stage that writes."""
         if self.state.partition_by:
-            entries = entries.hint("rebalance", *map(F.col, self.state.partition_by))
+            entries = group_by_folder(entries, self.state.partition_by)
         fresh_id = (F.lit(self.state.commit_no + 1), F.monotonically_increasing_id())
         numbered = entries.withColumns(
             {name: F.coalesce(name, fresh) for name, fresh in zip(ROW_ID, fresh_id, strict=True)}

@@ -1,7 +1,7 @@
 """Row-level edits as DataFrame transformations.
 
-``stored`` is a table's current content with its row ids, or part of it. Every function returns
-the log entries that make the edit, so a write costs what it changes and not the table's size.
+Every function returns the log entries that make an edit, so a write stores what it changes and
+not the table. ``old`` stands for some of the table's rows with their ids, ``new`` for plain rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.operators.cleaning import latest_per_key, require
-from coverbook.operators.skew import lookup_join
 from coverbook.schemas import with_columns
-from coverbook.tables.changelog import ADD, CHANGE, REMOVE, ROW_ID
+from coverbook.tables.changelog import ADD, CHANGE, REMOVE, ROW_ID, StoredRows
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -23,68 +22,68 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
-def insert(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Entries that add ``rows``, which must have the table's columns."""
+def insert(new: DataFrame, schema: StructType) -> DataFrame:
+    """Entries that add rows to a table of ``schema``."""
     unnumbered = {name: F.lit(None).cast("bigint") for name in ROW_ID}
-    return conform(rows, _table_schema(stored)).withColumns(unnumbered | {CHANGE: F.lit(ADD)})
+    return conform(new, schema).withColumns(unnumbered | {CHANGE: F.lit(ADD)})
 
 
-def delete(stored: DataFrame) -> DataFrame:
-    """Entries that remove all of ``stored``."""
-    return stored.withColumn(CHANGE, F.lit(REMOVE))
+def delete(old: DataFrame) -> DataFrame:
+    """Entries that remove rows."""
+    return old.withColumn(CHANGE, F.lit(REMOVE))
 
 
-def replace(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Entries that remove all of ``stored`` and add ``rows``."""
-    return delete(stored).unionByName(insert(stored, rows))
+def replace(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Entries that remove some rows and add others."""
+    return delete(old).unionByName(insert(new, _table_schema(old)))
 
 
-def update(stored: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
-    """Entries that apply ``assignments``, which all read the old row, to all of ``stored``."""
-    return _reassigned(stored, stored.schema, assignments)
+def update(old: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
+    """Entries that apply ``assignments``, which all read the old row."""
+    return _reassigned(old, old.schema, assignments)
 
 
 def update_from(
-    stored: DataFrame, source: DataFrame, key: str, assignments: Mapping[str, str]
+    stored: StoredRows, source: DataFrame, key: str, assignments: Mapping[str, str]
 ) -> DataFrame:
     """Entries that copy values to the rows with a ``source`` row's key.
 
     ``assignments`` maps each column to set to the source column that holds its value.
     """
-    matched = _matched(stored, source, key, list(assignments.values()))
+    matched = _matched(stored, source, key, list(dict.fromkeys(assignments.values())))
     values = {target: F.col("_source")[name] for target, name in assignments.items()}
-    return _reassigned(matched, stored.schema, values)
+    return _reassigned(matched, stored.added.schema, values)
 
 
-def merge(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def merge(stored: StoredRows, source: DataFrame, key: str) -> DataFrame:
     """Entries that give rows the values of their ``source`` row, and add unknown source rows."""
-    schema = _table_schema(stored)
+    schema = _table_schema(stored.added)
     source = conform(source, schema)
     matched = _matched(stored, source, key, schema.names)
     outdated = matched.where(F.struct(*schema.names) != F.col("_source"))
     values = {name: F.col("_source")[name] for name in schema.names}
-    unknown = require(source, [key]).join(stored.select(key).distinct(), key, "left_anti")
-    keyless = source.where(F.col(key).isNull())
-    added = insert(stored, unknown.unionByName(keyless))
-    return _reassigned(outdated, stored.schema, values).unionByName(added)
+    unknown = require(source, [key]).join(stored.all().select(key).distinct(), key, "left_anti")
+    added = insert(unknown.unionByName(source.where(F.isnull(key))), schema)
+    return _reassigned(outdated, stored.added.schema, values).unionByName(added)
 
 
-def drop_copies(stored: DataFrame) -> DataFrame:
+def drop_copies(stored: StoredRows) -> DataFrame:
     """Entries that remove all but one copy of each row."""
-    keepers = latest_per_key(stored, _table_schema(stored).names, ROW_ID).select(*ROW_ID)
-    return delete(stored.join(keepers, list(ROW_ID), "left_anti"))
+    rows = stored.all()
+    keepers = latest_per_key(rows, _table_schema(rows).names, ROW_ID).select(*ROW_ID)
+    return delete(rows.join(keepers, list(ROW_ID), "left_anti"))
 
 
-def _table_schema(stored: DataFrame) -> StructType:
-    return StructType([field for field in stored.schema if field.name not in ROW_ID])
+def _table_schema(old: DataFrame) -> StructType:
+    return StructType([field for field in old.schema if field.name not in ROW_ID])
 
 
-def _matched(stored: DataFrame, source: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def _matched(stored: StoredRows, source: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """The stored rows that have a source row, with its ``values`` as the struct ``_source``."""
     counted = require(source, [key]).withColumn("_rows", F.count("*").over(Window.partitionBy(key)))
     unambiguous = F.assert_true(F.col("_rows") == 1, f"several source rows have the same {key}")
     lookup = counted.where(unambiguous.isNull()).select(key, F.struct(*values).alias("_source"))
-    return lookup_join(stored, lookup, [key])
+    return stored.matching(lookup, [key], "inner")
 
 
 def _reassigned(rows: DataFrame, schema: StructType, values: Mapping[str, Column]) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.operators.sizing import group_by_folder
 from coverbook.operators.skew import lookup_join
 from coverbook.sources.files import OwnFolder
 from coverbook.sources.parquet import read_parquet, write_parquet
@@ -35,7 +36,7 @@ def compact(table: VersionedTable, expire_before: int | None = None) -> None:
     entries = log.entries([s.segment for s in kept if s not in orphans], ADD, REMOVE)
     for orphan in orphans:
         place = {SEGMENT: F.lit(orphan.segment.name), CHANGE: F.lit(ADD)}
-        entries = entries.unionByName(log.rows(orphan.snapshot_id).withColumns(place))
+        entries = entries.unionByName(log.stored(orphan.snapshot_id).all().withColumns(place))
     snapshots = tuple(replace(s, parent_id=None) if s in orphans else s for s in kept)
     _rewrite(table, replace(log.state, snapshots=snapshots), entries)
 
@@ -61,7 +62,7 @@ def _rewrite(table: VersionedTable, state: TableState, entries: DataFrame) -> No
     spare_root = f"{table.location}/{_SPARE_FOLDER}"
     spare = OwnFolder(table.spark, spare_root, f"{_COPY}=")
     folders = _folder_columns(state)
-    packed = entries.hint("rebalance", *map(F.col, folders)).withColumn(_COPY, F.lit(spare.token))
+    packed = group_by_folder(entries, folders).withColumn(_COPY, F.lit(spare.token))
     write_parquet(packed, spare_root, [_COPY, *folders])
     state = _recounted(state, read_parquet(table.spark, spare.path, entries.schema))
     table.commits.commit(replace(state, log_folder=f"{_SPARE_FOLDER}/{_COPY}={spare.token}"))
@@ -81,7 +82,8 @@ def _settled_log(table: VersionedTable) -> ChangeLog:
 
 def _recounted(state: TableState, entries: DataFrame) -> TableState:
     """``state`` with the segment sizes found in ``entries``: two figures per snapshot."""
-    counts = {(row[0], row[1]): row[2] for row in entries.groupBy(SEGMENT, CHANGE).count().collect()}
+    sizes = entries.groupBy(SEGMENT, CHANGE).count().collect()
+    counts = {(segment, change): count for segment, change, count in sizes}
 
     def counted(name: str) -> Segment:
         return Segment(name, counts.get((name, ADD), 0), counts.get((name, REMOVE), 0))

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, StructType
 
-from coverbook.operators.skew import lookup_join
 from coverbook.schemas import BIGINT, INT, TEXT, TIME, schema_of, with_columns
 from coverbook.sources.literals import from_rows, from_values
 from coverbook.tables import edits
-from coverbook.tables.changelog import ADD, CHANGE, REMOVE, ROW_ID, SEGMENT, ChangeLog
+from coverbook.tables.changelog import ADD, CHANGE, REMOVE, ROW_ID, SEGMENT, ChangeLog, StoredRows
 from coverbook.tables.history import (
     Batch,
     Commits,
@@ -108,7 +107,8 @@ class VersionedTable:
     def read(self, snapshot_id: int | None = None) -> DataFrame:
         """The rows of a snapshot, by default the latest, with the current columns."""
         log = self.log()
-        return log.rows(log.state.current_id if snapshot_id is None else snapshot_id).drop(*ROW_ID)
+        stored = log.stored(log.state.current_id if snapshot_id is None else snapshot_id)
+        return stored.all().drop(*ROW_ID)
 
     def read_as_of(self, instant: datetime) -> DataFrame:
         """The rows of the last snapshot committed at or before a zone-aware ``instant``."""
@@ -159,7 +159,8 @@ class VersionedTable:
         entries = log.entries({segment for segment, _, _ in steps}, ADD, REMOVE)
         weight = F.when(F.col(CHANGE) == ADD, F.col("_sign")).otherwise(-F.col("_sign"))
         columns = log.state.schema.names
-        grouped = entries.join(directions, SEGMENT).groupBy("_snapshot", *columns)
+        # The directions come from the commit file and do not grow with the rows.
+        grouped = entries.join(F.broadcast(directions), SEGMENT).groupBy("_snapshot", *columns)
         net = grouped.agg(F.sum(weight).alias("_net")).where(F.col("_net") != 0)
         return net.select(
             F.col("_snapshot").alias("snapshot_id"),
@@ -170,7 +171,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot | None:
         """Add ``rows``, matching columns by name. Repeated rows all stay."""
-        return self.edit("append", lambda stored: edits.insert(stored, rows), batch)
+        return self._insert("append", rows, batch, fresh=False)
 
     def insert_values(self, rows: Sequence[Sequence]) -> Snapshot | None:
         """Add hand-written rows by position, widening their values to the column types."""
@@ -178,13 +179,13 @@ class VersionedTable:
 
     def delete_where(self, condition: Column | str) -> Snapshot | None:
         """Delete the rows for which ``condition`` is true; where it is null they stay."""
-        return self.edit("delete", lambda stored: edits.delete(stored.where(condition)))
+        return self.edit("delete", lambda stored: edits.delete(stored.all().where(condition)))
 
     def delete_keys(self, keys: DataFrame, batch: Batch | None = None) -> Snapshot | None:
         """Delete the rows that equal a row of ``keys`` in all its columns; nulls never do."""
 
-        def entries(stored: DataFrame) -> DataFrame:
-            return edits.delete(lookup_join(stored, keys.distinct(), keys.columns, "left_semi"))
+        def entries(stored: StoredRows) -> DataFrame:
+            return edits.delete(stored.matching(keys.distinct(), keys.columns, "left_semi"))
 
         return self.edit("delete", entries, batch)
 
@@ -193,7 +194,7 @@ class VersionedTable:
     ) -> Snapshot | None:
         """Set columns where ``condition`` is true. It and all new values read the old row."""
         return self.edit(
-            "overwrite", lambda stored: edits.update(stored.where(condition), assignments)
+            "overwrite", lambda stored: edits.update(stored.all().where(condition), assignments)
         )
 
     def update_from(
@@ -217,8 +218,8 @@ class VersionedTable:
     ) -> Snapshot | None:
         """Delete the rows that equal a row of ``keys``, null equalling null, and add ``rows``."""
 
-        def entries(stored: DataFrame) -> DataFrame:
-            old = lookup_join(stored, keys, keys.columns, "left_semi", match_nulls=True)
+        def entries(stored: StoredRows) -> DataFrame:
+            old = stored.matching(keys, keys.columns, "left_semi", match_nulls=True)
             return edits.replace(old, rows)
 
         return self.edit("overwrite", entries, batch)
@@ -233,30 +234,25 @@ class VersionedTable:
         partition = F.to_json(F.struct(*state.partition_by))
         delivered = partition.isin([row[0] for row in rows.select(partition).distinct().collect()])
         return self.edit(
-            "overwrite", lambda stored: edits.replace(stored.where(delivered), rows), batch
+            "overwrite", lambda stored: edits.replace(stored.all().where(delivered), rows), batch
         )
 
     def replace_all(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot | None:
         """Make ``rows`` the whole content, without reading the old; always gives a snapshot."""
-        log = self.log()
-        if log.state.has_applied(batch):
-            return None
-        return self._commit(log, "overwrite", edits.insert(log.rows(None), rows), batch, fresh=True)
+        return self._insert("overwrite", rows, batch, fresh=True)
 
     def drop_copies(self) -> Snapshot | None:
         """Delete all but one copy of each row, null equalling null."""
         return self.edit("delete", edits.drop_copies)
 
     def edit(
-        self, operation: str, entries: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+        self, operation: str, entries: Callable[[StoredRows], DataFrame], batch: Batch | None = None
     ) -> Snapshot | None:
         """Commit the entries that a function composed from :mod:`edits` makes of the table."""
         log = self.log()
         if log.state.has_applied(batch):
             return None
-        # An append needs only the columns, which spares listing the files of a long history.
-        stored = log.rows(None if operation == "append" else log.state.current_id)
-        return self._commit(log, operation, entries(stored), batch)
+        return self._commit(log, operation, entries(log.stored(log.state.current_id)), batch)
 
     def add_column(self, name: str, kind: DataType) -> None:
         """Add a last column that is null in all stored rows. Makes no snapshot, moves no data."""
@@ -278,6 +274,15 @@ class VersionedTable:
         )
         return self.commits.commit(state).snapshots[-1]
 
+    def _insert(
+        self, operation: str, rows: DataFrame, batch: Batch | None, fresh: bool
+    ) -> Snapshot | None:
+        """A write that needs no stored row, and so does not even list the table's files."""
+        log = self.log()
+        if log.state.has_applied(batch):
+            return None
+        return self._commit(log, operation, edits.insert(rows, log.state.schema), batch, fresh)
+
     def _commit(
         self,
         log: ChangeLog,

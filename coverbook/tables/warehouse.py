@@ -58,7 +58,8 @@ class Warehouse:
             table = self.table(namespace, name)
             size = table.row_count()
             for position, field in enumerate(table.schema, start=1):
-                rows.append((name, position, field.name.lower(), field.dataType.simpleString(), size))
+                kind = field.dataType.simpleString()
+                rows.append((name, position, field.name.lower(), kind, size))
         return from_rows(self.spark, rows, COLUMN_LIST_SCHEMA)
 
     def register_views(self, namespace: str) -> None:

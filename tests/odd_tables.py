@@ -15,30 +15,28 @@ from pyspark.sql.types import StructType
 
 from coverbook.schemas import (
     BIGINT,
+    FORM_SCHEMA,
+    INSURED_PERSON_SCHEMA,
     INT,
-    PERSON_SCHEMA,
+    LINE_SCHEMA,
+    PROVINCE_SCHEMA,
     RATIO,
     RECORD_COLUMNS,
     RECORD_SCHEMA,
     REQUEST_SCHEMA,
     TEXT,
     TIME,
-    schema_of,
-    with_columns,
 )
 from coverbook.sources.deliveries import HEADER
 from tests.comparison import utc
 
-LINE_SCHEMA = schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT)
 SCHEMAS = {
     "insurance_records": RECORD_SCHEMA,
     "insurance_csv": LINE_SCHEMA,
-    "insured_persons": with_columns(PERSON_SCHEMA, batch_no=INT),
-    "person_intake": with_columns(
-        StructType([*schema_of(intake_id=BIGINT), *PERSON_SCHEMA]), nghe_nghiep=TEXT
-    ),
+    "insured_persons": INSURED_PERSON_SCHEMA,
+    "person_intake": FORM_SCHEMA,
     "person_changes": REQUEST_SCHEMA,
-    "provinces": schema_of(ma_tinh=TEXT, ten_tinh=TEXT, vung=TEXT, ma_tinh_moi=TEXT),
+    "provinces": PROVINCE_SCHEMA,
 }
 
 HOT_NUMBER = "XH9999999999"
@@ -58,7 +56,11 @@ MONTHS = [
     *(f"2021{month:02}" for month in range(1, 13)),
 ]
 DAYS = [None, "29/02/2024", "29/02/2023", "31/04/2020", "00/01/2020", "1/1/2020", "31/12/1899"]
-CODES = [None, "", "01", "1", "001", " 01", "01\n", "02", "03", "99", "XX", "-1", "9" * 18, "9" * 19]
+CODES = [
+    *(None, "", "01", "1", "001", " 01", "01\n", "02", "03", "99", "XX", "-1"),
+    *("9" * 18, "9" * 19),
+]
+OCCUPATIONS = [None, "", " ", "x ", "y"]
 AGES = [None, -1, 0, 14, 15, 30, 31, 64, 100, 120, 121, 1990, 2**31 - 1]
 COUNTS = [None, 0, 0, 1, 1, 2, 9, 11, 30, -3, 2**31 - 1, -(2**31)]
 RATIOS = [None, *map(Decimal, ("0", "0", "0.0001", "0.25", "1", "1.0001", "-0.5", "999999.9999"))]
@@ -118,7 +120,7 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     persons = [_person(random) | {"batch_no": random.choice([-1, 0, 7])} for _ in range(200)]
     forms = [
-        _person(random) | {"intake_id": serial, "nghe_nghiep": random.choice([None, "", " ", "x ", "y"])}
+        _person(random) | {"intake_id": serial, "nghe_nghiep": random.choice(OCCUPATIONS)}
         for serial in random.sample(range(-50, 500), 150)
     ]
     provinces = [
@@ -138,7 +140,7 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "insured_persons": _with_copies(random, persons),
         "person_intake": forms,
         "person_changes": _with_copies(random, [_request(random, at) for at in range(90)]),
-        "provinces": [dict(zip(SCHEMAS["provinces"].names, row, strict=True)) for row in provinces],
+        "provinces": [dict(zip(PROVINCE_SCHEMA.names, row, strict=True)) for row in provinces],
     }
 
 

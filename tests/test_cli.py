@@ -27,7 +27,8 @@ def command(spark, tmp_path):
 
 @pytest.fixture
 def inbox(tmp_path):
-    lines = [csv_line(id=at, nld_id=7, so_so_bhxh="A", created_at="2025-01-01") for at in (1, 2, "3.0")]
+    cells = {"nld_id": 7, "so_so_bhxh": "A", "created_at": "2025-01-01"}
+    lines = [csv_line(id=record_id, **cells) for record_id in (1, 2, "3.0")]
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "raw.csv").write_text("\n".join([HEADER, *lines]))
     return tmp_path / "inbox"

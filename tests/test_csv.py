@@ -9,13 +9,13 @@ from random import Random
 from pyspark.sql import functions as F
 
 from coverbook.plans.deliveries.quarantine import quarantine
-from coverbook.schemas import BIGINT, RATIO, RECORD_SCHEMA, TEXT, TIME, schema_of
+from coverbook.schemas import BIGINT, LINE_SCHEMA, RATIO, RECORD_SCHEMA, TEXT, TIME, schema_of
 from coverbook.sources.csv import read_csv, read_standard_csv, split_line, write_standard_csv
 from coverbook.sources.deliveries import data_lines, delivery_name, read_lines, restore_files
 from coverbook.sources.inputs import Inputs
 from coverbook.sources.literals import from_rows
 from tests.comparison import bag, utc
-from tests.odd_tables import LINE_SCHEMA, csv_line, delivery, frame
+from tests.odd_tables import csv_line, delivery, frame
 
 SCHEMA = schema_of(id=BIGINT, text=TEXT, ratio=RATIO, at=TIME)
 
@@ -46,10 +46,11 @@ def test_options_override_the_dialect(spark, tmp_path):
 
 def test_any_text_survives_an_export_that_other_tools_can_read(spark, tmp_path):
     random = Random(2)
-    letters = ['"', '"', "\\", ",", "\n", "\t", " ", "#", "'", "a", "ố", "😀", "﻿", " "]
+    letters = ['"', '"', "\\", ",", "\n", "\t", " ", "#", "'", "a", "ố", "😀", "\ufeff", "\u2028"]
     texts = ["".join(random.choices(letters, k=random.randrange(1, 7))) for _ in range(5_000)]
     moment = utc("1969-12-31 23:59:59.999999")
-    rows = [(at, text, Decimal("-0.0001"), moment) for at, text in enumerate([*texts, '"x' * 99_999])]
+    texts.append('"x' * 99_999)
+    rows = [(at, text, Decimal("-0.0001"), moment) for at, text in enumerate(texts)]
     write_standard_csv(from_rows(spark, rows, SCHEMA), str(tmp_path), rows_per_file=400)
     assert bag(read_standard_csv(spark, str(tmp_path), SCHEMA)) == Counter(rows)
 
@@ -71,7 +72,7 @@ def test_very_long_cells_can_be_split(spark):
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
-    files = {"long 1+1%.csv": [f"line {at}" * (at % 3) for at in range(500)], "short.csv": ["x", "y"]}
+    files = {"long 1+1%.csv": [f"line {at}" * (at % 3) for at in range(500)], "b.csv": ["x", "y"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
     expected = [(name, *line) for name in files for line in enumerate(files[name], start=1)]
@@ -91,7 +92,8 @@ def test_every_data_line_is_accepted_or_rejected(spark, odd_dir, tmp_path):
     accepted, rejected = quarantine(lines, str(tmp_path))
     place = ["file_name", "line_no"]
     assert accepted.count() > 0 and rejected.count() > 0
-    assert bag(accepted.select(place).union(rejected.select(place))) == bag(data_lines(lines).select(place))
+    sorted_out = bag(accepted.select(place)) + bag(rejected.select(place))
+    assert sorted_out == bag(data_lines(lines).select(place))
     sound_files = restore_files(lines.join(accepted, place, "left_semi"))
     assert bag(accepted.drop(*place)) == bag(read_csv(spark, sound_files, RECORD_SCHEMA))
     assert accepted.where(F.isnull("id") | F.isnull("created_at")).isEmpty()

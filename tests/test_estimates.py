@@ -49,7 +49,8 @@ def test_percentiles(spark, any_dir):
 
 def test_error_scores_rank_well_and_are_calibrated(spark, medium_dir):
     scored = error_flags.predict_error_flag(spark, medium_dir).toPandas()
-    faulty, sound = (scored.error_probability[scored.is_errors == flag].to_numpy() for flag in (1, 0))
+    scores = scored.error_probability.to_numpy()
+    faulty, sound = scores[scored.is_errors == 1], scores[scored.is_errors == 0]
     area_under_curve = (np.sign(faulty[:, None] - sound).mean() + 1) / 2
     assert area_under_curve >= 0.75
     share = len(faulty) / (len(faulty) + len(sound))

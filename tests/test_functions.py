@@ -19,7 +19,8 @@ from tests.odd_tables import NAMES
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def check(spark, configure, request):
     """Assert that an expression maps each key of ``cases`` to its value."""
-    configure({"spark.sql.ansi.enabled": request.param, "spark.sql.session.timeZone": "Asia/Kolkata"})
+    configure({"spark.sql.ansi.enabled": request.param})
+    configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
 
     def run(expression, cases, kind=TEXT):
         values = from_rows(spark, [(value,) for value in cases], schema_of(value=kind))
@@ -40,7 +41,7 @@ def test_the_least_hash_has_a_bucket(check):
 
 
 def test_only_spaces_are_blank(check):
-    check(non_blank, {None: None, "": None, "  ": None, " a ": "a", "\t": "\t", " ": " "})
+    check(non_blank, {None: None, "": None, "  ": None, " a ": "a", "\t": "\t", "\u00a0": "\u00a0"})
 
 
 def test_numeric_codes(check):
@@ -54,10 +55,10 @@ def test_upper_codes_change_ascii_letters_only(check):
 
 def test_folding_agrees_with_python(check):
     def folded(name):
-        bare = re.sub("[̀-ͯ]", "", unicodedata.normalize("NFD", name or ""))
+        bare = re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", name or ""))
         return re.sub(" +", " ", bare.lower().replace("đ", "d")).strip(" ")
 
-    check(fold_name, {name: folded(name) for name in [*NAMES, "한글", "İz", "ﬁ Ǆ", "a  b"]})
+    check(fold_name, {name: folded(name) for name in [*NAMES, "한글", "İz", "ﬁ Ǆ", "a\u00a0 b"]})
 
 
 def test_months(check):
@@ -65,7 +66,8 @@ def test_months(check):
         return month_start(month_index(column))
 
     check(first_day, {"01/1900": date(1900, 1, 1), "209912": date(2099, 12, 1)})
-    check(first_day, dict.fromkeys([None, "", "13/2020", "1/2020", "01/2020\n", "12/1899", "210001"]))
+    invalid = [None, "", "13/2020", "1/2020", "01/2020\n", "12/1899", "210001"]
+    check(first_day, dict.fromkeys(invalid))
 
 
 def test_days(check):

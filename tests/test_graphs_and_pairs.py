@@ -32,7 +32,7 @@ def brute_force_components(edges):
     return {group for group in groups if len(group) > 1}
 
 
-@pytest.mark.parametrize("remainder", [0, 200, 10_000], ids=["passes_only", "both", "remainder_only"])
+@pytest.mark.parametrize("remainder", [0, 200, 10_000], ids=["passes", "both", "remainder"])
 def test_components(spark, as_if_large, remainder):
     edges = awkward_edges()
     labels = connected_components(from_rows(spark, edges, schema_of(a=BIGINT, b=BIGINT)), remainder)
@@ -40,7 +40,8 @@ def test_components(spark, as_if_large, remainder):
     for node, component in labels.collect():
         groups[component].append(node)
     assert all(component in nodes for component, nodes in groups.items())
-    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, brute_force_components(edges)))
+    expected = brute_force_components(edges)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
 
 
 def edit_distance(one, other):

@@ -55,7 +55,7 @@ def target(tmp_path):
 
 def test_masters_are_ranked_then_validated_then_trimmed(spark, source):
     masters = build_masters(read_csv(spark, source, RECORD_SCHEMA))
-    assert masters.dtypes == [(field.name, field.dataType.simpleString()) for field in MASTER_SCHEMA]
+    assert masters.schema.simpleString() == MASTER_SCHEMA.simpleString()
     assert sorted(bag(masters.select("id", WORKER, NUMBER, "rank")).elements()) == [
         (2, "11", "A", 1),
         (4, "13", "B", 1),
@@ -67,7 +67,8 @@ def test_masters_are_ranked_then_validated_then_trimmed(spark, source):
 
 def test_unique_masters_are_trimmed_and_validated_first(spark, source):
     masters = build_unique_masters(read_csv(spark, source, RECORD_SCHEMA))
-    assert sorted(masters.select(NUMBER, "id").collect()) == [("A", 2), ("B", 4), ("C", 5), ("D", 10)]
+    kept = masters.select(NUMBER, "id").collect()
+    assert sorted(kept) == [("A", 2), ("B", 4), ("C", 5), ("D", 10)]
 
 
 @pytest.mark.parametrize("load", [loads.load_bucketed, loads.load_bronze])
@@ -101,7 +102,8 @@ def test_a_merge_rewrites_only_buckets_with_a_newer_or_new_master(spark, target)
     stored = [(at, f"BH00000{at}", "2024-01-01") for at in (1, 2, 3, 4)]
     serving.store_archive(dataset, records(spark, *stored))
     before = stored_files(target)
-    newer, tied, older, new = (9, " BH000001", "2024-01-01"), stored[1], (9, "BH000003", None), (5, "BH000005", None)
+    newer, tied = (9, " BH000001", "2024-01-01"), stored[1]
+    older, new = (9, "BH000003", None), (5, "BH000005", None)
     delivery = records(spark, newer, tied, older, new)
 
     serving.merge_delivery(dataset, delivery)
@@ -125,7 +127,8 @@ def test_a_failed_upsert_leaves_the_buckets_as_they_were(spark, target):
     dataset.replace(masters)
     before = stored_files(target)
     with pytest.raises(Exception, match="disk full"):
-        dataset.upsert(masters.withColumn("ma_cd", F.raise_error("disk full").cast("string")), NUMBER)
+        failing = F.raise_error("disk full").cast("string")
+        dataset.upsert(masters.withColumn("ma_cd", failing), NUMBER)
     assert stored_files(target) == before
 
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverbook.plans.persons import matching
-from coverbook.schemas import AGE, NAME, NUMBER, PROVINCE, SEX
+from coverbook.schemas import AGE, FORM_SCHEMA, NAME, NUMBER, PERSON_SCHEMA, PROVINCE, SEX
 from coverbook.sources.inputs import Inputs
-from tests.odd_tables import SCHEMAS, frame
+from tests.odd_tables import frame
 
 
 def brute_force_match(form, persons):
@@ -52,7 +52,7 @@ def test_matches_equal_those_of_comparing_all_pairs(spark, as_if_large):
     persons = [somebody() | {NUMBER: f"XH{random.randrange(90):010}"} for _ in range(100)]
     forms = [somebody() | {"intake_id": serial} for serial in range(200)]
     found = matching.match_forms(
-        frame(spark, SCHEMAS["person_intake"], forms), frame(spark, SCHEMAS["insured_persons"], persons)
+        frame(spark, FORM_SCHEMA, forms), frame(spark, PERSON_SCHEMA, persons)
     )
     actual = {row.intake_id: (row.status, row.matched_number, row.score) for row in found.collect()}
     assert actual == {form["intake_id"]: brute_force_match(form, persons) for form in forms}

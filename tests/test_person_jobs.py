@@ -100,7 +100,8 @@ def test_a_late_request_in_a_lone_delivery_revives_nobody(spark, inputs, tmp_pat
     second = change_requests(spark, 2, ("A", "insert", 10), ("B", "delete", 10), ("C", "update", 1))
     for delivered in (first, second, first, second):
         requests.apply_requests(table, ledger, delivered)
-    assert sorted(table.read().select(NUMBER, NAME).collect()) == [("B", "update 20"), ("C", "update 1")]
+    remaining = table.read().select(NUMBER, NAME).collect()
+    assert sorted(remaining) == [("B", "update 20"), ("C", "update 1")]
     assert len(table.snapshots) == 2
 
 

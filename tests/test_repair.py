@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from coverbook.plans.deliveries.quarantine import quarantine_csv_lines
 from coverbook.plans.deliveries.repair import repair_damaged_csv_lines, repair_lines
-from coverbook.schemas import RECORD_COLUMNS
+from coverbook.schemas import LINE_SCHEMA, RECORD_COLUMNS
 from coverbook.sources.deliveries import HEADER
 from tests.comparison import bag, utc
-from tests.odd_tables import LINE_SCHEMA, csv_line, delivery, frame
+from tests.odd_tables import csv_line, delivery, frame
 
 TRUTH = dict.fromkeys(RECORD_COLUMNS) | {
     "id": 14258282416,
@@ -96,6 +96,7 @@ def test_each_quarantined_line_is_answered_once(spark, request, as_if_large, fol
     data_dir = request.getfixturevalue(folder)
     repairs = repair_damaged_csv_lines(spark, data_dir)
     columns = ["file_name", "line_no", "reason"]
-    assert bag(repairs.select(columns)) == bag(quarantine_csv_lines(spark, data_dir).select(columns))
+    rejected = quarantine_csv_lines(spark, data_dir)
+    assert bag(repairs.select(columns)) == bag(rejected.select(columns))
     recovered = repairs.where(F.col("status") == "recovered").toArrow()
     assert recovered["id"].null_count == recovered["created_at"].null_count == 0

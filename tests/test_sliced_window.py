@@ -71,7 +71,8 @@ def test_a_hot_key_is_cut_into_small_slices(spark):
 
 def test_a_flood_of_copies_is_cut_too_and_numbered_without_gaps(spark, tmp_path):
     path = str(tmp_path / "copies")
-    spark.range(0, 9_000, 1, 2).select(F.lit("k").alias("key"), F.lit(1).alias("at")).write.parquet(path)
+    copies = spark.range(0, 9_000, 1, 2).select(F.lit("k").alias("key"), F.lit(1).alias("at"))
+    copies.write.parquet(path)
     rows = with_position(spark.read.parquet(path))
     slices = SlicedWindow.fit(rows, ["key"], ["at"]).slice(rows).groupBy(SLICE).count()
     assert slices.agg(F.max("count")).first()[0] < 9_000 / 8

@@ -126,7 +126,8 @@ def test_a_delete_outlasts_an_older_update(feed_for):
     feed = feed_for(persons.start_person_states, REQUEST_SCHEMA)
     feed.deliver(request(1, "insert", 10), request(2, "delete", 20))
     feed.deliver(request(3, "update", 15))
-    assert feed.table().read().select("ho_ten", "deleted", "change_id").collect() == [(None, True, 2)]
+    state = feed.table().read().select("ho_ten", "deleted", "change_id")
+    assert state.collect() == [(None, True, 2)]
 
 
 def test_hourly_figures_are_published_with_every_batch(feed_for):

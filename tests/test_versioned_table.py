@@ -115,7 +115,8 @@ def test_random_writes_agree_with_a_multiset(spark, rows, table, seed):
     writes = [append, append, delete, swap, merge, replace_partitions, replace_all, drop_copies]
     for write in random.sample([*writes, rollback, rollback], 10):
         expected = write(states[max(states)], some_rows())
-        assert Counter(states.setdefault(table.snapshots[-1].snapshot_id, expected)) == Counter(expected)
+        current = states.setdefault(table.snapshots[-1].snapshot_id, expected)
+        assert Counter(current) == Counter(expected)
         assert table.row_count() == len(expected)
 
     replayed, feed = Counter(), table.changes().collect()
@@ -125,7 +126,7 @@ def test_random_writes_agree_with_a_multiset(spark, rows, table, seed):
         assert bag(table.read(snapshot_id)) == Counter(state) == replayed
 
     compact(table, expire_before=5)
-    kept = {snapshot.snapshot_id: bag(table.read(snapshot.snapshot_id)) for snapshot in table.snapshots}
+    kept = {s.snapshot_id: bag(table.read(s.snapshot_id)) for s in table.snapshots}
     assert kept == {at: Counter(state) for at, state in states.items() if at >= 5}
 
 
@@ -196,7 +197,7 @@ def test_an_ambiguous_update_fails_and_leaves_nothing(rows, table):
 def test_the_later_of_two_writers_loses_cleanly(spark, rows, table):
     def overtaken(stored):
         VersionedTable(spark, table.location).append(rows([("K4", 4, 4)]))
-        return edits.delete(stored)
+        return edits.delete(stored.all())
 
     with pytest.raises(ConcurrentWriteError):
         table.edit("delete", overtaken)
