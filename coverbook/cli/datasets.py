@@ -9,7 +9,7 @@ from coverbook.functions.buckets import BUCKET_COUNT
 from coverbook.plans.deliveries import quarantine, repair
 from coverbook.plans.masters import cleaning, loads, serving
 from coverbook.schemas import RECORD_SCHEMA
-from coverbook.sources.csv import read_csv
+from coverbook.sources.csv import read_csv, write_standard_csv
 from coverbook.sources.deliveries import read_lines
 
 _CSV = "CSV file, or folder of them"
@@ -48,6 +48,16 @@ def merge_delivery(spark: SparkSession, args: Namespace) -> None:
     serving.merge_delivery(dataset, read_csv(spark, args.source, RECORD_SCHEMA))
 
 
+def refine(spark: SparkSession, args: Namespace) -> None:
+    """Replace a dataset by bronze masters with real dates, months and flags."""
+    cleaning.refine(spark.read.parquet(args.source), args.target)
+
+
+def export_csv(spark: SparkSession, args: Namespace) -> None:
+    """Export a Parquet dataset as standard CSV."""
+    write_standard_csv(spark.read.parquet(args.source), args.target)
+
+
 def check_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store sound CSV lines as typed rows and the others in a quarantine."""
     _, rejected = quarantine.quarantine(read_lines(spark, args.source), args.target)
@@ -72,5 +82,7 @@ def register(commands) -> None:
         bucketed.add_argument("--buckets", type=int, default=BUCKET_COUNT, help="number of buckets")
     add_command(commands, load_bronze, source=_CSV, target=_DATASET)
     add_command(commands, count, source=_CSV)
+    add_command(commands, refine, source="URI of the bronze masters", target=_DATASET)
+    add_command(commands, export_csv, source=_DATASET, target="folder to replace by the export")
     add_command(commands, check_lines, source=_CSV, target=_DATASET)
     add_command(commands, repair_lines, source=_CSV)

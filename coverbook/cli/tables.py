@@ -48,10 +48,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 def append(spark: SparkSession, args: Namespace) -> Snapshot | None:
     """Append the table's columns of a Parquet source as one snapshot."""
     table = VersionedTable(spark, args.table)
-    rows = spark.read.parquet(args.source).select(table.schema.names)
-    if PROVINCE in rows.columns and table.schema[PROVINCE].dataType == BIGINT:
-        rows = partitions.with_numeric_province(rows)
-    return table.append(rows)
+    return table.append(_rows_for(table, args.source))
 
 
 def insert(spark: SparkSession, args: Namespace) -> Snapshot | None:
@@ -76,6 +73,25 @@ def merge_forms(spark: SparkSession, args: Namespace) -> Snapshot | None:
     return intake.merge_forms(VersionedTable(spark, args.table), spark.read.parquet(args.source))
 
 
+def append_valid_forms(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append the registration forms that pass all checks, and count the verdicts."""
+    forms, provinces = spark.read.parquet(args.source), spark.read.parquet(args.provinces)
+    table = VersionedTable(spark, args.table)
+    judged = intake.append_valid_forms(table, forms, provinces, args.quarantine)
+    return judged.groupBy("verdict").count()
+
+
+def replace_partitions(spark: SparkSession, args: Namespace) -> Snapshot | None:
+    """Replace the partitions for which a Parquet source has rows."""
+    table = VersionedTable(spark, args.table)
+    return table.replace_partitions(_rows_for(table, args.source))
+
+
+def drop_copies(spark: SparkSession, args: Namespace) -> Snapshot | None:
+    """Delete all but one copy of each row."""
+    return VersionedTable(spark, args.table).drop_copies()
+
+
 def apply_requests(spark: SparkSession, args: Namespace) -> None:
     """Apply the batches of change requests that are new."""
     table = VersionedTable(spark, args.table)
@@ -135,6 +151,11 @@ def register(commands) -> None:
     add_command(commands, delete, table=_TABLE, condition=_CONDITION)
     updater = add_command(commands, update, table=_TABLE, condition=_CONDITION)
     updater.add_argument("assignments", nargs="+", type=assignment, help="COLUMN=EXPRESSION")
+    add_command(commands, replace_partitions, table=_TABLE, source="Parquet of rows")
+    add_command(commands, drop_copies, table=_TABLE)
+    checker = add_command(commands, append_valid_forms, table=_TABLE, source="Parquet of forms")
+    checker.add_argument("provinces", help="Parquet of the province list")
+    checker.add_argument("quarantine", help="folder to replace by the rejected forms")
     add_command(commands, merge_forms, table=_TABLE, source="Parquet of forms")
     add_command(
         commands, apply_requests, table=_TABLE, source="Parquet of requests", ledger=_LEDGER
@@ -152,6 +173,14 @@ def register(commands) -> None:
     add_command(commands, erase, table=_TABLE, source=f"Parquet with the column {NUMBER}")
 
 
+def _rows_for(table: VersionedTable, source: str) -> DataFrame:
+    """The table's columns of a source, with the province code in the form that the table has."""
+    rows = table.spark.read.parquet(source).select(table.schema.names)
+    if PROVINCE in rows.columns and table.schema[PROVINCE].dataType == BIGINT:
+        return partitions.with_numeric_province(rows)
+    return rows
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -1,5 +1,7 @@
 """Joins and merges along a time axis."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def as_of_join(
 
 
 def number_islands(
-    intervals: DataFrame, key: str, start: str, end: str, reach: Column
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, reach: Column
 ) -> DataFrame:
     """Add ``island``, which counts a key's stretches of connected intervals from 1, in time order.
 
@@ -47,8 +49,20 @@ def number_islands(
     ends. A key's intervals meet in one task, so first reduce them to one per calendar slot; their
     number then depends on the span of time and not on the number of rows.
     """
-    in_order = Window.partitionBy(key).orderBy(start, end)
+    in_order = Window.partitionBy(*keys).orderBy(start, end)
     covered_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = intervals.withColumn("_after_gap", F.col(start) > covered_until + reach)
     island = F.count_if("_after_gap").over(in_order) + 1
     return marked.withColumn("island", island).drop("_after_gap")
+
+
+def merge_intervals(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, reach: Column
+) -> DataFrame:
+    """One row of ``keys``, ``island``, ``start`` and ``end`` per stretch of connected intervals.
+
+    Meant for starts on a calendar grid: only the longest interval from each start is sorted.
+    """
+    longest = intervals.groupBy(*keys, start).agg(F.max(end).alias(end))
+    islands = number_islands(longest, keys, start, end, reach).groupBy(*keys, "island")
+    return islands.agg(F.min(start).alias(start), F.max(end).alias(end))

@@ -10,13 +10,16 @@ from coverbook.functions.text import matches_whole, non_blank
 from coverbook.operators.skew import lookup_join
 from coverbook.plans.deliveries.quarantine import REQUIRED_CELLS, inspect_lines
 from coverbook.schemas import BIGINT, INT, NUMBER, RATIO, RECORD_SCHEMA, TEXT, TIME, WORKER
-from coverbook.sources.csv import QUOTED_CELL, parse_line
+from coverbook.sources.csv import QUOTED_CELL
 from coverbook.sources.deliveries import data_lines
 from coverbook.sources.inputs import Inputs
 from coverbook.sources.scratch import materialize
 
 _WIDTH = len(RECORD_SCHEMA)
 _IDENTIFIERS = 3
+_WORKER_CELL = RECORD_SCHEMA.names.index(WORKER)
+# Counted from 1. A line that is cut after its leaving date only seems to end in a time.
+_LEAVING_DATE_AT = RECORD_SCHEMA.names.index("den_ngay") + 1
 _YEAR_FIRST = r"\d{4}-\d\d-\d\d([ T].*)?"
 _DAY_FIRST = r"(\d\d?)/(\d\d?)/(\d{4})( \d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?"
 _SCIENTIFIC = r"\d\.(\d{1,9})E\+\d\d"
@@ -28,10 +31,10 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     """One row per line that the quarantine rejects, with the record that can be made of it.
 
     ``repairs`` lists what was done: ``realigned`` (cells put back into their columns),
-    ``rewrote_cells`` (day-first times, percentages, units and spreadsheet formats) and
-    ``looked_up_worker`` (a rounded worker id restored from the number's other lines). ``status``
-    is ``recovered`` if all required values are there, ``not_a_record`` for notes and headers,
-    and else ``incomplete``.
+    ``rewrote_cells`` (day-first times, percentages, units and spreadsheet formats),
+    ``looked_up_worker`` (a rounded worker id restored from the number's other lines) and
+    ``nulled_cells`` (cells given up as unreadable). ``status`` is ``recovered`` if all required
+    values are there, ``not_a_record`` for notes and headers, and else ``incomplete``.
     """
     inspected = inspect_lines(data_lines(lines)).select(
         "file_name",
@@ -44,7 +47,7 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     inspected = materialize(inspected, "inspected-lines")
     damaged = inspected.where(F.isnotnull("reason")).drop("worker")
     mended = _with_rewritten_cells(_with_aligned_cells(damaged))
-    rounded = F.get("rewritten", 1)
+    rounded = F.get("rewritten", _WORKER_CELL)
     mended = mended.withColumn("rounded", F.when(matches_whole(rounded, _SCIENTIFIC), rounded))
     mended = materialize(mended, "mended-lines")
     workers = _workers_by_rounded_id(inspected, mended)
@@ -76,7 +79,7 @@ def _with_aligned_cells(damaged: DataFrame) -> DataFrame:
     ends_early = (time_at == F.size("_cells")) & time_at.between(_IDENTIFIERS + 1, _WIDTH - 1)
     aligned = (
         F.when(time_at > _WIDTH, split_reply)
-        .when(ends_early & (time_at != RECORD_SCHEMA.names.index("den_ngay") + 1), lost_middle)
+        .when(ends_early & (time_at != _LEAVING_DATE_AT), lost_middle)
         .otherwise(cut_or_padded)
     )
     return rows.select(*damaged.columns, F.transform(aligned, _quoted_if_needed).alias("aligned"))
@@ -118,16 +121,26 @@ def _workers_by_rounded_id(inspected: DataFrame, mended: DataFrame) -> DataFrame
 
 
 def _as_records(mended: DataFrame) -> DataFrame:
+    """Put each line together again and let the quarantine's check type and judge it."""
+    worker = F.coalesce(F.col("worker").cast("string"), F.get("rewritten", _WORKER_CELL))
+    cells = F.transform(
+        "rewritten", lambda cell, at: F.when(at == _WORKER_CELL, worker).otherwise(cell)
+    )
     repairs = F.concat_ws(
         ",",
         F.when(F.col("aligned") != F.col("cells"), "realigned"),
         F.when(F.col("rewritten") != F.col("aligned"), "rewrote_cells"),
         F.when(F.isnotnull("worker"), "looked_up_worker"),
     )
-    record = parse_line(F.array_join("rewritten", ","), RECORD_SCHEMA)
-    parsed = mended.withColumns({"repairs": repairs, "record": record})
-    flat = parsed.select("file_name", "line_no", "reason", "repairs", "worker", "record.*")
-    flat = flat.withColumn(WORKER, F.coalesce(WORKER, "worker"))
+    lines = mended.select(
+        "file_name",
+        "line_no",
+        F.col("reason").alias("rejected_for"),
+        repairs.alias("repairs"),
+        F.array_join(cells, ",").alias("line_text"),
+    )
+    flat = inspect_lines(lines).select("*", "record.*")
+    nulled = F.when(F.col("reason") == "bad_cell", "nulled_cells")
     typed = [field.name for field in RECORD_SCHEMA if field.dataType != TEXT]
     status = (
         F.when(reduce(and_, map(F.isnotnull, REQUIRED_CELLS)), "recovered")
@@ -135,5 +148,10 @@ def _as_records(mended: DataFrame) -> DataFrame:
         .otherwise("incomplete")
     )
     return flat.select(
-        "file_name", "line_no", "reason", status.alias("status"), "repairs", *RECORD_SCHEMA.names
+        "file_name",
+        "line_no",
+        F.col("rejected_for").alias("reason"),
+        status.alias("status"),
+        F.concat_ws(",", non_blank("repairs"), nulled).alias("repairs"),
+        *RECORD_SCHEMA.names,
     )

@@ -67,6 +67,13 @@ def standardize(masters: DataFrame) -> DataFrame:
     )
 
 
+def refine(masters: DataFrame, target: str) -> DataFrame:
+    """Replace ``target`` by the standardized masters, and return them as stored."""
+    refined = standardize(masters)
+    write_parquet(refined, target)
+    return read_parquet(masters.sparkSession, target, refined.schema)
+
+
 def clean_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master records of the archive."""
     return build_masters(Inputs(spark, data_dir).records())
@@ -84,7 +91,4 @@ def clean_masters_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the masters into a stored table for analysis, and return it."""
-    refined = standardize(clean_masters(spark, data_dir))
-    target = scratch_path(spark, "refined")
-    write_parquet(refined, target)
-    return read_parquet(spark, target, refined.schema)
+    return refine(clean_masters(spark, data_dir), scratch_path(spark, "refined"))

@@ -23,10 +23,12 @@ def segment_masters(masters: DataFrame, segments: int = 5) -> DataFrame:
     profiles = require(standardize(masters), PROFILE).select("id", *PROFILE)
     profiles = materialize(profiles, "profiles")
     distinct = materialize(profiles.groupBy(*PROFILE).count(), "distinct-profiles")
-    if distinct.isEmpty():
+    centres = distinct.select(*PROFILE).take(segments + 1)
+    if not centres:
         return profiles.withColumn("segment", F.lit(0))
-    means = KMeans(k=segments, weightCol="count", seed=0, tol=0.5)
-    centres = means.fit(distinct.select("count", feature_vector(PROFILE))).clusterCenters()
+    if len(centres) > segments:
+        means = KMeans(k=segments, weightCol="count", seed=0, tol=0.5)
+        centres = means.fit(distinct.select("count", feature_vector(PROFILE))).clusterCenters()
     nearest = _nearest(centres)
     mean_cover = F.sum(F.col(PROFILE[0]).cast("double") * F.col("count")) / F.sum("count")
     clusters = distinct.groupBy(nearest.alias("cluster")).agg(mean_cover.alias("cover")).collect()

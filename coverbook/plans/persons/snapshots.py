@@ -17,7 +17,7 @@ from coverbook.plans.persons.table import ensure_person_table, person_rows, work
 from coverbook.schemas import NAME, NUMBER, OCCUPATION, PERSON_COLUMNS, REQUEST_RECENCY, TEXT
 from coverbook.sources.inputs import Inputs
 from coverbook.sources.literals import empty_frame
-from coverbook.tables import Batch, VersionedTable, compact, erase
+from coverbook.tables import Batch, UnknownSnapshotError, VersionedTable, compact, erase
 
 _WRITER = "person-routine"
 
@@ -51,6 +51,8 @@ def snapshot_after(table: VersionedTable, write_no: int) -> int | None:
     A write that touched no row made no snapshot, and leaves the state before it.
     """
     made = [s.snapshot_id for s in table.snapshots_of(_WRITER) if s.batch.number <= write_no]
+    if not made and table.snapshots and table.snapshots[0].snapshot_id > 1:
+        raise UnknownSnapshotError(f"the state after write {write_no} has expired")
     return max(made, default=None)
 
 

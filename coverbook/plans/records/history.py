@@ -7,9 +7,16 @@ runs on a :class:`~coverbook.operators.sliced_window.SlicedWindow`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.functions.dates import total_months
 from coverbook.operators.cleaning import require
 from coverbook.operators.ranking import rank_versions
-from coverbook.operators.sliced_window import SlicedWindow, next_row, previous_row, row_number
+from coverbook.operators.sliced_window import (
+    SlicedWindow,
+    next_row,
+    previous_row,
+    row_number,
+    running_max,
+)
 from coverbook.operators.temporal import as_of_join
 from coverbook.schemas import EMPLOYER, NUMBER, RECORD_COLUMNS, RECORD_RECENCY, WORKER
 from coverbook.sources.inputs import POSITION, Inputs, with_position
@@ -60,6 +67,17 @@ def field_changes(records: DataFrame) -> DataFrame:
     )
 
 
+def setbacks(records: DataFrame) -> DataFrame:
+    """Distinct records with fewer months of social cover than an earlier one of their worker."""
+    measured = records.withColumn("social_months", total_months("tg_bhxh"))
+    measured = require(measured, [WORKER, "created_at", "social_months"])
+    window = SlicedWindow.fit(measured, [WORKER], RECORD_RECENCY)
+    peaks = window.apply(measured, peak_months=running_max(F.col("social_months")))
+    fallen = peaks.where(F.col("social_months") < F.col("peak_months"))
+    columns = ["id", WORKER, NUMBER, "created_at", "social_months", "peak_months"]
+    return fallen.select(columns).distinct()
+
+
 def records_at_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Each distinct change request with the record of its number that was current at the time."""
     needed = (NUMBER, *RECORD_RECENCY, WORKER, EMPLOYER, POSITION)
@@ -93,6 +111,11 @@ def record_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_changes(with_position(Inputs(spark, data_dir).records()))
 
 
+def cover_setbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's records in which earned cover shrinks, which would cost pension rights."""
+    return setbacks(with_position(Inputs(spark, data_dir).records()))
+
+
 def record_at_change_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insurance record that a clerk would have seen when making each change request."""
     inputs = Inputs(spark, data_dir)

@@ -125,6 +125,13 @@ FROM (
 WHERE previous_id IS NOT NULL
 """
 
+COVER_SETBACKS = f"""
+SELECT id, nld_id, so_so_bhxh, created_at, {months("tg_bhxh")} AS social_months,
+       max(social_months) OVER (PARTITION BY nld_id ORDER BY created_at, id) AS peak_months
+FROM {DISTINCT_RECORDS} WHERE nld_id IS NOT NULL AND created_at IS NOT NULL
+QUALIFY social_months < peak_months
+"""
+
 RECORDS_AT_REQUESTS = f"""
 SELECT change_id, request.so_so_bhxh, changed_at, id AS record_id,
        created_at AS record_created_at, nld_id, dd_ma_don_vi

@@ -1,4 +1,4 @@
-"""Who was covered when, and for how long. Valid months span 1900 to 2099: 2,400 at most."""
+"""Who was covered when, and for how long. Valid months lie in the years 1900 to 2099."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import month_index, month_start, total_months
+from coverbook.functions.text import upper_code
 from coverbook.operators.cleaning import require
-from coverbook.operators.temporal import number_islands
+from coverbook.operators.temporal import merge_intervals
 from coverbook.plans.masters.cleaning import clean_masters
-from coverbook.schemas import WORKER
+from coverbook.schemas import EMPLOYER, WORKER
 from coverbook.sources.inputs import Inputs
 
 COVER_FUNDS = ("bhxh", "bhtn", "bhyt")
@@ -27,6 +28,7 @@ def headcount(masters: DataFrame) -> DataFrame:
     events = bounds.groupBy("month").agg(
         F.count_if(F.col("side") == 0).alias("starts"), F.count_if(F.col("side") == 1).alias("ends")
     )
+    # One task sees the whole calendar, which has 2,400 rows at most.
     calendar = Window.orderBy("month")
     until = F.coalesce(F.lead("month").over(calendar) - 1, "month")
     staying = F.sum(F.col("starts") - F.col("ends")).over(calendar)
@@ -44,9 +46,7 @@ def headcount(masters: DataFrame) -> DataFrame:
 def spells(records: DataFrame) -> DataFrame:
     """Each worker's periods with employers, merged where no month is free, with the gaps."""
     periods = _periods(require(records, [WORKER]), "tu_thang_dvi", "den_thang_dvi")
-    longest = periods.groupBy(WORKER, "first").agg(F.max("last").alias("last"))
-    islands = number_islands(longest, WORKER, "first", "last", F.lit(1)).groupBy(WORKER, "island")
-    merged = islands.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    merged = merge_intervals(periods, [WORKER], "first", "last", F.lit(1))
     in_order = Window.partitionBy(WORKER).orderBy("island")
     return merged.select(
         WORKER,
@@ -58,6 +58,32 @@ def spells(records: DataFrame) -> DataFrame:
     )
 
 
+def overlaps(records: DataFrame) -> DataFrame:
+    """Each worker's unbroken stretches of months with two or more employers at once."""
+    employed = require(records.withColumn(EMPLOYER, upper_code(EMPLOYER)), [WORKER, EMPLOYER])
+    periods = _periods(employed, "tu_thang_dvi", "den_thang_dvi")
+    jobs = merge_intervals(periods, [WORKER, EMPLOYER], "first", "last", F.lit(1))
+    bounds = F.create_map("first", F.lit(1), F.col("last") + 1, F.lit(-1))
+    # Summed per month first, a worker has one row per month however many employers there were.
+    steps = jobs.select(WORKER, F.explode(bounds).alias("month", "step")).groupBy(WORKER, "month")
+    calendar = Window.partitionBy(WORKER).orderBy("month")
+    levels = steps.agg(F.sum("step").alias("step")).withColumns(
+        {"employers": F.sum("step").over(calendar), "until": F.lead("month").over(calendar) - 1}
+    )
+    stretches = levels.withColumn("stretch", F.count_if(F.col("employers") < 2).over(calendar))
+    return (
+        stretches.where(F.col("employers") >= 2)
+        .groupBy(WORKER, "stretch")
+        .agg(
+            month_start(F.min("month")).alias("first_month"),
+            month_start(F.max("until")).alias("last_month"),
+            (F.max("until") - F.min("month") + 1).alias("month_count"),
+            F.max("employers").alias("max_employers"),
+        )
+        .drop("stretch")
+    )
+
+
 def cover_percentiles(masters: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Percentiles of each fund's months of cover, right to within 0.1% of the rank."""
     wide = masters.select([total_months(f"tg_{fund}").alias(fund) for fund in COVER_FUNDS])
@@ -81,6 +107,11 @@ def contribution_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells(Inputs(spark, data_dir).records())
 
 
+def double_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months for which several employers report one worker: refunds due, or misfiled ids."""
+    return overlaps(Inputs(spark, data_dir).records())
+
+
 def approx_coverage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long the archive's masters have been covered by each fund."""
     return cover_percentiles(clean_masters(spark, data_dir))

@@ -1,13 +1,15 @@
-"""Employers' debts and the flow of workers between them. Codes ignore padding and case."""
+"""Employers' debts, wage bills and exchange of workers. Codes ignore padding and case."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverbook.functions.text import upper_code
-from coverbook.operators.cleaning import require
+from coverbook.functions.dates import month_index
+from coverbook.functions.text import digits_as_bigint, upper_code
+from coverbook.operators.cleaning import latest_per_key, require
 from coverbook.operators.ranking import shared_rank
 from coverbook.operators.sliced_window import SlicedWindow, previous_row
 from coverbook.plans.masters.cleaning import clean_masters
+from coverbook.plans.records.replies import reported_periods
 from coverbook.schemas import ARREARS_RATIOS, EMPLOYER, RECORD_RECENCY, WORKER
 from coverbook.sources.inputs import Inputs, with_position
 from coverbook.sources.scratch import materialize
@@ -50,6 +52,34 @@ def moves(records: DataFrame) -> DataFrame:
     )
 
 
+def wage_bills(records: DataFrame) -> DataFrame:
+    """Per employer and year, the workers, their months and the wages on which dues are owed.
+
+    A reply repeats the worker's whole career, so only each worker's newest one that lists periods
+    counts. Months without a stated wage are counted, and add nothing to ``wage_total``.
+    """
+    # Exploding one element keeps the filter below from being pushed down and parsing again.
+    parsed = F.explode(F.array(reported_periods("raw_response")))
+    replies = require(records, [WORKER, "raw_response"]).withColumn("periods", parsed)
+    careers = latest_per_key(replies.where(F.size("periods") > 0), [WORKER], RECORD_RECENCY)
+    periods = careers.select(WORKER, F.inline("periods")).select(
+        WORKER,
+        upper_code("unit").alias(EMPLOYER),
+        month_index("from").alias("first"),
+        month_index("to").alias("last"),
+        digits_as_bigint("wage").cast("decimal(18,0)").alias("wage"),
+    )
+    first, last, january = F.col("first"), F.col("last"), F.col("year") * 12
+    years = F.sequence((first / 12).cast("int"), (last / 12).cast("int"))
+    yearly = require(periods, [EMPLOYER]).where(first <= last).withColumn("year", F.explode(years))
+    months = F.least(last, january + 11) - F.greatest(first, january) + 1
+    return yearly.groupBy(EMPLOYER, "year").agg(
+        F.count_distinct(WORKER).alias("worker_count"),
+        F.sum(months).alias("worker_months"),
+        F.zeroifnull(F.sum(months * F.col("wage"))).cast("decimal(38,0)").alias("wage_total"),
+    )
+
+
 def employer_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the employers in arrears with each fund, going by the archive's masters."""
     return debtors(clean_masters(spark, data_dir))
@@ -60,5 +90,10 @@ def employer_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves(with_position(Inputs(spark, data_dir).records()))
 
 
+def employer_wage_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employer's yearly base for contributions, from the replies in the archive."""
+    return wage_bills(Inputs(spark, data_dir).records())
+
+
 def _with_employer(records: DataFrame) -> DataFrame:
     return records.where(F.trim(EMPLOYER) != "").withColumn(EMPLOYER, upper_code(EMPLOYER))

@@ -15,6 +15,11 @@ from coverbook.plans.sql_parts import (
 
 _EMPLOYER = f"translate(trim(dd_ma_don_vi, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
 
+
+def _each_month(first: str, last: str) -> str:
+    return f"unnest(generate_series({month(first)}, {month(last)}, INTERVAL 1 MONTH))::DATE"
+
+
 ENRICHED_PERSONS = f"""
 SELECT {PERSON}, master_id, nld_id, dd_ma_don_vi, social_months
 FROM insured_persons LEFT JOIN (
@@ -95,6 +100,27 @@ WHERE from_employer <> to_employer
 GROUP BY from_employer, to_employer
 """
 
+WAGE_BILLS = rf"""
+WITH careers AS (
+    SELECT nld_id, json_extract(CASE WHEN json_valid(raw_response) THEN raw_response END,
+                                '$.periods[*]') AS periods
+    FROM insurance_records WHERE nld_id IS NOT NULL AND len(periods) > 0
+    QUALIFY row_number() OVER (PARTITION BY nld_id ORDER BY {NEWEST_FIRST}) = 1
+), listed AS (
+    SELECT nld_id, period ->> 'unit' AS dd_ma_don_vi, period ->> 'from' AS since,
+           period ->> 'to' AS through, period ->> 'wage' AS wage
+    FROM (SELECT nld_id, unnest(periods) AS period FROM careers)
+), paid AS (
+    SELECT nld_id, {_EMPLOYER} AS employer, {_each_month("since", "through")} AS paid_month,
+           if(regexp_full_match(wage, '\d{{1,18}}'), try_cast(wage AS BIGINT), 0) AS wage
+    FROM listed WHERE employer <> ''
+)
+SELECT employer AS dd_ma_don_vi, year(paid_month)::INTEGER AS year,
+       count(DISTINCT nld_id) AS worker_count, count(*) AS worker_months,
+       sum(wage)::DECIMAL(38, 0) AS wage_total
+FROM paid GROUP BY ALL
+"""
+
 MONTHLY_HEADCOUNT = f"""
 WITH periods AS (
     SELECT {month("thang_bd")} AS since, {month("thang_kt")} AS through
@@ -111,9 +137,7 @@ GROUP BY month_start
 
 CONTRIBUTION_SPELLS = f"""
 WITH covered AS (
-    SELECT DISTINCT nld_id, unnest(generate_series(
-        {month("tu_thang_dvi")}, {month("den_thang_dvi")}, INTERVAL 1 MONTH
-    ))::DATE AS covered_month
+    SELECT DISTINCT nld_id, {_each_month("tu_thang_dvi", "den_thang_dvi")} AS covered_month
     FROM insurance_records WHERE nld_id IS NOT NULL
 ), islands AS (
     SELECT *, 12 * year(covered_month) + month(covered_month)
@@ -127,6 +151,23 @@ FROM islands GROUP BY nld_id, island
 WINDOW spells AS (PARTITION BY nld_id ORDER BY island)
 """
 
+DOUBLE_CONTRIBUTIONS = f"""
+WITH doubled AS (
+    SELECT nld_id, covered_month, count(DISTINCT employer) AS employers,
+           12 * year(covered_month) + month(covered_month)
+           - row_number() OVER (PARTITION BY nld_id ORDER BY covered_month) AS island
+    FROM (
+        SELECT nld_id, {_EMPLOYER} AS employer,
+               {_each_month("tu_thang_dvi", "den_thang_dvi")} AS covered_month
+        FROM insurance_records WHERE nld_id IS NOT NULL AND employer <> ''
+    )
+    GROUP BY nld_id, covered_month HAVING employers > 1
+)
+SELECT nld_id, min(covered_month) AS first_month, max(covered_month) AS last_month,
+       count(*)::INTEGER AS month_count, max(employers) AS max_employers
+FROM doubled GROUP BY nld_id, island
+"""
+
 MONTHS_OF_COVER = f"""
 SELECT * FROM (
     SELECT unnest(['bhxh', 'bhtn', 'bhyt']) AS fund,

@@ -105,7 +105,7 @@ def _burst_entries(stored: StoredRows, rows: DataFrame, gap: timedelta) -> DataF
     slots = singles.groupBy(NUMBER, floor_time("first_at", gap).alias("slot")).agg(*totals)
     known = stored.matching(rows.select(NUMBER).distinct(), [NUMBER], "left_semi")
     pieces = known.unionByName(slots, allowMissingColumns=True)
-    pieces = number_islands(pieces, NUMBER, "first_at", "last_at", F.lit(gap))
+    pieces = number_islands(pieces, [NUMBER], "first_at", "last_at", F.lit(gap))
     has_news = F.count("slot").over(Window.partitionBy(NUMBER, "island")) > 0
     changed = pieces.withColumn("has_news", has_news).where("has_news")
     outgrown = changed.where(F.isnull("slot")).select(known.columns)

@@ -14,7 +14,8 @@ from tests import odd_tables
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings=settings)
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("local[*, 2]", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

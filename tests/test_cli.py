@@ -37,6 +37,9 @@ def inbox(tmp_path):
 def test_dataset_commands(spark, command, inbox, tmp_path, capsys):
     command("load-bronze", inbox, tmp_path / "bronze")
     assert "raw_rows=3, clean_rows=1" in capsys.readouterr().out
+    command("refine", tmp_path / "bronze", tmp_path / "refined")
+    command("export-csv", tmp_path / "refined", tmp_path / "export")
+    assert spark.read.csv(str(tmp_path / "export"), header=True).first()[:3] == ("2", "7", "A")
     assert command("count", inbox, rows=True) == [(3, 1)]
     command("load-bucketed", inbox, tmp_path / "masters", "--buckets", 4)
     assert command("lookup", tmp_path / "masters", "A", "--buckets", 4, rows=True)[0].id == 2
@@ -72,11 +75,23 @@ def test_partitioned_table_commands(command, tmp_path):
     command("create-partitioned-table", tmp_path / "warehouse")
     command("insert", table, "('N1', 'An', 'M', 01, 25), ('N2', NULL, 'F', 03, NULL)")
     assert sorted(row.ma_tinh for row in command("read", table, rows=True)) == [1, 3]
+    command("replace-partitions", table, tmp_path / "output")
     command("erase", table, tmp_path / "output")
     columns = sorted(command("list-tables", tmp_path / "warehouse", rows=True))
     assert [(row.column_name, row.row_count) for row in columns] == [(c, 0) for c in PERSON_COLUMNS]
 
 
+def test_commands_for_forms_and_requests(command, tmp_path, odd_dir):
+    table, forms = tmp_path / "insurance/masters", f"{odd_dir}/person_intake.parquet"
+    command("create-table", tmp_path)
+    command("append-valid-forms", table, forms, f"{odd_dir}/provinces.parquet", tmp_path / "bad")
+    command("merge-forms", table, forms)
+    command("apply-requests", table, f"{odd_dir}/person_changes.parquet", tmp_path / "ledger")
+    command("drop-copies", table)
+    operations = [row.operation for row in sorted(command("snapshots", table, rows=True))]
+    assert operations[:5] == ["append", *["overwrite"] * 4]
+
+
 def test_stream_and_job_commands(spark, command, inbox, tmp_path, small_dir):
     command("stream", "bronze", inbox, tmp_path / "bronze", tmp_path / "progress")
     assert [row.id for row in spark.read.parquet(str(tmp_path / "bronze")).collect()] == [2]

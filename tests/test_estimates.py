@@ -6,14 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coverbook.plans.masters.cleaning import build_masters
 from coverbook.plans.models import ages, error_flags, segments
 from coverbook.plans.records.sql import EXACT_DISTINCT_NUMBERS
 from coverbook.plans.records.volumes import approx_distinct_numbers
 from coverbook.plans.reports.coverage import PERCENTS, approx_coverage_quantiles
 from coverbook.plans.reports.sql import MONTHS_OF_COVER
-from coverbook.schemas import AGE, NUMBER
+from coverbook.schemas import AGE, BIGINT, INT, NUMBER, RECORD_SCHEMA
 from coverbook.sources.inputs import Inputs
 from tests.comparison import bag, run_sql, utc
+from tests.odd_tables import frame
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -116,6 +118,15 @@ def test_segments_are_tight(spark, medium_dir):
     assert set(rows.segment) == {0, 1, 2, 3, 4}
 
 
+@pytest.mark.parametrize("years", [[7, 7], [9, 1, 5]])
+def test_fewer_profiles_than_segments_each_get_their_own(spark, years):
+    ones = {field.name: 1 for field in RECORD_SCHEMA if field.dataType in (INT, BIGINT)}
+    rows = [ones | {"id": at, NUMBER: str(at), "nam_tg_bhxh": n} for at, n in enumerate(years)]
+    found = segments.segment_masters(build_masters(frame(spark, RECORD_SCHEMA, rows)))
+    expected = [sorted(set(years)).index(n) for n in years]
+    assert [row.segment for row in found.orderBy("id").collect()] == expected
+
+
 def test_segments_rise_with_social_cover_and_keep_equals_together(spark, any_dir):
     rows = segments.cluster_coverage_profiles(spark, any_dir).toPandas()
     assert rows.id.is_unique and rows.segment.between(0, 4).all()

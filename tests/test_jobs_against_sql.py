@@ -49,6 +49,7 @@ STATEMENTS = {
     history.record_history_intervals: record_sql.VALIDITY_INTERVALS,
     history.record_field_changes: record_sql.FIELD_CHANGES,
     history.record_at_change_time: record_sql.RECORDS_AT_REQUESTS,
+    history.cover_setbacks: record_sql.COVER_SETBACKS,
     replies.flatten_response_periods: record_sql.REPLY_PERIODS,
     identities.link_worker_identities: record_sql.WORKER_GROUPS,
     identities.golden_worker_records: record_sql.GOLDEN_RECORDS,
@@ -82,8 +83,10 @@ STATEMENTS = {
     provinces.province_audit_sample: report_sql.AUDIT_SAMPLE,
     employers.employer_arrears: report_sql.DEBTORS,
     employers.employer_moves: report_sql.EMPLOYER_MOVES,
+    employers.employer_wage_bills: report_sql.WAGE_BILLS,
     coverage.monthly_insured_headcount: report_sql.MONTHLY_HEADCOUNT,
     coverage.contribution_spells: report_sql.CONTRIBUTION_SPELLS,
+    coverage.double_contributions: report_sql.DOUBLE_CONTRIBUTIONS,
     landing.land_new_csv_files: stream_sql.LANDED_FILE_FIGURES,
     landing.stream_drop_repeats: stream_sql.RECORDS_WITHOUT_REPEATS,
     masters.stream_csv_to_bronze: master_sql.CSV_MASTERS,

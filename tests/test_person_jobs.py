@@ -13,7 +13,7 @@ from coverbook.plans.persons.table import (
 )
 from coverbook.schemas import NAME, NUMBER, REQUEST_SCHEMA
 from coverbook.sources.inputs import Inputs
-from coverbook.tables import VersionedTable
+from coverbook.tables import UnknownSnapshotError, VersionedTable, compact
 from tests.comparison import bag, utc
 from tests.odd_tables import frame
 
@@ -48,6 +48,14 @@ def test_snapshot_ids_and_times_rise(spark, small_dir):
         assert len(values) == 4 and values == sorted(set(values))
 
 
+def test_an_expired_state_is_an_error_and_not_an_empty_table(inputs):
+    table = work_table(inputs.persons().limit(0))
+    snapshots.append_deliveries(table, inputs.persons(), inputs.forms())
+    compact(table, expire_before=snapshots.snapshot_after(table, 2))
+    with pytest.raises(UnknownSnapshotError):
+        snapshots.read_after(table, [1])
+
+
 def test_a_batch_that_fails_is_appended_by_the_next_run(inputs):
     persons = inputs.persons()
     table = work_table(persons.limit(0))

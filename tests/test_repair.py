@@ -47,6 +47,7 @@ OTHERS = {
     "rounded_twin": line(nld_id="5.0000E+09", so_so_bhxh="XH2"),
     "cut_after_leaving_date": line().split("31/12/2024")[0] + "31/12/2024",
     "lost_middle": line().replace(",,,,", ",", 1),
+    "unreadable_count": line(nam_tg_bhxh="many"),
     "note": "-- export resumed --",
     "header": HEADER,
 }
@@ -87,6 +88,12 @@ def test_only_the_ends_of_a_line_with_lost_cells_are_trusted(repaired):
     assert repaired["lost_middle"]["created_at"] == TRUTH["created_at"]
 
 
+def test_giving_up_a_cell_is_reported(repaired):
+    row = repaired["unreadable_count"]
+    assert (row["status"], row["repairs"]) == ("recovered", "nulled_cells")
+    assert {name: row[name] for name in RECORD_COLUMNS} == TRUTH | {"nam_tg_bhxh": None}
+
+
 def test_notes_and_headers_are_no_records(repaired):
     assert repaired["note"]["status"] == repaired["header"]["status"] == "not_a_record"
 
