@@ -1,6 +1,6 @@
 """Pairs of strings that are one typing slip apart."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _WHOLE = 0
@@ -20,8 +20,13 @@ def one_edit_pairs(frame: DataFrame, group: str, value: str) -> DataFrame:
     text, place = F.col("text"), F.col("place")
     rest = F.when(place == _WHOLE, text).otherwise(F.overlay(text, F.lit(""), place, F.lit(1)))
     omission = F.struct(place, F.substring(text, place, 1).alias("character"))
-    rests = places.groupBy(group, rest.alias("rest")).agg(F.collect_list(omission).alias("filed"))
-    ones = rests.where(F.size("filed") > 1).withColumn("one", F.explode("filed"))
+    filings = places.select(group, rest.alias("rest"), omission.alias("omission"))
+    # Nearly every rest stands alone. Sorting by a hash finds that out without building lists.
+    hashed = filings.withColumn("hash", F.xxhash64(group, "rest"))
+    counted = hashed.withColumn("sharers", F.count("*").over(Window.partitionBy("hash")))
+    shared = counted.where(F.col("sharers") > 1).groupBy("hash", group, "rest")
+    rests = shared.agg(F.collect_list("omission").alias("filed"))
+    ones = rests.withColumn("one", F.explode("filed"))
     pairs = ones.withColumn("other", F.explode(F.filter("filed", _is_partner)))
     both = [_restored(F.col("one")), _restored(F.col("other"))]
     return pairs.select(group, F.least(*both).alias("smaller"), F.greatest(*both).alias("larger"))

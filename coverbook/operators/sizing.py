@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_WRITE_BYTES = 64 * 2**20
+SMALL_WRITE_BYTES = 16 * 2**20
 
 
 def estimated_bytes(frame: DataFrame) -> int:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.functions.text import numeric_code
-from coverbook.operators.cleaning import require
 from coverbook.plans.persons.table import NAMESPACE, person_rows, work_warehouse
 from coverbook.schemas import PARTITIONED_PERSON_SCHEMA, PROVINCE
 from coverbook.sources.inputs import Inputs
@@ -37,7 +36,9 @@ def recode_provinces(table: VersionedTable, provinces: DataFrame) -> Snapshot |
     """Move the rows of merged provinces to their new code, in one step and one snapshot."""
     mergers = provinces.groupBy(numeric_code(PROVINCE).alias(PROVINCE))
     mergers = mergers.agg(F.min(numeric_code("ma_tinh_moi")).alias("new_code"))
-    return table.update_from(require(mergers, ["new_code"]), PROVINCE, {PROVINCE: "new_code"})
+    # A comparison on this side also lets Spark skip the other provinces' partitions at run time.
+    mergers = mergers.where(F.col("new_code") != F.col(PROVINCE))
+    return table.update_from(mergers, PROVINCE, {PROVINCE: "new_code"})
 
 
 def load_province_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

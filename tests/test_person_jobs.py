@@ -14,7 +14,7 @@ from coverbook.plans.persons.table import (
 from coverbook.schemas import NAME, NUMBER, REQUEST_SCHEMA
 from coverbook.sources.inputs import Inputs
 from coverbook.tables import UnknownSnapshotError, VersionedTable, compact
-from tests.comparison import bag, utc
+from tests.comparison import bag, stored_files, utc
 from tests.odd_tables import frame
 
 
@@ -91,6 +91,13 @@ def test_the_backfill_and_the_recoding_are_one_snapshot_each(inputs):
     assert not partitioned.read(1).where("ma_tinh = 1").isEmpty()
 
 
+def test_recoding_reads_only_the_merged_provinces(inputs):
+    table = partitions.partitioned_work_table(inputs.persons())
+    (unmerged,) = [path for path in stored_files(table.location) if "ma_tinh=99" in path.parts]
+    unmerged.write_bytes(b"made unreadable for the test")
+    assert partitions.recode_provinces(table, inputs.provinces()).added_rows > 0
+
+
 def test_each_form_is_appended_or_quarantined(spark, small_dir, tmp_path):
     inputs = Inputs(spark, small_dir)
     table, forms = work_table(inputs.persons()), inputs.forms()
