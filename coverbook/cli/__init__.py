@@ -9,6 +9,7 @@ from coverbook.cli import datasets, jobs, streams, tables
 from coverbook.cli.parsing import assignment
 from coverbook.session import ObjectStore, build_session
 from coverbook.sources.parquet import write_parquet
+from coverbook.tables import ConcurrentWriteError, UnknownSnapshotError
 
 
 def build_parser() -> ArgumentParser:
@@ -45,4 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     store = ObjectStore(args.s3_endpoint) if args.s3_endpoint else None
     with build_session(args.master, store, dict(args.conf)) as spark:
-        execute(spark, args)
+        try:
+            execute(spark, args)
+        except (ConcurrentWriteError, UnknownSnapshotError, OSError, ValueError) as error:
+            raise SystemExit(f"coverbook: {error}") from error

@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverbook.cli.parsing import add_command
+from coverbook.cli.parsing import add_command, assignment
 from coverbook.functions.buckets import BUCKET_COUNT
 from coverbook.plans.deliveries import quarantine, repair
 from coverbook.plans.masters import cleaning, loads, serving
@@ -18,17 +18,17 @@ _DATASET = "URI of the Parquet dataset"
 
 def load_bucketed(spark: SparkSession, args: Namespace) -> loads.LoadReport:
     """Replace a dataset by the masters of CSV files, in hash buckets."""
-    return loads.load_bucketed(spark, args.source, args.target, args.buckets)
+    return loads.load_bucketed(spark, args.source, args.target, args.buckets, **dict(args.csv))
 
 
 def load_bronze(spark: SparkSession, args: Namespace) -> loads.LoadReport:
     """Replace a dataset by the masters of CSV files, unpartitioned."""
-    return loads.load_bronze(spark, args.source, args.target)
+    return loads.load_bronze(spark, args.source, args.target, **dict(args.csv))
 
 
 def count(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows that a load would read and keep."""
-    return cleaning.count_stages(read_csv(spark, args.source, RECORD_SCHEMA))
+    return cleaning.count_stages(read_csv(spark, args.source, RECORD_SCHEMA, **dict(args.csv)))
 
 
 def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -45,7 +45,7 @@ def store_archive(spark: SparkSession, args: Namespace) -> None:
 def merge_delivery(spark: SparkSession, args: Namespace) -> None:
     """Merge CSV files into the masters that store-archive started."""
     dataset = serving.unique_master_buckets(spark, args.target, args.buckets)
-    serving.merge_delivery(dataset, read_csv(spark, args.source, RECORD_SCHEMA))
+    serving.merge_delivery(dataset, read_csv(spark, args.source, RECORD_SCHEMA, **dict(args.csv)))
 
 
 def refine(spark: SparkSession, args: Namespace) -> None:
@@ -73,15 +73,17 @@ def register(commands) -> None:
     """Add these commands to the parser."""
     finder = add_command(commands, lookup, dataset=_DATASET)
     finder.add_argument("numbers", nargs="+", help="insurance numbers")
-    for bucketed in (
-        finder,
-        add_command(commands, store_archive, source="Parquet of typed records", target=_DATASET),
-        add_command(commands, merge_delivery, source=_CSV, target=_DATASET),
-        add_command(commands, load_bucketed, source=_CSV, target=_DATASET),
-    ):
-        bucketed.add_argument("--buckets", type=int, default=BUCKET_COUNT, help="number of buckets")
-    add_command(commands, load_bronze, source=_CSV, target=_DATASET)
-    add_command(commands, count, source=_CSV)
+    starter = add_command(commands, store_archive, source="Parquet of records", target=_DATASET)
+    merger = add_command(commands, merge_delivery, source=_CSV, target=_DATASET)
+    bucketer = add_command(commands, load_bucketed, source=_CSV, target=_DATASET)
+    loader = add_command(commands, load_bronze, source=_CSV, target=_DATASET)
+    counter = add_command(commands, count, source=_CSV)
+    for parser in (finder, starter, merger, bucketer):
+        parser.add_argument("--buckets", type=int, default=BUCKET_COUNT, help="number of buckets")
+    for parser in (merger, bucketer, loader, counter):
+        parser.add_argument(
+            "--csv", type=assignment, action="append", default=[], help="a CSV option, KEY=VALUE"
+        )
     add_command(commands, refine, source="URI of the bronze masters", target=_DATASET)
     add_command(commands, export_csv, source=_DATASET, target="folder to replace by the export")
     add_command(commands, check_lines, source=_CSV, target=_DATASET)

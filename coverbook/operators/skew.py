@@ -8,9 +8,9 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.sizing import fits_broadcast
 from coverbook.schemas import BIGINT, schema_of
 from coverbook.sources.literals import from_rows
+from coverbook.sources.sizing import fits_broadcast
 
 # A slice is the number of rows that one key may send to one task. Several slices go to each
 # shuffle partition so that their sizes even out. The upper bound on their count also bounds

@@ -14,10 +14,11 @@ from coverbook.functions.dates import utc_midnight
 from coverbook.operators.counting import RowCounter
 from coverbook.plans.masters.cleaning import build_masters, count_stages
 from coverbook.schemas import MASTER_SCHEMA, NUMBER, RECORD_SCHEMA, WORKER
+from coverbook.sources.buckets import BucketedDataset
 from coverbook.sources.csv import read_csv
 from coverbook.sources.deliveries import restore_files
 from coverbook.sources.inputs import Inputs
-from coverbook.sources.parquet import BucketedDataset, read_parquet, write_parquet
+from coverbook.sources.parquet import read_parquet, write_parquet
 from coverbook.sources.scratch import scratch_path
 from coverbook.tables import Batch, VersionedTable
 
@@ -41,18 +42,23 @@ def master_buckets(spark: SparkSession, uri: str, buckets: int = BUCKET_COUNT) -
 
 
 def load_bucketed(
-    spark: SparkSession, source: str, target: str, buckets: int = BUCKET_COUNT
+    spark: SparkSession, source: str, target: str, buckets: int = BUCKET_COUNT, **dialect: str
 ) -> LoadReport:
-    """Replace ``target`` by the masters of the CSV files at ``source``, a folder per bucket."""
-    return _load(spark, source, master_buckets(spark, target, buckets).replace)
+    """Replace ``target`` by the masters of the CSV files at ``source``, a folder per bucket.
+
+    ``dialect`` takes Spark's CSV options, for files that are not written as deliveries are.
+    """
+    records = read_csv(spark, source, RECORD_SCHEMA, **dialect)
+    return _load(records, master_buckets(spark, target, buckets).replace)
 
 
-def load_bronze(spark: SparkSession, source: str, target: str) -> LoadReport:
+def load_bronze(spark: SparkSession, source: str, target: str, **dialect: str) -> LoadReport:
     """Replace ``target`` by the masters of the CSV files at ``source``, unpartitioned.
 
     For object storage, pass a session that was built with the store's endpoint and credentials.
     """
-    return _load(spark, source, lambda masters: write_parquet(masters, target))
+    records = read_csv(spark, source, RECORD_SCHEMA, **dialect)
+    return _load(records, lambda masters: write_parquet(masters, target))
 
 
 def publish_masters(table: VersionedTable, records: DataFrame, cutoff: date) -> None:
@@ -104,11 +110,11 @@ def publish_master_snapshots(
     return published_masters(table).select("cutoff", "id", NUMBER, WORKER, "created_at")
 
 
-def _load(spark: SparkSession, source: str, store: Callable[[DataFrame], None]) -> LoadReport:
+def _load(records: DataFrame, store: Callable[[DataFrame], None]) -> LoadReport:
     """Clean, store and count with a single scan of the files."""
-    raw = RowCounter(read_csv(spark, source, RECORD_SCHEMA), raw_rows=F.lit(True))
+    raw = RowCounter(records, raw_rows=F.lit(True))
     clean = RowCounter(build_masters(raw.frame), clean_rows=F.lit(True))
     store(clean.frame)
     report = LoadReport(**raw.counts(), **clean.counts())
-    logger.info("%s: %d raw rows, %d clean rows", source, report.raw_rows, report.clean_rows)
+    logger.info("loaded %d raw rows into %d clean rows", report.raw_rows, report.clean_rows)
     return report

@@ -18,11 +18,11 @@ from coverbook.schemas import (
     schema_of,
     with_columns,
 )
+from coverbook.sources.buckets import BucketedDataset
 from coverbook.sources.csv import read_csv
 from coverbook.sources.deliveries import restore_files
 from coverbook.sources.inputs import Inputs
 from coverbook.sources.literals import from_rows
-from coverbook.sources.parquet import BucketedDataset
 from coverbook.sources.scratch import scratch_path, staged
 
 UNIQUE_MASTER_SCHEMA = with_columns(RECORD_SCHEMA, nld_id=TEXT, origin=TEXT)
@@ -49,6 +49,7 @@ def merge_delivery(dataset: BucketedDataset, records: DataFrame) -> None:
     The winners are found from three columns of the stored rows, and only buckets that have one
     are rewritten. Merging a delivery again therefore writes nothing.
     """
+    dataset.publish_saved()
     masters = build_unique_masters(records).withColumn("origin", F.lit("delivery"))
     with staged(masters) as delivered:
         stamp = F.struct(*RECORD_RECENCY)

@@ -63,7 +63,8 @@ class OwnFolder(Storage):
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, parent)
         self.token = uuid4().hex
-        self.path = f"{parent.rstrip('/')}/{prefix}{self.token}"
+        self.name = f"{prefix}{self.token}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
 
     def discard(self) -> None:
         """Remove the folder and what this run has written to it."""

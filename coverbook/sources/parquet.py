@@ -1,15 +1,12 @@
-"""Plain and hash-bucketed Parquet datasets at any file or object-store URI."""
+"""Parquet datasets at any file or object-store URI."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.functions.buckets import BUCKET, BUCKET_COUNT, hash_bucket
-from coverbook.operators.sizing import group_by_folder
-from coverbook.schemas import INT, with_columns
-from coverbook.sources.files import Storage
+from coverbook.sources.files import OwnFolder, Storage
 from coverbook.sources.literals import empty_frame
 
 
@@ -26,70 +23,12 @@ def read_parquet(spark: SparkSession, uri: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(uri)
 
 
-@dataclass(frozen=True)
-class BucketedDataset:
-    """Parquet with one ``hash_partition=N`` folder per hash bucket of ``key``.
+def write_spare(frame: DataFrame, root: str, partition_by: Sequence[str] = ()) -> OwnFolder:
+    """Make ``frame`` the one spare copy under ``root``, to cover an overwrite that may be cut off.
 
-    Files are sorted by key, so a lookup skips other buckets by folder and most of its own
-    bucket by row-group statistics. ``schema`` lists the columns other than the bucket.
+    The copy outlives a run that fails, so the next can finish the work from it. It lies in a
+    folder of this run's own, which is returned to be discarded once the overwrite is through.
     """
-
-    spark: SparkSession
-    uri: str
-    schema: StructType
-    key: str
-    bucket_count: int = BUCKET_COUNT
-
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        """The buckets into which ``rows`` fall: at most ``bucket_count`` numbers."""
-        found = rows.select(hash_bucket(self.key, self.bucket_count)).distinct()
-        return {row[0] for row in found.collect()}
-
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """Read the given buckets, or all. The folders of the others are not even listed."""
-        schema = with_columns(self.schema, **{BUCKET: INT})
-        if buckets is None:
-            return read_parquet(self.spark, self.uri, schema)
-        stored = Storage(self.spark, self.uri).list_names(self.uri)
-        wanted = {f"{BUCKET}={bucket}" for bucket in buckets}
-        folders = [f"{self.uri}/{name}" for name in stored if name in wanted]
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.uri).parquet(*folders)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole dataset, along with anything an interrupted write has left."""
-        write_parquet(self._arranged(rows), self.uri, [BUCKET])
-
-    def upsert(self, rows: DataFrame, on: str, withdrawn: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with the same ``on``, and drop ``withdrawn``.
-
-        Rows that agree in ``on`` must agree in the key. Only the buckets concerned are read and
-        rewritten, and repeating a call changes no row. Both frames are read more than once.
-        """
-        filled = self.buckets_of(rows)
-        if withdrawn is None:
-            self._rewrite(filled, rows.select(on), rows)
-            return
-        leaving = rows.select(on).union(withdrawn.select(on))
-        shrunk = self.buckets_of(withdrawn) - filled
-        if shrunk:
-            filled |= self.buckets_of(self.read(shrunk).join(leaving, on, "left_anti"))
-        self._rewrite(filled, leaving, rows)
-        # A dynamic overwrite passes over buckets whose new content is empty.
-        for bucket in shrunk - filled:
-            write_parquet(empty_frame(self.spark, self.schema), f"{self.uri}/{BUCKET}={bucket}")
-
-    def _rewrite(self, buckets: set[int], leaving: DataFrame, entering: DataFrame) -> None:
-        """Spark stages a dynamic overwrite, so the old files stay until every task is done."""
-        if not buckets:
-            return
-        staying = self.read(buckets).join(leaving, leaving.columns, "left_anti")
-        content = staying.select(self.schema.names).union(entering.select(self.schema.names))
-        writer = self._arranged(content).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(BUCKET).parquet(self.uri)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        bucket = hash_bucket(self.key, self.bucket_count).alias(BUCKET)
-        bucketed = rows.select(*self.schema.names, bucket)
-        return group_by_folder(bucketed, [BUCKET]).sortWithinPartitions(BUCKET, self.key)
+    spare = OwnFolder(frame.sparkSession, root, "_copy=")
+    write_parquet(frame.withColumn("_copy", F.lit(spare.token)), root, ["_copy", *partition_by])
+    return spare

@@ -16,8 +16,8 @@ from coverbook.schemas import (
     WORKER,
     with_columns,
 )
+from coverbook.sources.buckets import BucketedDataset
 from coverbook.sources.inputs import Inputs
-from coverbook.sources.parquet import BucketedDataset
 from coverbook.streaming.replay import replay_csv_files, replay_rows
 from coverbook.streaming.runner import Runner
 from coverbook.tables import Batch

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.operators.counting import RowCounter
-from coverbook.operators.sizing import group_by_folder
 from coverbook.operators.skew import lookup_join
 from coverbook.schemas import BIGINT, TEXT, with_columns
 from coverbook.sources.files import OwnFolder
 from coverbook.sources.literals import empty_frame
+from coverbook.sources.sizing import group_by_folder
 from coverbook.tables.history import Segment, TableState
 
 SEGMENT = "_segment"

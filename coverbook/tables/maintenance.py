@@ -10,16 +10,14 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.sizing import group_by_folder
 from coverbook.operators.skew import lookup_join
-from coverbook.sources.files import OwnFolder
-from coverbook.sources.parquet import read_parquet, write_parquet
+from coverbook.sources.parquet import read_parquet, write_parquet, write_spare
+from coverbook.sources.sizing import group_by_folder
 from coverbook.tables.changelog import ADD, CHANGE, REMOVE, SEGMENT, ChangeLog
 from coverbook.tables.history import LOG_FOLDER, Segment, TableState
 from coverbook.tables.versioned import VersionedTable
 
 _SPARE_FOLDER = "spare"
-_COPY = "_copy"
 
 
 def compact(table: VersionedTable, expire_before: int | None = None) -> None:
@@ -59,13 +57,11 @@ def erase(
 
 def _rewrite(table: VersionedTable, state: TableState, entries: DataFrame) -> None:
     """Make ``entries`` the whole log of ``state``, by way of a spare copy."""
-    spare_root = f"{table.location}/{_SPARE_FOLDER}"
-    spare = OwnFolder(table.spark, spare_root, f"{_COPY}=")
     folders = _folder_columns(state)
-    packed = group_by_folder(entries, folders).withColumn(_COPY, F.lit(spare.token))
-    write_parquet(packed, spare_root, [_COPY, *folders])
+    packed = group_by_folder(entries, folders)
+    spare = write_spare(packed, f"{table.location}/{_SPARE_FOLDER}", folders)
     state = _recounted(state, read_parquet(table.spark, spare.path, entries.schema))
-    table.commits.commit(replace(state, log_folder=f"{_SPARE_FOLDER}/{_COPY}={spare.token}"))
+    table.commits.commit(replace(state, log_folder=f"{_SPARE_FOLDER}/{spare.name}"))
     _settled_log(table)
     spare.discard()
 

@@ -41,6 +41,7 @@ def test_dataset_commands(spark, command, inbox, tmp_path, capsys):
     command("export-csv", tmp_path / "refined", tmp_path / "export")
     assert spark.read.csv(str(tmp_path / "export"), header=True).first()[:3] == ("2", "7", "A")
     assert command("count", inbox, rows=True) == [(3, 1)]
+    assert command("count", inbox, "--csv", "header=false", rows=True) == [(4, 1)]
     command("load-bucketed", inbox, tmp_path / "masters", "--buckets", 4)
     assert command("lookup", tmp_path / "masters", "A", "--buckets", 4, rows=True)[0].id == 2
     (rejected,) = command("check-lines", inbox, tmp_path / "checked", rows=True)

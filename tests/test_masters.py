@@ -12,6 +12,7 @@ from coverbook.plans.masters.recovery import cancel_once_writing
 from coverbook.schemas import MASTER_SCHEMA, NUMBER, RECORD_SCHEMA, WORKER
 from coverbook.sources.csv import read_csv
 from coverbook.sources.deliveries import HEADER
+from coverbook.sources.parquet import write_parquet
 from coverbook.tables import VersionedTable
 from tests.comparison import bag, stored_files, utc
 from tests.odd_tables import csv_line, frame
@@ -132,6 +133,29 @@ def test_a_failed_upsert_leaves_the_buckets_as_they_were(spark, target):
     assert stored_files(target) == before
 
 
+def test_a_merge_that_stops_while_swapping_buckets_loses_nothing(spark, target, monkeypatch):
+    dataset = serving.unique_master_buckets(spark, target, buckets=1)
+    serving.store_archive(dataset, records(spark, (1, "A", None), (2, "B", None)))
+
+    def empty_the_bucket_and_stop(_, content):
+        write_parquet(content.limit(0), f"{target}/{BUCKET}=0")
+        raise InterruptedError
+
+    monkeypatch.setattr(dataset, "_overwrite", empty_the_bucket_and_stop)
+    with pytest.raises(InterruptedError):
+        serving.merge_delivery(dataset, records(spark, (3, "B", None)))
+    restarted = serving.unique_master_buckets(spark, target, buckets=1)
+    serving.merge_delivery(restarted, records(spark, (0, "A", None), (4, "C", None)))
+    assert sorted(row.id for row in spark.read.parquet(target).collect()) == [1, 3, 4]
+    assert len(stored_files(target)) == 1
+
+
+def test_the_wrong_number_of_buckets_is_refused(spark, source, target):
+    loads.load_bucketed(spark, source, target, buckets=4)
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        serving.look_up(loads.master_buckets(spark, target), ["A"])
+
+
 def test_a_lookup_opens_only_its_buckets(spark, source, target):
     loads.load_bucketed(spark, source, target)
     found = serving.look_up(loads.master_buckets(spark, target), [" A", "a", " A", "AA"])

@@ -6,12 +6,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from coverbook.operators import sizing
 from coverbook.plans.masters import audit, cleaning, loads
 from coverbook.plans.persons import matching, partitions, table
 from coverbook.plans.records import history, replies
 from coverbook.plans.reports import coverage, employers
 from coverbook.schemas import BIGINT, schema_of
+from coverbook.sources import sizing
 from coverbook.tables import VersionedTable
 from tests.comparison import final_plan, stored_files
 

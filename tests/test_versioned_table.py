@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from coverbook.schemas import BIGINT, INT, TEXT, schema_of
+from coverbook.sources import parquet
 from coverbook.sources.literals import from_rows
 from coverbook.tables import (
     Batch,
@@ -240,7 +241,7 @@ def test_erasure_reaches_every_file(rows, table):
 
 @pytest.mark.parametrize("failing_folder", ["spare", "log"])
 def test_maintenance_can_fail_halfway_and_be_rerun(rows, table, monkeypatch, failing_folder):
-    write = maintenance.write_parquet
+    write = parquet.write_parquet
 
     def write_half(frame, uri, partition_by):
         if not uri.endswith(failing_folder):
@@ -249,6 +250,7 @@ def test_maintenance_can_fail_halfway_and_be_rerun(rows, table, monkeypatch, fai
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(parquet, "write_parquet", write_half)
         patch.setattr(maintenance, "write_parquet", write_half)
         compact(table, expire_before=2)
     assert bag(table.read()) == Counter(FIRST + SECOND)
