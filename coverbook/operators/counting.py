@@ -1,8 +1,12 @@
 """Row counts taken while a job runs anyway, instead of by a scan of their own."""
 
+from time import monotonic, sleep
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+PATIENCE_SECONDS = 60
+
 
 class RowCounter:
     """Counts the rows of ``frame`` that meet each named condition as an action passes them.
@@ -18,8 +22,15 @@ class RowCounter:
         self.frame = frame.observe(self._observation, *self._totals)
 
     def counts(self) -> dict[str, int]:
-        """The count for each condition."""
-        # Adaptive execution drops a branch that yields no rows, together with its observation.
-        if self._observation._jo.getRow().length() == 0:
-            return self._source.agg(*self._totals).first().asDict()
-        return self._observation.get
+        """The count for each condition, by a job of its own only if the observation was lost."""
+        if self._was_observed():
+            return self._observation.get
+        return self._source.agg(*self._totals).first().asDict()
+
+    def _was_observed(self) -> bool:
+        """A busy cluster may drop the event that reports it, and adaptive plans an empty branch."""
+        pending = self._observation._jo.future()
+        deadline = monotonic() + PATIENCE_SECONDS
+        while not pending.isCompleted() and monotonic() < deadline:
+            sleep(0.005)
+        return pending.isCompleted() and self._observation._jo.getRow().length() > 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.operators.cleaning import latest_per_key, require
-from coverbook.schemas import with_columns
+from coverbook.schemas import BIGINT, with_columns
 from coverbook.tables.changelog import ADD, CHANGE, REMOVE, ROW_ID, StoredRows
 
 
@@ -40,7 +40,17 @@ def replace(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def update(old: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
     """Entries that apply ``assignments``, which all read the old row."""
-    return _reassigned(old, old.schema, assignments)
+    return _reassigned(old, _table_schema(old), assignments)
+
+
+def rewrite(old: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
+    """Entries that add all rows anew, with ``assignments`` applied where ``condition`` is true."""
+    schema = _table_schema(old)
+    # Converting first refuses unfit values, which a conditional would silently coerce.
+    guarded = {name: F.when(condition, value) for name, value in assignments.items()}
+    rows, new_row = _with_new_values(old, schema, guarded)
+    chosen = F.when(condition, F.struct(*new_row)).otherwise(F.struct(*schema.names))
+    return insert(rows.select(F.inline(F.array(chosen))), schema)
 
 
 def update_from(
@@ -52,7 +62,7 @@ def update_from(
     """
     matched = _matched(stored, source, key, list(dict.fromkeys(assignments.values())))
     values = {target: F.col("_source")[name] for target, name in assignments.items()}
-    return _reassigned(matched, stored.added.schema, values)
+    return _reassigned(matched, _table_schema(stored.added), values)
 
 
 def merge(stored: StoredRows, source: DataFrame, key: str) -> DataFrame:
@@ -64,7 +74,7 @@ def merge(stored: StoredRows, source: DataFrame, key: str) -> DataFrame:
     values = {name: F.col("_source")[name] for name in schema.names}
     unknown = require(source, [key]).join(stored.all().select(key).distinct(), key, "left_anti")
     added = insert(unknown.unionByName(source.where(F.isnull(key))), schema)
-    return _reassigned(outdated, stored.added.schema, values).unionByName(added)
+    return _reassigned(outdated, schema, values).unionByName(added)
 
 
 def drop_copies(stored: StoredRows) -> DataFrame:
@@ -86,20 +96,24 @@ def _matched(stored: StoredRows, source: DataFrame, key: str, values: Sequence[s
     return stored.matching(lookup, [key], "inner")
 
 
-def _reassigned(rows: DataFrame, schema: StructType, values: Mapping[str, Column]) -> DataFrame:
-    """A removal and an addition for each of ``rows``, from a single pass over them."""
-    types = {field.name.lower(): field.dataType for field in schema if field.name not in ROW_ID}
-    values = {name.lower(): value for name, value in values.items()}
-    if unknown := values.keys() - types.keys():
-        raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
-    widened = with_columns(schema, **{f"_new_{name}": types[name] for name in values})
-    both = rows.withColumns({f"_new_{name}": value for name, value in values.items()}).to(widened)
+def _reassigned(old: DataFrame, schema: StructType, values: Mapping[str, Column]) -> DataFrame:
+    """A removal and an addition for each row, from a single pass over them."""
+    rows, new_row = _with_new_values(old, schema, values)
+    no_id = [F.lit(None).cast("bigint").alias(name) for name in ROW_ID]
+    removal = F.struct(*schema.names, *ROW_ID, F.lit(REMOVE).alias(CHANGE))
+    addition = F.struct(*new_row, *no_id, F.lit(ADD).alias(CHANGE))
+    return rows.select(F.inline(F.array(removal, addition)))
 
-    def new_value(name: str) -> Column:
-        if name in ROW_ID:
-            return F.lit(None).cast("bigint").alias(name)
-        return F.col(f"_new_{name.lower()}" if name.lower() in values else name).alias(name)
 
-    old = F.struct(*schema.names, F.lit(REMOVE).alias(CHANGE))
-    new = F.struct(*map(new_value, schema.names), F.lit(ADD).alias(CHANGE))
-    return both.select(F.inline(F.array(old, new)))
+def _with_new_values(
+    old: DataFrame, schema: StructType, values: Mapping[str, Column]
+) -> tuple[DataFrame, list[Column]]:
+    """The rows with ``values`` beside them, converted as on insert, and the new row's columns."""
+    values = {name.lower(): value for name, value in values.items()}
+    if unknown := values.keys() - set(map(str.lower, schema.names)):
+        raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
+    types = {f"_new_{field.name}": field.dataType for field in schema}
+    computed = {f"_new_{name}": values.get(name.lower(), F.col(name)) for name in schema.names}
+    widened = with_columns(schema, **dict.fromkeys(ROW_ID, BIGINT), **types)
+    new_row = [F.col(f"_new_{name}").alias(name) for name in schema.names]
+    return old.withColumns(computed).to(widened), new_row

@@ -89,8 +89,7 @@ class VersionedTable:
 
     def row_count(self) -> int:
         """The current number of rows, known without a scan."""
-        state = self.commits.latest()
-        return state.sizes()[state.current_id]
+        return self.commits.latest().row_count
 
     def snapshots_of(self, writer: str) -> list[Snapshot]:
         """The snapshots that came from a writer's batches, oldest first."""
@@ -192,10 +191,20 @@ class VersionedTable:
     def update_where(
         self, condition: Column | str, assignments: Mapping[str, Column]
     ) -> Snapshot | None:
-        """Set columns where ``condition`` is true. It and all new values read the old row."""
-        return self.edit(
-            "overwrite", lambda stored: edits.update(stored.all().where(condition), assignments)
-        )
+        """Set columns where ``condition`` is true. It and all new values read the old row.
+
+        Each changed row costs two log entries, so if most rows change, all are written anew.
+        That is less to write, and leaves readers no removals to apply.
+        """
+        condition = F.expr(condition) if isinstance(condition, str) else condition
+        log = self.log()
+        rows = log.stored(log.state.current_id).all()
+        matched = rows.where(condition).count()
+        unchanged = log.state.row_count - matched
+        if matched <= unchanged:
+            return self._commit(log, "overwrite", edits.update(rows.where(condition), assignments))
+        entries = edits.rewrite(rows, condition, assignments)
+        return self._commit(log, "overwrite", entries, fresh=True, carried_over=unchanged)
 
     def update_from(
         self,
@@ -216,7 +225,7 @@ class VersionedTable:
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None
     ) -> Snapshot | None:
-        """Delete the rows that equal a row of ``keys``, null equalling null, and add ``rows``."""
+        """Delete the rows with one of the distinct ``keys``, null included, and add ``rows``."""
 
         def entries(stored: StoredRows) -> DataFrame:
             old = stored.matching(keys, keys.columns, "left_semi", match_nulls=True)
@@ -288,10 +297,14 @@ class VersionedTable:
         log: ChangeLog,
         operation: str,
         entries: DataFrame,
-        batch: Batch | None,
+        batch: Batch | None = None,
         fresh: bool = False,
+        carried_over: int = 0,
     ) -> Snapshot | None:
-        """Store ``entries`` as a snapshot on top of the latest, or of nothing if ``fresh``."""
+        """Store ``entries`` as a snapshot on top of the latest, or of nothing if ``fresh``.
+
+        ``carried_over`` of the entries merely repeat old rows, and so do not count as changes.
+        """
         state = log.state.with_progress(batch)
         folder = log.new_folder()
         try:
@@ -304,11 +317,12 @@ class VersionedTable:
             if batch is not None:
                 self.commits.commit(state)
             return None
+        removed = state.row_count if fresh else segment.removals
         state = state.with_snapshot(
             parent_id=None if fresh else state.current_id,
             operation=operation,
-            added_rows=segment.adds,
-            removed_rows=state.sizes()[state.current_id] if fresh else segment.removals,
+            added_rows=segment.adds - carried_over,
+            removed_rows=removed - carried_over,
             segment=segment,
             batch=batch,
         )

@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from coverbook.operators import counting
 from coverbook.plans.masters import audit, cleaning, loads
 from coverbook.plans.persons import matching, partitions, table
 from coverbook.plans.records import history, replies
@@ -68,6 +69,11 @@ def test_a_hot_partition_of_a_large_write_is_shared(spark, tmp_path, configure,
     assert folders.count("part=1") >= 4 and folders.count("part=2") == 1
 
 
+def test_rows_are_counted_anyway_if_the_observation_never_arrives(spark, monkeypatch):
+    monkeypatch.setattr(counting, "PATIENCE_SECONDS", 0.1)
+    assert counting.RowCounter(spark.range(5), small=F.col("id") < 2).counts() == {"small": 2}
+
+
 def test_retried_tasks_neither_double_rows_nor_counts(spark, tmp_path):
     def fail_first_attempt_at_the_end(batches):
         yield from batches

@@ -131,6 +131,16 @@ def test_random_writes_agree_with_a_multiset(spark, rows, table, seed):
     assert kept == {at: Counter(state) for at, state in states.items() if at >= 5}
 
 
+def test_an_update_of_most_rows_writes_each_row_once(table):
+    snapshot = table.update_where("age > 22", {"age": F.col("age") + 1, "part": F.col("age")})
+    assert (snapshot.added_rows, snapshot.removed_rows, table.row_count()) == (4, 4, 6)
+    changed = [("K1", 25, 26), ("K1", 25, 26), (None, 40, 41), ("K10", 23, 24)]
+    assert bag(table.read()) == Counter([*changed, FIRST[2], SECOND[1]])
+    assert bag(table.read(2)) == Counter(FIRST + SECOND)
+    assert stored_keys(table).total() == 6 + 6
+    assert table.changes(since=2).agg(F.sum("copies")).first()[0] == 4 + 4
+
+
 def test_a_write_that_touches_no_row_makes_no_snapshot(rows, table):
     folders = set(Path(table.location, "log").iterdir())
     assert table.append(rows([])) is None
@@ -168,8 +178,9 @@ def test_literals_are_widened_but_text_is_refused_for_numbers(table):
     assert {"part=850", "part=7"} <= {path.parent.name for path in files}
     with pytest.raises(AnalysisException):
         table.insert_values([("K9", "01", 30)])
-    with pytest.raises(AnalysisException):
-        table.update_where("true", {"age": F.lit("30")})
+    for few_or_all in ("key = 'K2'", "true"):
+        with pytest.raises(AnalysisException):
+            table.update_where(few_or_all, {"age": F.lit("30")})
     for unfit in ([("K9", 1)], [("K9", 1, 30), ("K9", "01", 30)]):
         with pytest.raises(ValueError):
             table.insert_values(unfit)
