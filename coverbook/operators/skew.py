@@ -21,7 +21,7 @@ SAMPLES_PER_SLICE = 16
 
 # Groups smaller than this session setting are not worth splitting.
 MIN_SLICE_ROWS_SETTING = "spark.coverbook.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 5_000
+DEFAULT_MIN_SLICE_ROWS = 1_000
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from coverbook.schemas import (
     WORKER,
     with_columns,
 )
-from coverbook.sources.csv import parse_line, split_line
+from coverbook.sources.csv import MALFORMED, parse_line, split_line
 from coverbook.sources.deliveries import data_lines
 from coverbook.sources.inputs import Inputs
 from coverbook.sources.parquet import read_parquet, write_parquet
@@ -25,30 +25,30 @@ REJECTED_SCHEMA = with_columns(LINE_SCHEMA, reason=TEXT, bad_column=TEXT)
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
-    """Add to each ``line_text`` its ``cells``, its typed ``record`` and what is wrong with it.
+    """Add to each ``line_text`` its typed ``record`` and what is wrong with it.
 
     ``reason`` is null for a sound line. Otherwise it is the first of ``too_few_cells``,
     ``too_many_cells``, ``bad_cell`` and ``missing_required`` that applies, and for the last two
     ``bad_column`` names the leftmost column at fault.
     """
-    parsed = lines.withColumns(
-        {"cells": split_line("line_text"), "record": parse_line("line_text", RECORD_SCHEMA)}
-    )
+    parsed = lines.withColumn("record", parse_line("line_text", RECORD_SCHEMA))
+    # Only the few lines that the parser objects to are split again to see why.
+    cells = F.when(F.isnotnull(f"record.{MALFORMED}"), split_line("line_text"))
     nulls = F.array(*[F.isnull(f"record.{name}") for name in RECORD_COLUMNS])
-    failed = F.zip_with("cells", nulls, lambda cell, is_null: is_null & ~cell.isin("", '""'))
+    failed = F.zip_with("_cells", nulls, lambda cell, is_null: is_null & ~cell.isin("", '""'))
     unparsed = F.get(F.lit(list(RECORD_COLUMNS)), F.array_position(failed, True).cast("int") - 1)
     missing = F.coalesce(*[F.when(F.isnull(f"record.{name}"), name) for name in REQUIRED_CELLS])
-    faults = parsed.withColumns({"_unparsed": unparsed, "_missing": missing})
-    surplus = F.size("cells") - len(RECORD_COLUMNS)
+    faults = parsed.withColumn("_cells", cells).withColumn("_unparsed", unparsed)
+    surplus = F.array_size("_cells") - len(RECORD_COLUMNS)
     reason = (
         F.when(surplus < 0, "too_few_cells")
         .when(surplus > 0, "too_many_cells")
         .when(F.isnotnull("_unparsed"), "bad_cell")
-        .when(F.isnotnull("_missing"), "missing_required")
+        .when(missing.isNotNull(), "missing_required")
     )
-    bad_column = F.when(surplus == 0, F.coalesce("_unparsed", "_missing"))
+    bad_column = F.when(F.zeroifnull(surplus) == 0, F.coalesce("_unparsed", missing))
     judged = faults.withColumns({"reason": reason, "bad_column": bad_column})
-    return judged.drop("_unparsed", "_missing")
+    return judged.drop("_cells", "_unparsed")
 
 
 def quarantine(lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +67,7 @@ def quarantine(lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
         "reason",
         "bad_column",
     )
-    write_parquet(sorted_out.select("*", "record.*").drop("record"), target, ["verdict"])
+    write_parquet(sorted_out.select("*", "record.*").drop("record", MALFORMED), target, ["verdict"])
     return (
         read_parquet(lines.sparkSession, f"{target}/verdict=accepted", ACCEPTED_SCHEMA),
         read_parquet(lines.sparkSession, f"{target}/verdict=rejected", REJECTED_SCHEMA),

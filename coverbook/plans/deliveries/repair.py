@@ -10,7 +10,7 @@ from coverbook.functions.text import matches_whole, non_blank
 from coverbook.operators.skew import lookup_join
 from coverbook.plans.deliveries.quarantine import REQUIRED_CELLS, inspect_lines
 from coverbook.schemas import BIGINT, INT, NUMBER, RATIO, RECORD_SCHEMA, TEXT, TIME, WORKER
-from coverbook.sources.csv import QUOTED_CELL
+from coverbook.sources.csv import QUOTED_CELL, split_line
 from coverbook.sources.deliveries import data_lines
 from coverbook.sources.inputs import Inputs
 from coverbook.sources.scratch import materialize
@@ -40,13 +40,14 @@ def repair_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "reason",
-        F.when(F.isnotnull("reason"), F.col("cells")).alias("cells"),
+        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
         non_blank(f"record.{NUMBER}").alias("number"),
         F.col(f"record.{WORKER}").alias("worker"),
     )
     inspected = materialize(inspected, "inspected-lines")
     damaged = inspected.where(F.isnotnull("reason")).drop("worker")
-    mended = _with_rewritten_cells(_with_aligned_cells(damaged))
+    damaged = damaged.withColumn("cells", split_line("line_text"))
+    mended = _with_rewritten_cells(_with_aligned_cells(damaged)).drop("line_text")
     rounded = F.get("rewritten", _WORKER_CELL)
     mended = mended.withColumn("rounded", F.when(matches_whole(rounded, _SCIENTIFIC), rounded))
     mended = materialize(mended, "mended-lines")
@@ -61,7 +62,7 @@ def repair_damaged_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_aligned_cells(damaged: DataFrame) -> DataFrame:
     """Add ``aligned``: exactly one cell per column, using the closing time cell as an anchor."""
-    line = F.concat(F.array_join("cells", ","), F.lit(","))
+    line = F.concat("line_text", F.lit(","))
     rows = damaged.withColumn("_prose", F.regexp_extract_all(line, F.lit(_PROSE_CELL), 1))
     rejoined = F.when(F.size("_prose") >= _WIDTH, F.col("_prose")).otherwise(F.col("cells"))
     rows = rows.withColumn("_cells", rejoined)

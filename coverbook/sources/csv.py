@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverbook.schemas import TEXT, with_columns
+
+MALFORMED = "_malformed"
+
 # Deliveries: one record per line, inner quotes written as \", times in UTC unless they say so.
 DELIVERY_DIALECT = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\", "timeZone": "UTC"}
 DELIVERY_FILES = DELIVERY_DIALECT | {"header": "true", "recursiveFileLookup": "true"}
@@ -36,8 +40,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str)
 
 
 def parse_line(line: Column | str, schema: StructType) -> Column:
-    """One delivered line as a struct, typed by the same parser that :func:`read_csv` uses."""
-    return F.from_csv(line, schema.simpleString(), DELIVERY_DIALECT)
+    """One delivered line as a struct, typed by the same parser that :func:`read_csv` uses.
+
+    A last field, ``MALFORMED``, is set if the line has an unparseable cell or too few or many.
+    """
+    flagged = with_columns(schema, **{MALFORMED: TEXT}).simpleString()
+    return F.from_csv(line, flagged, DELIVERY_DIALECT | {"columnNameOfCorruptRecord": MALFORMED})
 
 
 def split_line(line: Column | str) -> Column:

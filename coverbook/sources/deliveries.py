@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverbook.functions.text import matches_whole
 from coverbook.schemas import RECORD_COLUMNS
 from coverbook.sources.scratch import materialize, scratch_path
 
@@ -50,7 +49,8 @@ def restore_files(
     folder = folder or scratch_path(lines.sparkSession, "deliveries")
     text = F.col("line_text")
     # A line of tabs holds a cell, but the CSV reader would skip it as blank unless it is quoted.
-    guarded = F.when(matches_whole(text, "[ \t]+"), F.format_string('"%s"', text)).otherwise(text)
+    only_tabs = F.trim(text, F.lit(" \t")) == ""
+    guarded = F.when(only_tabs, F.format_string('"%s"', text)).otherwise(text)
     number = F.floor(F.col("line_no") / lines_per_piece)
     body = data_lines(lines).select(
         F.concat_ws("-", number, _folder_safe(F.col("file_name"))).alias("piece"),
