@@ -19,7 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the legacy INT96 form, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM never compiles a longer method, which fused code for 50 columns can exceed.
+    # Fused code for whole 50-column records is slow to compile and no faster to run, and the JVM
+    # never compiles a method of more than 8000 bytes.
+    "spark.sql.codegen.maxFields": "40",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Listing the 200 bucket folders takes less time than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
