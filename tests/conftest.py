@@ -6,14 +6,17 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from coverbook.operators.skew import MIN_SLICE_ROWS_SETTING
 from coverbook.session import build_session
 from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     # A task gets a second attempt, as on a cluster.
     session = build_session("local[*, 2]", settings=settings)
     session.sparkContext.setLogLevel("OFF")
@@ -41,8 +44,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small inputs take the paths of large ones: nothing fits a broadcast, keys get hot."""
-    configure({MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(odd_tables.AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

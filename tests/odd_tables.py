@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from coverbook.operators.skew import MIN_SLICE_ROWS_SETTING
 from coverbook.schemas import (
     BIGINT,
     FORM_SCHEMA,
@@ -30,6 +31,9 @@ from coverbook.schemas import (
 from coverbook.sources.deliveries import HEADER
 from tests.comparison import utc
 
+# Settings under which small inputs take the paths of large ones: no broadcasts, and keys get hot.
+AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 SCHEMAS = {
     "insurance_records": RECORD_SCHEMA,
     "insurance_csv": LINE_SCHEMA,

@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its DuckDB statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from coverbook.plans.deliveries import quarantine, typed
@@ -15,6 +17,7 @@ from coverbook.plans.reports import sql as report_sql
 from coverbook.streaming import landing, masters, monitoring, persons
 from coverbook.streaming import sql as stream_sql
 from tests.comparison import assert_matches_sql
+from tests.odd_tables import AS_IF_LARGE
 
 
 def snapshots_without_ids_and_times(spark, data_dir):
@@ -99,17 +102,32 @@ STATEMENTS = {
     snapshots_without_ids_and_times: person_sql.ROUTINE_HISTORY,
 }
 
-pytestmark = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+# The odd tables run in a session of their own: untuned, in another zone, and as if they were large.
+ODD_SETTINGS = AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"}
 
 
-def test_on_sample_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), STATEMENTS[job], small_dir)
+def compare(spark, job, data_dir):
+    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
 
 
-def test_on_odd_tables_with_hot_keys_in_another_zone(spark, odd_dir, as_if_large, configure, job):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, several running at a time because each leaves most cores idle."""
+    odd_session = spark.newSession()
+    for name, value in ODD_SETTINGS.items():
+        odd_session.conf.set(name, value)
+    pool, started = ThreadPoolExecutor(max_workers=4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            job, folder = test.callspec.params["job"], test.callspec.params["folder"]
+            session = odd_session if folder == "odd_dir" else spark
+            data_dir = request.getfixturevalue(folder)
+            started[job, folder] = pool.submit(compare, session, job, data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
+def test_the_job_returns_what_its_statement_does(comparisons, job, folder):
+    comparisons[job, folder].result()
