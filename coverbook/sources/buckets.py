@@ -73,7 +73,7 @@ class BucketedDataset:
         swaps them one by one, so a stop at any point loses nothing: the next call finishes it.
         """
         self.publish_saved()
-        identity = list({on, self.key})
+        identity = sorted({on, self.key})
         leaving = rows.select(identity)
         if withdrawn is not None:
             leaving = leaving.union(withdrawn.select(identity))

@@ -9,7 +9,14 @@ from coverbook.schemas import TEXT, with_columns
 MALFORMED = "_malformed"
 
 # Deliveries: one record per line, inner quotes written as \", times in UTC unless they say so.
-DELIVERY_DIALECT = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\", "timeZone": "UTC"}
+DELIVERY_DIALECT = {
+    "mode": "PERMISSIVE",
+    "quote": '"',
+    "escape": "\\",
+    "timeZone": "UTC",
+    # A line with more cells fails the job in any mode. Ten times this limit halves the speed.
+    "maxColumns": "100000",
+}
 DELIVERY_FILES = DELIVERY_DIALECT | {"header": "true", "recursiveFileLookup": "true"}
 
 # RFC 4180: inner quotes doubled, line breaks allowed in quoted cells, outer spaces kept.

@@ -38,6 +38,13 @@ def test_cells_bind_by_position_and_fail_alone(spark, tmp_path):
     }
 
 
+def test_the_widest_allowed_line_is_one_row_and_one_reject(spark, tmp_path):
+    lines = frame(spark, LINE_SCHEMA, delivery([csv_line(id=1) + "," * (100_000 - 50)]))
+    assert [row.id for row in read_csv(spark, restore_files(lines), RECORD_SCHEMA).collect()] == [1]
+    _, rejected = quarantine(lines, str(tmp_path))
+    assert [row.reason for row in rejected.collect()] == ["too_many_cells"]
+
+
 def test_options_override_the_dialect(spark, tmp_path):
     (tmp_path / "in.csv").write_text('h\n1;"a;""b""";2;2025-01-01')
     rows = read_csv(spark, str(tmp_path), SCHEMA, sep=";", escape='"')
