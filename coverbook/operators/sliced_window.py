@@ -172,14 +172,21 @@ def _sample_cuts(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _bisect(ordered: Column, size: int, value: Column) -> Column:
-    """How many of the ``size`` sorted elements are at most ``value``, by binary search."""
+    """How many of the ``size`` sorted elements are at most ``value``, by binary search.
 
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(ordered, passed + step) <= value
-        return F.when(reached, passed + step).otherwise(passed)
+    Lambdas keep the expression small; the optimizer would inline a chain of steps exponentially.
+    """
+    steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
+
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            reached = F.try_element_at(ordered, passed + step) <= sought
+            return F.when(reached, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    steps = [2**power for power in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    # As a lambda's argument, the value is computed once per row and not once per step.
+    return F.transform(F.array(value), search)[0]
 
 
 def _so_far(aggregate: Column) -> Callable[[WindowSpec], Column]:
