@@ -6,32 +6,30 @@ of the graph, so long chains take logarithmically many passes over ever less dat
 Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.operators.skew import lookup_join
 from coverbook.sources.scratch import materialize
 
-# A counted remainder of this many edges (4 MB) is finished in a task and not by further passes.
-REMAINDER_EDGES = 250_000
+# The graph shrinks with every pass, and so does the number of tasks and files that it is worth.
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes that ``edges``, two bigint columns, connect to some other node.
 
     Returns ``node`` and ``component``, which is one of the component's nodes.
     """
-    edges = _simplified(edges.toDF("a", "b"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    edges = materialize(_simplified(edges.toDF("a", "b")), "edges")
     passes = []
-    while edges.count() > remainder_edges:
-        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
+    while edge_count := edges.count():
+        tasks = max(cores, edge_count // EDGES_PER_TASK)
+        leaders = materialize(_leaders(edges, seed=len(passes)).coalesce(tasks), "leaders")
         passes.append(leaders)
-        edges = _simplified(_contracted(edges, leaders))
-    labels = materialize(_label_remainder(edges), "components")
+        edges = materialize(_simplified(_contracted(edges, leaders)).coalesce(tasks), "edges")
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         led = lookup_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
         component = F.coalesce("component", "leader").alias("component")
@@ -42,7 +40,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize(edges.where(F.col("a") != F.col("b")).select(ends).distinct(), "edges")
+    return edges.where(F.col("a") != F.col("b")).select(ends).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -59,21 +57,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     half = lookup_join(edges, leaders.toDF("a", "leader_a"), ["a"])
     both = lookup_join(half, leaders.toDF("b", "leader_b"), ["b"], skew_from=edges)
     return both.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([end.to_numpy() for end in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        a, b = ends.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -4,8 +4,6 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 from random import Random
 
-import pytest
-
 from coverbook.operators.components import connected_components
 from coverbook.operators.near_match import one_edit_pairs
 from coverbook.schemas import BIGINT, TEXT, schema_of
@@ -32,10 +30,9 @@ def brute_force_components(edges):
     return {group for group in groups if len(group) > 1}
 
 
-@pytest.mark.parametrize("remainder", [0, 200, 10_000], ids=["passes", "both", "remainder"])
-def test_components(spark, as_if_large, remainder):
+def test_components(spark, as_if_large):
     edges = awkward_edges()
-    labels = connected_components(from_rows(spark, edges, schema_of(a=BIGINT, b=BIGINT)), remainder)
+    labels = connected_components(from_rows(spark, edges, schema_of(a=BIGINT, b=BIGINT)))
     groups = defaultdict(list)
     for node, component in labels.collect():
         groups[component].append(node)
