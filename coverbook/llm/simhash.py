@@ -9,6 +9,7 @@ The members of a crowded bucket differ only in the bits that its mask leaves out
 covered again on those bits, until all buckets are small. No link is lost on the way.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, compress, cycle, islice, repeat
@@ -143,10 +144,9 @@ def close_links(nodes: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS) -
 
 def _entries(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Each member's ``key`` under every mask that covers what its present one leaves out."""
-    finer = pa.table({"mask": masks, "finer": [covering_masks(mask, radius) for mask in masks]})
-    # The masks derive from the radius alone: 1, 7 and 49 of them at the levels of radius 2.
-    joined = members.join(F.broadcast(members.sparkSession.createDataFrame(finer)), "mask")
-    masked = joined.select("node", F.explode("finer").alias("mask"))
+    families = json.dumps({mask: covering_masks(mask, radius) for mask in masks})
+    finer = F.from_json(F.lit(families), "map<string,array<bigint>>")[F.col("mask").cast("string")]
+    masked = members.select("node", F.explode(finer).alias("mask"))
     return masked.withColumn("key", F.col("node").bitwiseAND(F.col("mask")))
 
 
