@@ -116,7 +116,8 @@ PARSED_LINES = rf"""(
         WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
     )
 )"""
-CSV_RECORDS = f"(SELECT * EXCLUDE (file_name, line_no, line_text, cells) FROM {PARSED_LINES})"
+LOADED_LINES = f"(FROM {PARSED_LINES} WHERE trim(line_text, ' ' || chr(9)) <> '')"
+CSV_RECORDS = f"(SELECT * EXCLUDE (file_name, line_no, line_text, cells) FROM {LOADED_LINES})"
 DISTINCT_RECORDS = "(SELECT DISTINCT * FROM insurance_records)"
 MASTERS = masters_of("insurance_records")
 

@@ -1,7 +1,10 @@
 """Typed CSV in two dialects: the offices' deliveries, and the standard one for exports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from coverbook.schemas import TEXT, with_columns
@@ -11,14 +14,18 @@ MALFORMED = "_malformed"
 # Deliveries: one record per line, inner quotes written as \", times in UTC unless they say so.
 DELIVERY_DIALECT = {
     "mode": "PERMISSIVE",
+    "sep": ",",
     "quote": '"',
     "escape": "\\",
     "timeZone": "UTC",
-    # A line with more cells fails the job in any mode. Ten times this limit halves the speed.
-    "maxColumns": "100000",
 }
 DELIVERY_FILES = DELIVERY_DIALECT | {"header": "true", "recursiveFileLookup": "true"}
 
+# No line holds a carriage return, so with this separator each is one cell.
+_WHOLE_LINES = {"sep": "\r", "quote": ""}
+# Spark's parser fails the job on a line of more cells than this.
+_PARSER_CELLS = 20_480
+
 # RFC 4180: inner quotes doubled, line breaks allowed in quoted cells, outer spaces kept.
 STANDARD_FILES = {
     "header": "true",
@@ -41,9 +48,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str)
     """Read header-first delivery files; ``options`` override the dialect.
 
     Cells bind to ``schema`` by position. Missing, empty and unparseable cells become null and
-    spoil no other; surplus cells and blank lines are ignored.
+    spoil no other. Any number of surplus cells is ignored, as are lines of only spaces and tabs.
+    """
+    return scan_deliveries(spark.read, path, schema, options)
+
+
+def scan_deliveries(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, options: dict
+) -> DataFrame:
+    """:func:`read_csv` through a batch or stream reader.
+
+    Lines are read whole and then parsed, so that surplus cells can be cut off in between. Only
+    records that may span lines, by the option ``multiLine``, are left to the reader itself.
     """
-    return spark.read.options(**DELIVERY_FILES | options).schema(schema).csv(path)
+    overrides = {"sep" if name == "delimiter" else name: value for name, value in options.items()}
+    dialect = DELIVERY_FILES | {name: str(value) for name, value in overrides.items()}
+    if ("multiline", "true") in {(name.lower(), value.lower()) for name, value in dialect.items()}:
+        return reader.options(**dialect).schema(schema).csv(path)
+    lines = reader.options(**dialect | _WHOLE_LINES).schema("line string").csv(path)
+    # A generator keeps the optimizer from parsing once more for each filter on the result.
+    return lines.select(F.inline(F.array(_parsed(F.col("line"), schema, dialect))))
 
 
 def parse_line(line: Column | str, schema: StructType) -> Column:
@@ -51,8 +75,9 @@ def parse_line(line: Column | str, schema: StructType) -> Column:
 
     A last field, ``MALFORMED``, is set if the line has an unparseable cell or too few or many.
     """
-    flagged = with_columns(schema, **{MALFORMED: TEXT}).simpleString()
-    return F.from_csv(line, flagged, DELIVERY_DIALECT | {"columnNameOfCorruptRecord": MALFORMED})
+    text = F.col(line) if isinstance(line, str) else line
+    flagged = with_columns(schema, **{MALFORMED: TEXT})
+    return _parsed(text, flagged, DELIVERY_DIALECT | {"columnNameOfCorruptRecord": MALFORMED})
 
 
 def split_line(line: Column | str) -> Column:
@@ -72,3 +97,13 @@ def write_standard_csv(frame: DataFrame, path: str, rows_per_file: int = 500_000
 def read_standard_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export in the standard dialect. Empty strings come back as null."""
     return spark.read.options(**STANDARD_FILES).csv(path, schema=schema, multiLine=True)
+
+
+def _parsed(line: Column, schema: StructType, dialect: dict[str, str]) -> Column:
+    """A line as a struct. Of one long enough to overwhelm the parser, one surplus cell is left."""
+    sep, quote, escape = (re.escape(dialect[name] or "\0") for name in ("sep", "quote", "escape"))
+    escaped = f"{escape}{quote if escape == quote else '.'}"
+    quoted = f"{quote}(?:[^{quote}{escape}]++|{escaped})*+{quote}"
+    cells = f"(?s)^(?:(?:{quoted}|(?:(?!{sep}).)*+){sep}){{{len(schema)}}}+"
+    clipped = F.when(F.octet_length(line) >= _PARSER_CELLS, F.regexp_substr(line, F.lit(cells)))
+    return F.from_csv(F.coalesce(clipped, line), schema.toDDL(), dialect)

@@ -48,14 +48,11 @@ def restore_files(
     """
     folder = folder or scratch_path(lines.sparkSession, "deliveries")
     text = F.col("line_text")
-    # A line of tabs holds a cell, but the CSV reader would skip it as blank unless it is quoted.
-    only_tabs = F.trim(text, F.lit(" \t")) == ""
-    guarded = F.when(only_tabs, F.format_string('"%s"', text)).otherwise(text)
     number = F.floor(F.col("line_no") / lines_per_piece)
-    body = data_lines(lines).select(
+    body = lines.where(F.col("line_no") != 1).select(
         F.concat_ws("-", number, _folder_safe(F.col("file_name"))).alias("piece"),
         "line_no",
-        guarded.alias("line_text"),
+        "line_text",
     )
     opens_piece = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
     headed = body.withColumn("line_text", F.concat_ws("\n", F.when(opens_piece, HEADER), text))

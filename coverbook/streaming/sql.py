@@ -3,7 +3,7 @@
 from coverbook.plans.sql_parts import (
     DISTINCT_RECORDS,
     LATEST_REQUESTS,
-    PARSED_LINES,
+    LOADED_LINES,
     code,
     masters_of,
     with_bucket,
@@ -13,7 +13,7 @@ LANDED_FILE_FIGURES = f"""
 SELECT file_name, count(*) AS row_count, count(*) - count(so_so_bhxh) AS no_number_rows,
        count(*) - count(nld_id) AS no_worker_rows,
        min(created_at) AS first_created_at, max(created_at) AS last_created_at
-FROM {PARSED_LINES} GROUP BY file_name
+FROM {LOADED_LINES} GROUP BY file_name
 """
 
 RECORDS_WITHOUT_REPEATS = f"SELECT * FROM {DISTINCT_RECORDS}"

@@ -25,6 +25,7 @@ def test_cells_bind_by_position_and_fail_alone(spark, tmp_path):
         "ANY,HEADER",
         '1," a, \\"b\\" ",0.00005,2025-01-01T07:00:00+07:00',
         "",
+        " \t",
         'oops,"",12%,15/01/2025',
         "3,short",
         "4,long,1,2025-01-02,extra",
@@ -38,15 +39,18 @@ def test_cells_bind_by_position_and_fail_alone(spark, tmp_path):
     }
 
 
-def test_the_widest_allowed_line_is_one_row_and_one_reject(spark, tmp_path):
-    lines = frame(spark, LINE_SCHEMA, delivery([csv_line(id=1) + "," * (100_000 - 50)]))
-    assert [row.id for row in read_csv(spark, restore_files(lines), RECORD_SCHEMA).collect()] == [1]
+def test_a_line_of_any_width_is_one_row_and_one_reject(spark, tmp_path):
+    commas = "," * 200_000
+    long = csv_line(id=1, nld_id=1, so_so_bhxh=f'"{commas}"', created_at="2025-01-01")
+    lines = frame(spark, LINE_SCHEMA, delivery([long, long + commas]))
+    rows = read_csv(spark, restore_files(lines), RECORD_SCHEMA)
+    assert bag(rows.select("id", "so_so_bhxh", "created_at")) == {(1, commas, utc("2025-01-01")): 2}
     _, rejected = quarantine(lines, str(tmp_path))
     assert [row.reason for row in rejected.collect()] == ["too_many_cells"]
 
 
 def test_options_override_the_dialect(spark, tmp_path):
-    (tmp_path / "in.csv").write_text('h\n1;"a;""b""";2;2025-01-01')
+    (tmp_path / "in.csv").write_text('h\n1;"a;""b""";2;2025-01-01' + ";" * 30_000)
     rows = read_csv(spark, str(tmp_path), SCHEMA, sep=";", escape='"')
     assert set(bag(rows)) == {(1, 'a;"b"', Decimal(2), utc("2025-01-01"))}
 
@@ -94,6 +98,12 @@ def test_a_long_delivery_is_restored_in_pieces_under_one_name(spark, tmp_path):
     assert bag(rows) == Counter(("a b.csv", at) for at in range(35))
 
 
+def test_restored_lines_are_unchanged(spark, tmp_path):
+    lines = delivery(["\t", "", ' "a", b ', "  "])
+    (file,) = Path(restore_files(frame(spark, LINE_SCHEMA, lines), str(tmp_path))).glob("*/*.txt")
+    assert file.read_text().splitlines() == [line["line_text"] for line in lines]
+
+
 def test_every_data_line_is_accepted_or_rejected(spark, odd_dir, tmp_path):
     lines = Inputs(spark, odd_dir).csv_lines()
     accepted, rejected = quarantine(lines, str(tmp_path))
