@@ -1,11 +1,13 @@
 """Row counts taken while a job runs anyway, instead of by a scan of their own."""
 
-from time import monotonic, sleep
+from contextlib import suppress
+from threading import Thread
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-PATIENCE_SECONDS = 60
+PATIENCE_SECONDS = 10
 
 
 class RowCounter:
@@ -23,14 +25,15 @@ class RowCounter:
 
     def counts(self) -> dict[str, int]:
         """The count for each condition, by a job of its own only if the observation was lost."""
-        if self._was_observed():
-            return self._observation.get
-        return self._source.agg(*self._totals).first().asDict()
-
-    def _was_observed(self) -> bool:
-        """A busy cluster may drop the event that reports it, and adaptive plans an empty branch."""
-        pending = self._observation._jo.future()
-        deadline = monotonic() + PATIENCE_SECONDS
-        while not pending.isCompleted() and monotonic() < deadline:
-            sleep(0.005)
-        return pending.isCompleted() and self._observation._jo.getRow().length() > 0
+        observed = {}
+
+        def wait() -> None:
+            # An adaptive plan that drops an empty branch reports a row that cannot be read.
+            with suppress(Py4JJavaError):
+                observed.update(self._observation.get)
+
+        # A busy cluster may drop the event that reports the counts, and the wait would never end.
+        waiter = Thread(target=wait, daemon=True)
+        waiter.start()
+        waiter.join(PATIENCE_SECONDS)
+        return observed or self._source.agg(*self._totals).first().asDict()

@@ -56,7 +56,7 @@ def lookup_join(
     match_nulls: bool = False,
     skew_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, where one key may be hot, to ``lookup``, which has one row per key.
+    """Join ``rows``, where one key may be hot, to ``lookup``, which has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match each other
     only with ``match_nulls``. A lookup within the session's size limit is left for Spark to
@@ -93,11 +93,10 @@ def frequent_values(frame: DataFrame, column: str, one_in: int) -> DataFrame:
     """
     values = frame.select(column).where(F.col(column).isNotNull())
     total = values.count()
-    sample_size = 400 * one_in
-    if total > sample_size:
-        sampled = values.sample(sample_size / total, seed=0).groupBy(column).count()
-        nominees = sampled.where(F.col("count") * 2 * one_in >= sample_size).select(column)
-        values = values.join(F.broadcast(nominees), column, "left_semi")
+    sample_size = min(total, 400 * one_in)
+    sampled = values.sample(sample_size / max(1, total), seed=0).groupBy(column).count()
+    nominees = sampled.where(F.col("count") * 2 * one_in >= sample_size).select(column)
+    values = values.join(F.broadcast(nominees), column, "left_semi")
     counted = values.groupBy(column).agg(F.count("*").alias("row_count"))
     frequent = counted.where(F.col("row_count") * one_in >= total)
     return frequent.withColumn("total_rows", F.lit(total).cast("bigint"))

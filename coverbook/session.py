@@ -57,6 +57,11 @@ class ObjectStore:
         }
         return {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items() if value}
 
+    def attach(self, spark: SparkSession) -> None:
+        """Give a running session access, before it first touches one of the service's buckets."""
+        for name, value in self.settings().items():
+            spark.conf.set(name.removeprefix("spark.hadoop."), value)
+
 
 def build_session(
     master: str | None = None,

@@ -1,7 +1,9 @@
 """Folder listings and small text files on any storage that Spark can reach. No rows pass here."""
 
+import re
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +12,8 @@ class Storage:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(location).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
@@ -23,6 +26,23 @@ class Storage:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The paths from ``folder`` that match a glob ``pattern``, the last modified first."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        entries = self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
+        entries = sorted(entries, key=lambda entry: -entry.getModificationTime())
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
+
+    def holds_files(self, folder: str) -> bool:
+        """Whether there is a file at any depth. Parts that vanish meanwhile count as empty."""
+        try:
+            return self._system.getContentSummary(self._path(folder)).getFileCount() > 0
+        except Py4JJavaError as error:
+            if "FileNotFoundException" not in error.java_exception.getClass().getName():
+                raise
+            return False
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents where they are missing."""
         self._system.mkdirs(self._path(folder))

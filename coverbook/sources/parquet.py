@@ -23,6 +23,11 @@ def read_parquet(spark: SparkSession, uri: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(uri)
 
 
+def holds_dataset(spark: SparkSession, uri: str) -> bool:
+    """Whether there is anything at ``uri`` that a Parquet reader would not pass over."""
+    return any(not name.startswith(("_", ".")) for name in Storage(spark, uri).list_names(uri))
+
+
 def write_spare(frame: DataFrame, root: str, partition_by: Sequence[str] = ()) -> OwnFolder:
     """Make ``frame`` the one spare copy under ``root``, to cover an overwrite that may be cut off.
 

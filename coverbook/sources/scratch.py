@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coverbook-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -47,6 +47,18 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_bucketed(frame: DataFrame, key: str, label: str) -> DataFrame:
+    """As :func:`materialize`, in sorted buckets, so that no join on ``key`` shuffles it again."""
+    spark, name = frame.sparkSession, f"coverbook_{uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, label))
+    # Only a catalog entry can tell Spark about buckets. Once read, it is no longer needed.
+    bucketed = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return bucketed
+
+
 @contextmanager
 def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """As :func:`materialize`, but only for the block, so that repeated steps leave nothing behind.

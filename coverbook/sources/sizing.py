@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_WRITE_BYTES = 16 * 2**20
+# Partitioned writes up to this session setting are too small for a folder to be hot.
+SMALL_WRITE_SETTING = "spark.coverbook.smallWriteBytes"
+DEFAULT_SMALL_WRITE_BYTES = 16 * 2**20
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -25,6 +27,7 @@ def group_by_folder(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     Rebalancing gives a small folder one file and shares a large or hot one between tasks. But it
     would leave all files of a small write to one task, so those go to all cores instead.
     """
-    if estimated_bytes(frame) <= SMALL_WRITE_BYTES:
+    small = int(frame.sparkSession.conf.get(SMALL_WRITE_SETTING, str(DEFAULT_SMALL_WRITE_BYTES)))
+    if estimated_bytes(frame) <= small:
         return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *columns)
     return frame.hint("rebalance", *map(F.col, columns))

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -46,7 +47,7 @@ def final_plan(frame: DataFrame) -> str:
 
 def stored_files(folder: str) -> set[Path]:
     """All Parquet files under a folder. Spark never reuses a name, so a rewrite shows here."""
-    return set(Path(folder).rglob("*.parquet"))
+    return set(Path(urlparse(folder).path).rglob("*.parquet"))
 
 
 def utc(text: str) -> datetime:

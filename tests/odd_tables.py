@@ -29,10 +29,15 @@ from coverbook.schemas import (
     TIME,
 )
 from coverbook.sources.deliveries import HEADER
+from coverbook.sources.sizing import SMALL_WRITE_SETTING
 from tests.comparison import utc
 
 # Settings under which small inputs take the paths of large ones: no broadcasts, and keys get hot.
-AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {
+    MIN_SLICE_ROWS_SETTING: "4",
+    SMALL_WRITE_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 SCHEMAS = {
     "insurance_records": RECORD_SCHEMA,
