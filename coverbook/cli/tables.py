@@ -9,10 +9,10 @@ from pyspark.sql.types import DataType
 
 from coverbook.cli.parsing import add_command, assignment
 from coverbook.functions.text import non_blank
-from coverbook.plans.persons import intake, partitions, requests
+from coverbook.plans.persons import intake, partitions, requests, summary
 from coverbook.plans.persons.table import NAMESPACE, TABLE_NAME, ensure_person_table
 from coverbook.schemas import BIGINT, NUMBER, PROVINCE
-from coverbook.tables import Snapshot, VersionedTable, Warehouse, maintenance
+from coverbook.tables import Pin, Snapshot, VersionedTable, Warehouse, maintenance
 
 _WAREHOUSE = "URI of the warehouse"
 _TABLE = "URI of the table: WAREHOUSE/NAMESPACE/NAME"
@@ -40,9 +40,8 @@ def list_tables(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a SELECT over a namespace's tables and their NAME_snapshots views."""
-    Warehouse(spark, args.warehouse).register_views(args.namespace)
-    return spark.sql(args.statement)
+    """Run a SELECT over a namespace's tables, their NAME_snapshots views and pinned views."""
+    return Warehouse(spark, args.warehouse).query(args.namespace, args.statement, args.pin)
 
 
 def append(spark: SparkSession, args: Namespace) -> Snapshot | None:
@@ -135,6 +134,16 @@ def erase(spark: SparkSession, args: Namespace) -> None:
     maintenance.erase(VersionedTable(spark, args.table), numbers, normalize=non_blank)
 
 
+def back_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy what is new of a table and its history to a backup, and list the backup's snapshots."""
+    return maintenance.back_up(VersionedTable(spark, args.table), args.backup).history()
+
+
+def refresh_summary(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a stored summary per province up to date with a person table."""
+    return summary.refresh_summary(VersionedTable(spark, args.table), args.summary)
+
+
 def register(commands) -> None:
     """Add these commands to the parser."""
     plain = add_command(commands, create_table, warehouse=_WAREHOUSE)
@@ -143,6 +152,9 @@ def register(commands) -> None:
     partitioned.add_argument("--name", default=partitions.PARTITIONED_TABLE_NAME)
     lister = add_command(commands, list_tables, warehouse=_WAREHOUSE)
     asker = add_command(commands, query, warehouse=_WAREHOUSE, statement="a Spark SQL query")
+    asker.add_argument(
+        "--pin", type=_pin, action="append", default=[], help="a view, VIEW=TABLE@SNAPSHOT_ID"
+    )
     for parser in (plain, partitioned, lister, asker):
         parser.add_argument("--namespace", default=NAMESPACE)
 
@@ -171,6 +183,8 @@ def register(commands) -> None:
     compactor = add_command(commands, compact, table=_TABLE)
     compactor.add_argument("--expire-before", type=int, help="the oldest snapshot id to keep")
     add_command(commands, erase, table=_TABLE, source=f"Parquet with the column {NUMBER}")
+    add_command(commands, back_up, table=_TABLE, backup="URI of the backup")
+    add_command(commands, refresh_summary, table=_TABLE, summary="URI of the summary")
 
 
 def _rows_for(table: VersionedTable, source: str) -> DataFrame:
@@ -181,6 +195,12 @@ def _rows_for(table: VersionedTable, source: str) -> DataFrame:
     return rows
 
 
+def _pin(text: str) -> Pin:
+    view, source = assignment(text)
+    table, snapshot_id = source.split("@")
+    return Pin(view, table, int(snapshot_id))
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -1,6 +1,6 @@
 """Applying batches of change requests, which may come late or twice, to the person table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.operators.cleaning import latest_per_key, require
@@ -24,14 +24,18 @@ def apply_requests(table: VersionedTable, ledger_location: str, requests: DataFr
 
     A delete leaves no row of its number, an insert or update exactly one. The ledger keeps the
     requests that took effect, deletes included, so a late older one revives nobody even if
-    ``requests`` holds only the newest delivery. Batches that were applied before are skipped.
+    ``requests`` holds only the newest delivery. Batches may come in any order. Those that were
+    applied before are skipped, unless a rollback of the table has undone them.
     """
     ledger = VersionedTable.create(
         table.spark, ledger_location, REQUEST_SCHEMA, ["batch_no"], if_not_exists=True
     )
-    _record_decisions(ledger, actionable(requests))
+    requests = actionable(requests)
+    for batch in ledger.pending(_WRITER, requests, "batch_no"):
+        delivered = requests.where(F.col("batch_no") == batch.number)
+        ledger.append(_prevailing(delivered, ledger.read()), batch)
     decisions = ledger.read()
-    for batch in table.pending(_WRITER, decisions, "batch_no"):
+    for batch in ledger.commits.latest().applied(_WRITER):
         decided = decisions.where(F.col("batch_no") == batch.number)
         remaining = person_rows(decided.where(F.col("change_type") != "delete"))
         table.replace_keys(decided.select(NUMBER), remaining, batch)
@@ -45,18 +49,10 @@ def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _record_decisions(ledger: VersionedTable, requests: DataFrame) -> None:
-    """Enter each new batch's latest request per number, unless an earlier batch has a later one."""
-    pending = ledger.pending(_WRITER, requests, "batch_no")
-    if not pending:
-        return
-    is_new = F.col("batch_no") >= pending[0].number
-    proposed = latest_per_key(requests.where(is_new), [NUMBER, "batch_no"], REQUEST_RECENCY)
-    contenders = proposed.select(REQUEST_SCHEMA.names).unionByName(ledger.read())
-    # A number has one row per batch by now, however many requests it had.
-    earlier = Window.partitionBy(NUMBER).orderBy("batch_no")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+def _prevailing(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The latest request for each number, unless one that is at least as late has taken effect."""
     stamp = F.struct(*REQUEST_RECENCY)
-    compared = contenders.withColumn("in_force", F.max(stamp).over(earlier))
-    winners = compared.where(is_new & (F.isnull("in_force") | (stamp > F.col("in_force"))))
-    ledger.append(winners.drop("in_force"), pending[-1])
+    proposed = latest_per_key(requests, [NUMBER], REQUEST_RECENCY).select(REQUEST_SCHEMA.names)
+    earlier = decisions.select(F.col(NUMBER).alias("decided"), stamp.alias("in_force"))
+    overruled = (F.col(NUMBER) == F.col("decided")) & (stamp <= F.col("in_force"))
+    return proposed.join(earlier, overruled, "left_anti")

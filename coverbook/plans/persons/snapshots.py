@@ -13,14 +13,53 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.text import non_blank
 from coverbook.operators.cleaning import latest_per_key
-from coverbook.plans.persons.table import ensure_person_table, person_rows, work_warehouse
+from coverbook.plans.persons.table import (
+    NAMESPACE,
+    TABLE_NAME,
+    ensure_person_table,
+    person_rows,
+    work_warehouse,
+)
 from coverbook.schemas import NAME, NUMBER, OCCUPATION, PERSON_COLUMNS, REQUEST_RECENCY, TEXT
 from coverbook.sources.inputs import Inputs
 from coverbook.sources.literals import empty_frame
-from coverbook.tables import Batch, UnknownSnapshotError, VersionedTable, compact, erase
+from coverbook.sources.scratch import scratch_path
+from coverbook.tables import (
+    Batch,
+    Pin,
+    UnknownSnapshotError,
+    VersionedTable,
+    Warehouse,
+    back_up,
+    compact,
+    erase,
+)
 
 _WRITER = "person-routine"
 
+# Spark SQL. Both states are first reduced to counts, so a hot number joins as few rows, and the
+# join on the number alone gets one row per province of it.
+DELETIONS_AND_RENAMINGS = """
+WITH names_then AS (
+    SELECT ma_tinh, so_so_bhxh, ho_ten, count(*) AS n FROM {then} GROUP BY ALL
+), numbers_then AS (
+    SELECT ma_tinh, t.so_so_bhxh, sum(n) AS n, sum(if(c.so_so_bhxh IS NULL, n, 0)) AS nameless
+    FROM names_then t LEFT JOIN (SELECT DISTINCT so_so_bhxh, ho_ten FROM {now}) c
+      ON t.so_so_bhxh = c.so_so_bhxh AND t.ho_ten <=> c.ho_ten
+    GROUP BY ALL
+), figures AS (
+    SELECT ma_tinh, n AS rows_then, 0 AS rows_now,
+           if(t.so_so_bhxh IS NOT NULL AND c.so_so_bhxh IS NULL, n, 0) AS deleted_rows,
+           if(c.so_so_bhxh IS NOT NULL, nameless, 0) AS renamed_rows
+    FROM numbers_then t LEFT JOIN (SELECT DISTINCT so_so_bhxh FROM {now}) c
+      ON t.so_so_bhxh = c.so_so_bhxh
+    UNION ALL SELECT ma_tinh, 0, 1, 0, 0 FROM {now}
+)
+SELECT ma_tinh, sum(rows_then) AS rows_then, sum(rows_now) AS rows_now,
+       sum(deleted_rows) AS deleted_rows, sum(renamed_rows) AS renamed_rows
+FROM figures GROUP BY ma_tinh HAVING sum(figures.rows_then) > 0
+"""
+
 
 def numbers_to_delete(requests: DataFrame) -> DataFrame:
     """The numbers of the delete requests."""
@@ -138,14 +177,35 @@ def erase_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_after(table, [1, 2])
 
 
-def _after_appends(inputs: Inputs) -> VersionedTable:
-    table = ensure_person_table(work_warehouse(inputs.spark))
+def query_pinned_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit in SQL what writes 3 and 4 did per province, against a view pinned after write 2."""
+    warehouse = work_warehouse(spark)
+    snapshot_id = snapshot_after(_after_routine(Inputs(spark, data_dir), warehouse), 2)
+    # Without a snapshot nothing was ever stored, and the table still is as it was.
+    pins = [Pin("appended", TABLE_NAME, snapshot_id)] if snapshot_id else []
+    audit = DELETIONS_AND_RENAMINGS.format(then="appended" if pins else TABLE_NAME, now=TABLE_NAME)
+    return warehouse.query(NAMESPACE, audit, pins)
+
+
+def back_up_person_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back the table up after write 2 and twice after write 4; read all four states from there."""
+    inputs, location = Inputs(spark, data_dir), scratch_path(spark, "backup")
+    table, requests = _after_appends(inputs), inputs.requests()
+    back_up(table, location)
+    delete_requested(table, requests)
+    correct_names(table, requests)
+    back_up(table, location)
+    return read_after(back_up(table, location), [1, 2, 3, 4])
+
+
+def _after_appends(inputs: Inputs, warehouse: Warehouse | None = None) -> VersionedTable:
+    table = ensure_person_table(warehouse or work_warehouse(inputs.spark))
     append_deliveries(table, inputs.persons(), inputs.forms())
     return table
 
 
-def _after_routine(inputs: Inputs) -> VersionedTable:
-    table, requests = _after_appends(inputs), inputs.requests()
+def _after_routine(inputs: Inputs, warehouse: Warehouse | None = None) -> VersionedTable:
+    table, requests = _after_appends(inputs, warehouse), inputs.requests()
     delete_requested(table, requests)
     correct_names(table, requests)
     return table

@@ -183,3 +183,42 @@ WHERE list_bool_or([
     FOR i IN range(1, length(a) + 2)
 ])
 """
+
+ALL_STATES = f"{EARLIER_STATES} UNION ALL SELECT 4, * FROM after_4"
+
+DELETED_AND_RENAMED = f"""
+WITH {_ROUTINE}, judged AS (
+    SELECT *, EXISTS (FROM after_4 c WHERE c.so_so_bhxh = t.so_so_bhxh) AS remains,
+           EXISTS (
+               FROM after_4 c
+               WHERE c.so_so_bhxh = t.so_so_bhxh AND c.ho_ten IS NOT DISTINCT FROM t.ho_ten
+           ) AS named
+    FROM after_2 t
+)
+SELECT ma_tinh, count(*) AS rows_then,
+       (SELECT count(*) FROM after_4 c WHERE c.ma_tinh IS NOT DISTINCT FROM j.ma_tinh) AS rows_now,
+       count(so_so_bhxh) FILTER (NOT remains) AS deleted_rows,
+       count(*) FILTER (remains AND NOT named) AS renamed_rows
+FROM judged j GROUP BY ma_tinh
+"""
+
+PROVINCES_AFTER_EACH_BATCH = f"""
+WITH ranked AS (
+    SELECT *, dense_rank() OVER (ORDER BY batch_no)::INTEGER AS arrival FROM person_changes
+), refreshes AS (
+    SELECT 0 AS refresh_no UNION SELECT arrival FROM ranked
+), decisive AS (
+    FROM refreshes JOIN ranked ON arrival <= refresh_no
+    WHERE so_so_bhxh IS NOT NULL AND change_type IN ('insert', 'update', 'delete')
+    QUALIFY row_number() OVER (
+        PARTITION BY refresh_no, so_so_bhxh ORDER BY changed_at DESC, change_id DESC
+    ) = 1
+), states AS (
+    SELECT refresh_no, {code("ma_tinh")} AS province, tuoi
+    FROM (FROM refreshes, insured_persons) ANTI JOIN decisive USING (refresh_no, so_so_bhxh)
+    UNION ALL SELECT refresh_no, {code("ma_tinh")}, tuoi FROM decisive WHERE change_type <> 'delete'
+)
+SELECT refresh_no, province AS ma_tinh, count(*) AS person_rows,
+       avg(tuoi) FILTER (tuoi BETWEEN 0 AND 120) AS mean_age
+FROM states GROUP BY ALL
+"""

@@ -1,17 +1,19 @@
 """Versioned tables: DataFrame jobs over an append-only Parquet log of added and removed rows."""
 
 from coverbook.tables.history import Batch, ConcurrentWriteError, Snapshot, UnknownSnapshotError
-from coverbook.tables.maintenance import compact, erase
+from coverbook.tables.maintenance import back_up, compact, erase
 from coverbook.tables.versioned import VersionedTable
-from coverbook.tables.warehouse import Warehouse
+from coverbook.tables.warehouse import Pin, Warehouse
 
 __all__ = [
     "Batch",
     "ConcurrentWriteError",
+    "Pin",
     "Snapshot",
     "UnknownSnapshotError",
     "VersionedTable",
     "Warehouse",
+    "back_up",
     "compact",
     "erase",
 ]

@@ -3,28 +3,47 @@
 Every entry is a table row that a write added or removed, in the folder
 ``_segment=<write>/_change=<add|remove>/<partition column>=<value>``. Tables have no key, so a
 row gets an id when it is added, and its removal repeats that id together with its values.
+A snapshot is a set of such folders.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.operators.counting import RowCounter
 from coverbook.operators.skew import lookup_join
-from coverbook.schemas import BIGINT, TEXT, with_columns
-from coverbook.sources.files import OwnFolder
-from coverbook.sources.literals import empty_frame
+from coverbook.schemas import BIGINT, INT, TEXT, schema_of, with_columns
+from coverbook.sources.files import OwnFolder, Storage
+from coverbook.sources.literals import empty_frame, from_rows
 from coverbook.sources.sizing import group_by_folder
-from coverbook.tables.history import Segment, TableState
+from coverbook.tables.history import LOG_FOLDER, Segment, TableState
 
 SEGMENT = "_segment"
 CHANGE = "_change"
 ADD = "add"
 REMOVE = "remove"
-ROW_ID = ("_commit_no", "_row_no")
+ROW_ID = ("_added_in", "_row_no")
+
+_FOLDER = "_folder"
+
+
+@dataclass(frozen=True, order=True)
+class Folder:
+    """One kind of entry in a segment: all of them, or those of one ``partition``."""
+
+    root: str
+    segment: str
+    change: str
+    partition: str = ""
+
+    @property
+    def name(self) -> str:
+        """The path from the root."""
+        return f"{SEGMENT}={self.segment}/{CHANGE}={self.change}/{self.partition}".rstrip("/")
 
 
 @dataclass(frozen=True)
@@ -33,10 +52,26 @@ class StoredRows:
 
     added: DataFrame
     removed: DataFrame | None = None
+    partition_by: Sequence[str] = ()
 
     def all(self) -> DataFrame:
-        """Every row. Filters on the result reach the scan."""
-        return self._still_there(self.added)
+        """Every row. Filters reach the scan, and on the first partition column the removals too.
+
+        The optimizer carries a filter across a join only by plain equality, so the partition of
+        nulls is joined apart. Its value is a constant, which lets a filter drop that whole branch.
+        """
+        if self.removed is None or not self.partition_by:
+            return self._still_there(self.added)
+        column = self.added.schema[self.partition_by[0]]
+        valued, unvalued = self.where(F.isnotnull(column.name)), self.where(F.isnull(column.name))
+        null = F.lit(None).cast(column.dataType)
+        rest = unvalued._still_there(unvalued.added).withColumn(column.name, null)
+        return valued._still_there(valued.added, column.name).union(rest)
+
+    def where(self, condition: Column) -> "StoredRows":
+        """The rows that meet a deterministic condition, which then prunes both scans."""
+        removed = None if self.removed is None else self.removed.where(condition)
+        return replace(self, added=self.added.where(condition), removed=removed)
 
     def matching(
         self, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False
@@ -45,11 +80,12 @@ class StoredRows:
         matched = lookup_join(self.added, lookup, keys, how, match_nulls=match_nulls)
         return self._still_there(matched)
 
-    def _still_there(self, rows: DataFrame) -> DataFrame:
+    def _still_there(self, rows: DataFrame, *also_on: str) -> DataFrame:
         """Ids are unique, so this join has no hot key."""
         if self.removed is None:
             return rows
-        return rows.join(self.removed, list(ROW_ID), "left_anti").select(rows.columns)
+        on = [*ROW_ID, *also_on]
+        return rows.join(self.removed.select(on), on, "left_anti").select(rows.columns)
 
 
 @dataclass(frozen=True)
@@ -63,34 +99,66 @@ class ChangeLog:
     @property
     def path(self) -> str:
         """The folder that holds the segments."""
-        return f"{self.location}/{self.state.log_folder}"
+        return f"{self.location}/{LOG_FOLDER}"
 
     @property
     def row_schema(self) -> StructType:
         """The table's columns and the row id."""
         return with_columns(self.state.schema, **dict.fromkeys(ROW_ID, BIGINT))
 
-    def entries(self, segments: Iterable[Segment], *changes: str) -> DataFrame:
-        """Scan the given kinds of entry. Columns newer than a file read as null in it."""
-        schema = with_columns(self.row_schema, **{SEGMENT: TEXT, CHANGE: TEXT})
-        folders = [
-            f"{self.path}/{SEGMENT}={segment.name}/{CHANGE}={change}"
-            for segment in segments
-            for change, count in ((ADD, segment.adds), (REMOVE, segment.removals))
-            if count and change in changes
-        ]
-        if not folders:
-            return empty_frame(self.spark, schema)
-        scan = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return scan.select(schema.names)
+    def segments(self, snapshot_id: int | None) -> list[Segment]:
+        """The segments that make up a snapshot, newest first."""
+        return [layer.segment for layer in self.state.layers(snapshot_id)]
+
+    def entries(self, segments: Iterable[Segment]) -> DataFrame:
+        """Scan all entries of some segments. Columns newer than a file read as null in it."""
+        return self._scan(folder for segment in segments for folder in _folders(segment))
 
     def stored(self, snapshot_id: int | None) -> StoredRows:
         """The rows of a snapshot, or of the empty table for no id."""
-        segments = self.state.segments(snapshot_id)
-        added = self.entries(segments, ADD).select(self.row_schema.names)
-        if not any(segment.removals for segment in segments):
-            return StoredRows(added)
-        return StoredRows(added, self.entries(segments, REMOVE).select(*ROW_ID))
+        return self._stored(self._visible(self.segments(snapshot_id)))
+
+    def merged(self, segments: Sequence[Segment]) -> DataFrame:
+        """The entries of successive segments, newest first, less those that cancel each other."""
+        entries = self._scan(self._visible(segments))
+        adds, removals = (entries.where(F.col(CHANGE) == change) for change in (ADD, REMOVE))
+        lasting = adds.join(removals.select(*ROW_ID), list(ROW_ID), "left_anti")
+        return lasting.union(removals.join(adds.select(*ROW_ID), list(ROW_ID), "left_anti"))
+
+    def differences(self, steps: Iterable[tuple[int | None, int]]) -> DataFrame:
+        """The entries by which the new snapshot of each step differs from the old.
+
+        Each has the new id as ``_snapshot``, and a ``_weight`` of 1 if it brings its row or -1
+        if it takes it away. Folders that both snapshots have are not read.
+        """
+        signed = []
+        for old_id, new_id in steps:
+            self.state.check_known(new_id)
+            new = self.state.by_id[new_id]
+            sides = [], [new.segment]
+            if new.base_id != old_id or new.segment.replaces:
+                sides = self.segments(old_id), self.segments(new_id)
+            before, after = (set(self._leaves(self._visible(side))) for side in sides)
+            signed += [(folder, new_id, 1 if folder in after else -1) for folder in before ^ after]
+        directions = from_rows(
+            self.spark,
+            [(folder.name, new_id, sign) for folder, new_id, sign in signed],
+            schema_of(**{_FOLDER: TEXT}, _snapshot=BIGINT, _sign=INT),
+        )
+        entries = self._scan({folder for folder, _, _ in signed}, with_folder=True)
+        weight = F.when(F.col(CHANGE) == ADD, F.col("_sign")).otherwise(-F.col("_sign"))
+        return lookup_join(entries, directions, [_FOLDER]).withColumn("_weight", weight)
+
+    def partitions(self, segment: Segment) -> tuple[str, ...]:
+        """The names of the partition folders in which a segment has entries."""
+        return tuple(sorted({leaf.partition for leaf in self._leaves(_folders(segment))}))
+
+    def count_rows(self, partitions: Iterable[str]) -> int:
+        """The number of current rows in the named partition folders. No other is opened."""
+        wanted = set(partitions)
+        leaves = self._leaves(self._visible(self.segments(self.state.current_id)))
+        entries = self._scan(leaf for leaf in leaves if leaf.partition in wanted)
+        return entries.agg(F.sum(F.when(F.col(CHANGE) == ADD, 1).otherwise(-1))).first()[0] or 0
 
     def new_folder(self) -> OwnFolder:
         """A place for the next segment that no other writer uses."""
@@ -100,10 +168,65 @@ class ChangeLog:
         """Write a segment, numbering new rows and counting entries in the stage that writes."""
         if self.state.partition_by:
             entries = group_by_folder(entries, self.state.partition_by)
-        fresh_id = (F.lit(self.state.commit_no + 1), F.monotonically_increasing_id())
-        numbered = entries.withColumns(
+        fresh_id = (F.lit(self.state.next_id), F.monotonically_increasing_id())
+        numbered = entries.drop(SEGMENT).withColumns(
             {name: F.coalesce(name, fresh) for name, fresh in zip(ROW_ID, fresh_id, strict=True)}
         )
         counter = RowCounter(numbered, adds=F.col(CHANGE) == ADD, removals=F.col(CHANGE) == REMOVE)
         counter.frame.write.partitionBy(CHANGE, *self.state.partition_by).parquet(folder.path)
         return Segment(folder.token, **counter.counts())
+
+    def _visible(self, segments: Sequence[Segment]) -> list[Folder]:
+        """The folders of segments, newest first, without the partitions that newer ones replace."""
+        visible, hidden = [], set()
+        for segment in segments:
+            folders = self._leaves(_folders(segment)) if hidden else _folders(segment)
+            visible += [folder for folder in folders if folder.partition not in hidden]
+            hidden.update(segment.replaces)
+        return visible
+
+    def _leaves(self, folders: Sequence[Folder]) -> list[Folder]:
+        """The same entries as a folder per partition."""
+        pattern = "/".join(f"{name}=*" for name in self.state.partition_by)
+        if not pattern:
+            return list(folders)
+        storage, leaves = Storage(self.spark, self.location), []
+        for folder in folders:
+            path = f"{self.location}/{folder.root}/{folder.name}"
+            names = [folder.partition] if folder.partition else storage.find(path, pattern)
+            leaves += [replace(folder, partition=name) for name in names]
+        return leaves
+
+    def _stored(self, folders: Sequence[Folder]) -> StoredRows:
+        adds, removals = ([f for f in folders if f.change == change] for change in (ADD, REMOVE))
+        removed = self._scan(removals) if removals else None
+        added = self._scan(adds).select(self.row_schema.names)
+        return StoredRows(added, removed, self.state.partition_by)
+
+    def _scan(self, folders: Iterable[Folder], with_folder: bool = False) -> DataFrame:
+        schema = with_columns(self.row_schema, **{SEGMENT: TEXT, CHANGE: TEXT})
+        result = with_columns(schema, **{_FOLDER: TEXT}) if with_folder else schema
+        paths = {}
+        for folder in sorted(folders):
+            root = f"{self.location}/{folder.root}"
+            paths.setdefault(root, []).append(f"{root}/{folder.name}")
+        scans = []
+        for root, names in paths.items():
+            scan = self.spark.read.schema(schema).option("basePath", root).parquet(*names)
+            if with_folder:
+                name = F.regexp_extract("_metadata.file_path", f".*/({SEGMENT}=.*)/", 1)
+                scan = scan.withColumn(_FOLDER, name)
+            scans.append(scan.select(result.names))
+        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, result)
+
+
+def count_changes(differences: DataFrame) -> dict[int, tuple[int, int]]:
+    """From :meth:`ChangeLog.differences`, how many rows each snapshot gained and lost."""
+    rows = differences.groupBy("_snapshot", *ROW_ID).agg(F.sum("_weight").alias("net"))
+    totals = rows.groupBy("_snapshot").agg(F.count_if(rows.net > 0), F.count_if(rows.net < 0))
+    return {snapshot_id: (gained, lost) for snapshot_id, gained, lost in totals.collect()}
+
+
+def _folders(segment: Segment) -> list[Folder]:
+    counts = {ADD: segment.adds, REMOVE: segment.removals}
+    return [Folder(segment.root, segment.name, change) for change in counts if counts[change]]

@@ -6,7 +6,7 @@ not the table. ``old`` stands for some of the table's rows with their ids, ``new
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,16 +43,6 @@ def update(old: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
     return _reassigned(old, _table_schema(old), assignments)
 
 
-def rewrite(old: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
-    """Entries that add all rows anew, with ``assignments`` applied where ``condition`` is true."""
-    schema = _table_schema(old)
-    # Converting first refuses unfit values, which a conditional would silently coerce.
-    guarded = {name: F.when(condition, value) for name, value in assignments.items()}
-    rows, new_row = _with_new_values(old, schema, guarded)
-    chosen = F.when(condition, F.struct(*new_row)).otherwise(F.struct(*schema.names))
-    return insert(rows.select(F.inline(F.array(chosen))), schema)
-
-
 def update_from(
     stored: StoredRows, source: DataFrame, key: str, assignments: Mapping[str, str]
 ) -> DataFrame:
@@ -90,9 +80,10 @@ def _table_schema(old: DataFrame) -> StructType:
 
 def _matched(stored: StoredRows, source: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """The stored rows that have a source row, with its ``values`` as the struct ``_source``."""
-    counted = require(source, [key]).withColumn("_rows", F.count("*").over(Window.partitionBy(key)))
+    grouped = require(source, [key]).groupBy(key)
+    counted = grouped.agg(F.count("*").alias("_rows"), F.first(F.struct(*values)).alias("_source"))
     unambiguous = F.assert_true(F.col("_rows") == 1, f"several source rows have the same {key}")
-    lookup = counted.where(unambiguous.isNull()).select(key, F.struct(*values).alias("_source"))
+    lookup = counted.where(unambiguous.isNull()).drop("_rows")
     return stored.matching(lookup, [key], "inner")
 
 

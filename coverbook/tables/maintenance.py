@@ -1,20 +1,30 @@
-"""The two jobs that rewrite a table's log: compaction with expiry, and erasure.
+"""The jobs that rewrite or copy a table's log: compaction with expiry, erasure, and backup.
 
-Both need the table to themselves. Either can be stopped at any point and run again: the new log
-is first written as a spare copy, which serves the table while Spark overwrites the old one.
+The first two need the table to themselves. Either can be stopped at any point and run again: new
+segments are first written as a spare copy, which serves the table while Spark overwrites the old.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.operators.skew import lookup_join
+from coverbook.sources.files import Storage
 from coverbook.sources.parquet import read_parquet, write_parquet, write_spare
 from coverbook.sources.sizing import group_by_folder
-from coverbook.tables.changelog import ADD, CHANGE, REMOVE, SEGMENT, ChangeLog
-from coverbook.tables.history import LOG_FOLDER, Segment, TableState
+from coverbook.tables.changelog import ADD, CHANGE, REMOVE, SEGMENT, ChangeLog, count_changes
+from coverbook.tables.history import (
+    LOG_FOLDER,
+    Segment,
+    Snapshot,
+    definition_record,
+    expiry_record,
+    idle_record,
+    snapshot_record,
+)
 from coverbook.tables.versioned import VersionedTable
 
 _SPARE_FOLDER = "spare"
@@ -25,18 +35,22 @@ def compact(table: VersionedTable, expire_before: int | None = None) -> None:
 
     Kept snapshots keep their ids and rows. One that built on an expired snapshot is stored whole,
     so rows that no kept snapshot shows leave the storage, and reads have fewer removals to apply.
+    In the history, the oldest then counts as having added all its rows.
     """
     log = _settled_log(table)
     log.state.check_known(expire_before)
-    horizon = expire_before or 0
-    kept = [snapshot for snapshot in log.state.snapshots if snapshot.snapshot_id >= horizon]
-    orphans = [s for s in kept if s.parent_id is not None and s.parent_id < horizon]
-    entries = log.entries([s.segment for s in kept if s not in orphans], ADD, REMOVE)
-    for orphan in orphans:
-        place = {SEGMENT: F.lit(orphan.segment.name), CHANGE: F.lit(ADD)}
-        entries = entries.unionByName(log.stored(orphan.snapshot_id).all().withColumns(place))
-    snapshots = tuple(replace(s, parent_id=None) if s in orphans else s for s in kept)
-    _rewrite(table, replace(log.state, snapshots=snapshots), entries)
+    first_kept = expire_before or log.state.first_kept
+    kept = [snapshot for snapshot in log.state.snapshots if snapshot.snapshot_id >= first_kept]
+    orphans = {s.snapshot_id for s in kept if s.base_id is not None and s.base_id < first_kept}
+    entries = log.entries(s.segment for s in kept if s.snapshot_id not in orphans)
+    for at, snapshot in enumerate(kept):
+        if snapshot.snapshot_id in orphans:
+            place = {SEGMENT: F.lit(snapshot.segment.name), CHANGE: F.lit(ADD)}
+            entries = entries.unionByName(log.stored(snapshot.snapshot_id).all().withColumns(place))
+            kept[at] = replace(snapshot, base_id=None, segment=Segment(snapshot.segment.name))
+    if kept:
+        kept[0] = replace(kept[0], added_rows=kept[0].total_rows, removed_rows=0)
+    _rewrite(table, log, kept, {snapshot.segment.name for snapshot in kept}, entries, first_kept)
 
 
 def erase(
@@ -45,52 +59,138 @@ def erase(
     """Remove every trace of the rows whose key, the one column of ``keys``, is listed there.
 
     Keys are compared after ``normalize``, and nulls never match. Snapshots keep their ids and
-    lose those rows. The whole log is rewritten, which also clears the files of failed writes.
+    lose those rows, also in their counts. Only the segments that hold one are rewritten, unless
+    a failed write has left files in the log; then all of it is. Backups, and the ledger of change
+    requests, are tables of their own that keep names and need their own erasure.
     """
     (key,) = keys.columns
     log = _settled_log(table)
     requested = keys.select(normalize(key).alias("_erased")).distinct()
-    entries = _all_entries(log).withColumn("_erased", normalize(key))
-    remaining = lookup_join(entries, requested, ["_erased"], "left_anti").drop("_erased")
-    _rewrite(table, log.state, remaining)
 
+    def listed(entries: DataFrame, how: str = "left_semi") -> DataFrame:
+        keyed = entries.withColumn("_erased", normalize(key))
+        return lookup_join(keyed, requested, ["_erased"], how).drop("_erased")
 
-def _rewrite(table: VersionedTable, state: TableState, entries: DataFrame) -> None:
-    """Make ``entries`` the whole log of ``state``, by way of a spare copy."""
-    folders = _folder_columns(state)
+    segments = {snapshot.segment.name: snapshot.segment for snapshot in log.state.snapshots}
+    folders = Storage(table.spark, log.path).find(log.path, f"{SEGMENT}=*")
+    if {folder.removeprefix(f"{SEGMENT}=") for folder in folders} <= segments.keys():
+        holders = listed(log.entries(segments.values())).select(SEGMENT).distinct().collect()
+        segments = {name: segments[name] for (name,) in holders}
+        if not segments and not _has_spare(table):
+            return
+    steps = pairwise([None, *(snapshot.snapshot_id for snapshot in log.state.snapshots)])
+    snapshots = _without(log.state.snapshots, count_changes(listed(log.differences(steps))))
+    remaining = listed(log.entries(segments.values()), "left_anti")
+    _rewrite(table, log, snapshots, set(segments), remaining, log.state.first_kept)
+
+
+def back_up(table: VersionedTable, location: str) -> VersionedTable:
+    """Make the table at ``location`` a copy of ``table`` with all its history, and return it.
+
+    Only segments that the backup lacks are copied, and they count from the one commit at the end,
+    so a run that was stopped is simply repeated. A table there with another history is refused.
+    """
+    log = table.log()
+    source = log.state
+    backup = VersionedTable.create(
+        table.spark, location, source.schema, source.partition_by, if_not_exists=True
+    )
+    known = _settled_log(backup).state
+    times = {(at, snapshot.committed_at) for at, snapshot in source.by_id.items()}
+    foreign = {(at, snapshot.committed_at) for at, snapshot in known.by_id.items()} - times
+    if foreign or known.partition_by != source.partition_by:
+        raise ValueError(f"the table at {location} is no backup of {table.location}")
+    records = [idle_record(*note) for note in source.idle.items() - known.idle.items()]
+    if known.schema != source.schema:
+        records.append(definition_record(source.schema, source.partition_by))
+    if known.first_kept < source.first_kept:
+        records.append(expiry_record(source.first_kept))
+    copied = {snapshot.segment for snapshot in known.snapshots}
+    for at, snapshot in source.by_id.items():
+        if at < known.first_kept or (copy := _at_home(snapshot)) == known.by_id.get(at):
+            continue
+        records.append(snapshot_record(copy))
+        if at >= source.first_kept and copy.segment not in copied:
+            _copy_segment(log, snapshot.segment, backup.location)
+    if records:
+        backup.commits.commit(known, *records)
+    return backup
+
+
+def _without(snapshots: Sequence[Snapshot], erased: dict[int, tuple[int, int]]) -> list[Snapshot]:
+    """The snapshots with the erased rows that each had added and removed taken off its counts."""
+    revised, missing = [], 0
+    for snapshot in snapshots:
+        added, removed = erased.get(snapshot.snapshot_id, (0, 0))
+        missing += added - removed
+        counts = {
+            "added_rows": snapshot.added_rows - added,
+            "removed_rows": snapshot.removed_rows - removed,
+            "total_rows": snapshot.total_rows - missing,
+        }
+        revised.append(replace(snapshot, **counts))
+    return revised
+
+
+def _rewrite(
+    table: VersionedTable,
+    log: ChangeLog,
+    snapshots: Sequence[Snapshot],
+    names: set[str],
+    entries: DataFrame,
+    first_kept: int,
+) -> None:
+    """Make ``entries`` the content of the named segments of ``snapshots``, by way of a spare."""
+    folders = [SEGMENT, CHANGE, *log.state.partition_by]
     packed = group_by_folder(entries, folders)
     spare = write_spare(packed, f"{table.location}/{_SPARE_FOLDER}", folders)
-    state = _recounted(state, read_parquet(table.spark, spare.path, entries.schema))
-    table.commits.commit(replace(state, log_folder=f"{_SPARE_FOLDER}/{spare.name}"))
-    _settled_log(table)
+    sizes = read_parquet(table.spark, spare.path, entries.schema).groupBy(SEGMENT, CHANGE).count()
+    counts = {(name, change): count for name, change, count in sizes.collect()}
+    records = [expiry_record(first_kept)]
+    for snapshot in snapshots:
+        if (name := snapshot.segment.name) in names:
+            adds, removals = counts.get((name, ADD), 0), counts.get((name, REMOVE), 0)
+            root = f"{_SPARE_FOLDER}/{spare.name}"
+            segment = Segment(name, adds, removals, snapshot.segment.replaces, root)
+            snapshot = replace(snapshot, segment=segment)
+        if snapshot != log.state.by_id[snapshot.snapshot_id]:
+            records.append(snapshot_record(snapshot))
+    table.commits.commit(log.state, *records)
+    _copy_back(table)
     spare.discard()
 
 
 def _settled_log(table: VersionedTable) -> ChangeLog:
-    """The table's log, first copied over its usual folder if a spare copy is serving it."""
-    log = table.log()
-    if log.state.log_folder == LOG_FOLDER:
-        return log
-    write_parquet(_all_entries(log), f"{table.location}/{LOG_FOLDER}", _folder_columns(log.state))
-    table.commits.commit(replace(log.state, log_folder=LOG_FOLDER))
+    """The table's log, after finishing a rewrite that was stopped."""
+    if any(snapshot.segment.root != LOG_FOLDER for snapshot in table.snapshots):
+        _copy_back(table)
     return table.log()
 
 
-def _recounted(state: TableState, entries: DataFrame) -> TableState:
-    """``state`` with the segment sizes found in ``entries``: two figures per snapshot."""
-    sizes = entries.groupBy(SEGMENT, CHANGE).count().collect()
-    counts = {(segment, change): count for segment, change, count in sizes}
+def _copy_back(table: VersionedTable) -> None:
+    """Overwrite the segments that a spare copy is serving, or the whole log if it serves all."""
+    log = table.log()
+    away = [snapshot for snapshot in log.state.snapshots if snapshot.segment.root != LOG_FOLDER]
+    if len(away) == len(log.state.snapshots):
+        entries = log.entries(snapshot.segment for snapshot in away)
+        write_parquet(entries, log.path, [SEGMENT, CHANGE, *log.state.partition_by])
+    else:
+        for snapshot in away:
+            _copy_segment(log, snapshot.segment, table.location)
+    if away:
+        table.commits.commit(log.state, *map(snapshot_record, map(_at_home, away)))
 
-    def counted(name: str) -> Segment:
-        return Segment(name, counts.get((name, ADD), 0), counts.get((name, REMOVE), 0))
 
-    snapshots = tuple(replace(s, segment=counted(s.segment.name)) for s in state.snapshots)
-    return replace(state, snapshots=snapshots)
+def _copy_segment(log: ChangeLog, segment: Segment, location: str) -> None:
+    target = f"{location}/{LOG_FOLDER}/{SEGMENT}={segment.name}"
+    write_parquet(log.entries([segment]).drop(SEGMENT), target, [CHANGE, *log.state.partition_by])
 
 
-def _all_entries(log: ChangeLog) -> DataFrame:
-    return log.entries([snapshot.segment for snapshot in log.state.snapshots], ADD, REMOVE)
+def _at_home(snapshot: Snapshot) -> Snapshot:
+    return replace(snapshot, segment=replace(snapshot.segment, root=LOG_FOLDER))
 
 
-def _folder_columns(state: TableState) -> list[str]:
-    return [SEGMENT, CHANGE, *state.partition_by]
+def _has_spare(table: VersionedTable) -> bool:
+    """Whether a stopped rewrite has left rows in a spare copy, which the next one replaces."""
+    folder = f"{table.location}/{_SPARE_FOLDER}"
+    return any(name != "_SUCCESS" for name in Storage(table.spark, folder).list_names(folder))

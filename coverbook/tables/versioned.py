@@ -1,19 +1,22 @@
 """A keyless table with snapshots, time travel and row-level edits that needs only Spark."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import datetime
 from itertools import pairwise
+from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, StructType
 
-from coverbook.schemas import BIGINT, INT, TEXT, TIME, schema_of, with_columns
-from coverbook.sources.literals import from_rows, from_values
+from coverbook.schemas import with_columns
+from coverbook.sources.files import OwnFolder
+from coverbook.sources.literals import from_values
 from coverbook.tables import edits
-from coverbook.tables.changelog import ADD, CHANGE, REMOVE, ROW_ID, SEGMENT, ChangeLog, StoredRows
+from coverbook.tables.changelog import ROW_ID, ChangeLog, StoredRows, count_changes
 from coverbook.tables.history import (
     Batch,
     Commits,
@@ -22,19 +25,13 @@ from coverbook.tables.history import (
     Snapshot,
     TableState,
     UnknownSnapshotError,
+    definition_record,
+    idle_record,
+    snapshot_record,
 )
 
-HISTORY_SCHEMA = schema_of(
-    snapshot_id=BIGINT,
-    parent_id=BIGINT,
-    committed_at=TIME,
-    operation=TEXT,
-    added_rows=BIGINT,
-    removed_rows=BIGINT,
-    total_rows=BIGINT,
-    writer=TEXT,
-    batch_no=BIGINT,
-)
+# What the rows that a write adds take the place of.
+Replacing = Literal["nothing", "partitions", "all"]
 
 
 class VersionedTable:
@@ -43,11 +40,15 @@ class VersionedTable:
     Each write is one Spark job whose result becomes visible at once, as a new snapshot, or not
     at all. It returns that snapshot, or ``None`` if it touched no row. A write that names a
     ``batch`` is skipped if that batch has been applied, which makes restarts safe.
+
+    A writer of many small edits, such as a stream, sets ``max_segments``. A write that would leave
+    its snapshot on more segments than that merges the recent ones, so reads open few files.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, max_segments: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.max_segments = max_segments
         self.commits = Commits(spark, self.location)
 
     @classmethod
@@ -58,9 +59,10 @@ class VersionedTable:
         schema: StructType,
         partition_by: Sequence[str] = (),
         if_not_exists: bool = False,
+        max_segments: int | None = None,
     ) -> "VersionedTable":
         """Create an empty table of nullable columns, with a folder per ``partition_by`` value."""
-        table = cls(spark, location)
+        table = cls(spark, location, max_segments)
         if table.commits.started():
             if if_not_exists:
                 return table
@@ -70,7 +72,8 @@ class VersionedTable:
             # Folder names cannot tell an empty string from null.
             if not isinstance(schema[name].dataType, IntegralType | DateType):
                 raise ValueError(f"the partition column {name} must be an integer or a date")
-        table.commits.commit(TableState(with_columns(schema), tuple(partition_by)))
+        definition = definition_record(with_columns(schema), tuple(partition_by))
+        table.commits.commit(TableState(), definition)
         return table
 
     @property
@@ -97,11 +100,10 @@ class VersionedTable:
 
     def pending(self, writer: str, rows: DataFrame, batch_column: str) -> list[Batch]:
         """The batches in ``rows`` that ``writer`` has yet to apply, in order: one per delivery."""
-        done = self.commits.latest().progress.get(writer)
-        if done is not None:
-            rows = rows.where(F.col(batch_column) > done)
+        state = self.commits.latest()
         numbers = sorted(row[0] for row in rows.select(batch_column).distinct().collect())
-        return [Batch(writer, number) for number in numbers]
+        batches = (Batch(writer, number) for number in numbers)
+        return [batch for batch in batches if not state.has_applied(batch)]
 
     def read(self, snapshot_id: int | None = None) -> DataFrame:
         """The rows of a snapshot, by default the latest, with the current columns."""
@@ -118,49 +120,22 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per snapshot: when it was made, by what, and how many rows it touched."""
-        state = self.commits.latest()
-        sizes = state.sizes()
-        rows = [
-            (
-                snapshot.snapshot_id,
-                snapshot.parent_id,
-                snapshot.committed_at,
-                snapshot.operation,
-                snapshot.added_rows,
-                snapshot.removed_rows,
-                sizes[snapshot.snapshot_id],
-                snapshot.batch and snapshot.batch.writer,
-                snapshot.batch and snapshot.batch.number,
-            )
-            for snapshot in state.snapshots
-        ]
-        return from_rows(self.spark, rows, HISTORY_SCHEMA)
+        return self.commits.history()
 
-    def changes(self, since: int | None = None) -> DataFrame:
-        """The net effect of each snapshot after ``since`` on the one before it.
+    def changes(self, since: int | None = None, until: int | None = None) -> DataFrame:
+        """The net effect of each snapshot after ``since``, up to ``until``, on the one before it.
 
         Gives ``snapshot_id``, ``change`` (``added`` or ``removed``), the row and its ``copies``.
-        Only the segments in which two snapshots differ are read, never the snapshots themselves.
+        Only the folders in which two snapshots differ are read, never the snapshots themselves.
         """
         log = self.log()
         log.state.check_known(since)
-        later = [s.snapshot_id for s in log.state.snapshots if s.snapshot_id > (since or 0)]
-        steps = []
-        for old_id, new_id in pairwise([since, *later]):
-            undone, applied = log.state.difference(old_id, new_id)
-            steps += [(segment, new_id, -1) for segment in undone]
-            steps += [(segment, new_id, 1) for segment in applied]
-        directions = from_rows(
-            self.spark,
-            [(segment.name, new_id, sign) for segment, new_id, sign in steps],
-            schema_of(**{SEGMENT: TEXT}, _snapshot=BIGINT, _sign=INT),
-        )
-        entries = log.entries({segment for segment, _, _ in steps}, ADD, REMOVE)
-        weight = F.when(F.col(CHANGE) == ADD, F.col("_sign")).otherwise(-F.col("_sign"))
+        log.state.check_known(until)
+        first = since + 1 if since else log.state.first_kept
+        later = range(first, until + 1 if until else log.state.next_id)
         columns = log.state.schema.names
-        # The directions come from the commit file and do not grow with the rows.
-        grouped = entries.join(F.broadcast(directions), SEGMENT).groupBy("_snapshot", *columns)
-        net = grouped.agg(F.sum(weight).alias("_net")).where(F.col("_net") != 0)
+        grouped = log.differences(pairwise([since, *later])).groupBy("_snapshot", *columns)
+        net = grouped.agg(F.sum("_weight").alias("_net")).where(F.col("_net") != 0)
         return net.select(
             F.col("_snapshot").alias("snapshot_id"),
             F.when(F.col("_net") > 0, "added").otherwise("removed").alias("change"),
@@ -170,7 +145,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot | None:
         """Add ``rows``, matching columns by name. Repeated rows all stay."""
-        return self._insert("append", rows, batch, fresh=False)
+        return self._insert("append", rows, batch, "nothing")
 
     def insert_values(self, rows: Sequence[Sequence]) -> Snapshot | None:
         """Add hand-written rows by position, widening their values to the column types."""
@@ -191,20 +166,10 @@ class VersionedTable:
     def update_where(
         self, condition: Column | str, assignments: Mapping[str, Column]
     ) -> Snapshot | None:
-        """Set columns where ``condition`` is true. It and all new values read the old row.
-
-        Each changed row costs two log entries, so if most rows change, all are written anew.
-        That is less to write, and leaves readers no removals to apply.
-        """
-        condition = F.expr(condition) if isinstance(condition, str) else condition
-        log = self.log()
-        rows = log.stored(log.state.current_id).all()
-        matched = rows.where(condition).count()
-        unchanged = log.state.row_count - matched
-        if matched <= unchanged:
-            return self._commit(log, "overwrite", edits.update(rows.where(condition), assignments))
-        entries = edits.rewrite(rows, condition, assignments)
-        return self._commit(log, "overwrite", entries, fresh=True, carried_over=unchanged)
+        """Set columns where ``condition`` is true. It and all new values read the old row."""
+        return self.edit(
+            "overwrite", lambda stored: edits.update(stored.all().where(condition), assignments)
+        )
 
     def update_from(
         self,
@@ -234,21 +199,17 @@ class VersionedTable:
         return self.edit("overwrite", entries, batch)
 
     def replace_partitions(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot | None:
-        """Replace the partitions for which ``rows`` has a row. The others are not even read."""
-        state = self.commits.latest()
-        if not state.partition_by:
+        """Replace the partitions for which ``rows`` has a row, without copying any old row.
+
+        The commit names their folders, which later reads then skip in the older segments.
+        """
+        if not self.commits.latest().partition_by:
             raise ValueError(f"the table at {self.location} has no partitions")
-        rows = edits.conform(rows, state.schema)
-        # One short name per partition folder, fewer than the file names that Spark lists anyway.
-        partition = F.to_json(F.struct(*state.partition_by))
-        delivered = partition.isin([row[0] for row in rows.select(partition).distinct().collect()])
-        return self.edit(
-            "overwrite", lambda stored: edits.replace(stored.all().where(delivered), rows), batch
-        )
+        return self._insert("overwrite", rows, batch, "partitions")
 
     def replace_all(self, rows: DataFrame, batch: Batch | None = None) -> Snapshot | None:
         """Make ``rows`` the whole content, without reading the old; always gives a snapshot."""
-        return self._insert("overwrite", rows, batch, fresh=True)
+        return self._insert("overwrite", rows, batch, "all")
 
     def drop_copies(self) -> Snapshot | None:
         """Delete all but one copy of each row, null equalling null."""
@@ -267,30 +228,35 @@ class VersionedTable:
         """Add a last column that is null in all stored rows. Makes no snapshot, moves no data."""
         state = self.commits.latest()
         _check_names([*state.schema.names, name])
-        self.commits.commit(replace(state, schema=with_columns(state.schema, **{name: kind})))
+        schema = with_columns(state.schema, **{name: kind})
+        self.commits.commit(state, definition_record(schema, state.partition_by))
 
     def rollback(self, snapshot_id: int) -> Snapshot:
-        """Go on from an earlier snapshot. No data moves, and the undone ones stay readable."""
-        state = self.commits.latest()
-        undone, redone = state.difference(state.current_id, snapshot_id)
-        state = state.with_snapshot(
+        """Go on from an earlier snapshot. No data moves, and the undone ones stay readable.
+
+        Their batches no longer count as applied, so the jobs that wrote them can be run again.
+        """
+        log = self.log()
+        counts = count_changes(log.differences([(log.state.current_id, snapshot_id)]))
+        snapshot = log.state.next_snapshot(
+            *counts.get(snapshot_id, (0, 0)),
             parent_id=snapshot_id,
             operation="rollback",
-            added_rows=sum(s.removals for s in undone) + sum(s.adds for s in redone),
-            removed_rows=sum(s.adds for s in undone) + sum(s.removals for s in redone),
-            segment=Segment(uuid4().hex),
             batch=None,
+            base_id=snapshot_id,
+            segment=Segment(uuid4().hex),
         )
-        return self.commits.commit(state).snapshots[-1]
+        self.commits.commit(log.state, snapshot_record(snapshot))
+        return snapshot
 
     def _insert(
-        self, operation: str, rows: DataFrame, batch: Batch | None, fresh: bool
+        self, operation: str, rows: DataFrame, batch: Batch | None, replacing: Replacing
     ) -> Snapshot | None:
-        """A write that needs no stored row, and so does not even list the table's files."""
+        """A write whose entries need no stored row."""
         log = self.log()
         if log.state.has_applied(batch):
             return None
-        return self._commit(log, operation, edits.insert(rows, log.state.schema), batch, fresh)
+        return self._commit(log, operation, edits.insert(rows, log.state.schema), batch, replacing)
 
     def _commit(
         self,
@@ -298,39 +264,61 @@ class VersionedTable:
         operation: str,
         entries: DataFrame,
         batch: Batch | None = None,
-        fresh: bool = False,
-        carried_over: int = 0,
+        replacing: Replacing = "nothing",
     ) -> Snapshot | None:
-        """Store ``entries`` as a snapshot on top of the latest, or of nothing if ``fresh``.
-
-        ``carried_over`` of the entries merely repeat old rows, and so do not count as changes.
-        """
-        state = log.state.with_progress(batch)
-        folder = log.new_folder()
-        try:
+        """Store ``entries`` as the next snapshot. Folders that no commit names are discarded."""
+        state = log.state
+        with ExitStack() as unnamed:
+            folder = log.new_folder()
+            unnamed.callback(folder.discard)
             segment = log.store(entries, folder)
-        except Exception:
-            folder.discard()
-            raise
-        if not (segment.adds or segment.removals or fresh):
-            folder.discard()
-            if batch is not None:
-                self.commits.commit(state)
-            return None
-        removed = state.row_count if fresh else segment.removals
-        state = state.with_snapshot(
-            parent_id=None if fresh else state.current_id,
-            operation=operation,
-            added_rows=segment.adds - carried_over,
-            removed_rows=removed - carried_over,
-            segment=segment,
-            batch=batch,
-        )
+            if not (segment.adds or segment.removals or replacing == "all"):
+                if batch is not None:
+                    self.commits.commit(state, idle_record(batch, state.current_id))
+                return None
+            removed = state.row_count if replacing == "all" else segment.removals
+            if replacing == "partitions":
+                segment = replace(segment, replaces=log.partitions(segment))
+                removed = log.count_rows(segment.replaces)
+            snapshot = state.next_snapshot(
+                added_rows=segment.adds,
+                removed_rows=removed,
+                parent_id=state.current_id,
+                operation=operation,
+                batch=batch,
+                base_id=None if replacing == "all" else state.current_id,
+                segment=segment,
+            )
+            if self.max_segments and len(state.layers(snapshot.base_id)) >= self.max_segments:
+                merged_folder = log.new_folder()
+                unnamed.callback(merged_folder.discard)
+                snapshot = _with_recent_merged(log, snapshot, merged_folder)
+                folder.discard()
+            # After any other failure the commit may have been stored, so its folder must stay.
+            overtaken = unnamed.pop_all()
         try:
-            return self.commits.commit(state).snapshots[-1]
+            self.commits.commit(state, snapshot_record(snapshot))
         except ConcurrentWriteError:
-            folder.discard()
+            overtaken.close()
             raise
+        return snapshot
+
+
+def _with_recent_merged(log: ChangeLog, snapshot: Snapshot, folder: OwnFolder) -> Snapshot:
+    """``snapshot`` with its segment and the next older ones stored as one.
+
+    A segment joins only if it is not much larger than the newer ones together. Each entry is thus
+    rewritten logarithmically often, and the bulk of the table hardly ever.
+    """
+    run, base_id = [snapshot.segment], snapshot.base_id
+    for layer in log.state.layers(snapshot.base_id):
+        gathered = sum(segment.adds + segment.removals for segment in run)
+        if len(run) > 1 and layer.segment.adds + layer.segment.removals > 2 * gathered:
+            break
+        run, base_id = [*run, layer.segment], layer.base_id
+    merged = log.store(log.merged(run).hint("rebalance"), folder)
+    replaces = tuple(sorted({name for segment in run for name in segment.replaces}))
+    return replace(snapshot, base_id=base_id, segment=replace(merged, replaces=replaces))
 
 
 def _check_names(names: Sequence[str]) -> None:

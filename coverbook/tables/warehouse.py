@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,15 @@ COLUMN_LIST_SCHEMA = schema_of(
 )
 
 
+@dataclass(frozen=True)
+class Pin:
+    """The name of a view that shows a table as of one snapshot."""
+
+    view: str
+    table: str
+    snapshot_id: int
+
+
 class Warehouse:
     """A folder of namespaces that separate applications can share without a catalog service."""
 
@@ -62,12 +72,21 @@ class Warehouse:
                 rows.append((name, position, field.name.lower(), kind, size))
         return from_rows(self.spark, rows, COLUMN_LIST_SCHEMA)
 
-    def register_views(self, namespace: str) -> None:
-        """Offer each table to Spark SQL as the views ``<table>`` and ``<table>_snapshots``."""
+    def query(self, namespace: str, statement: str, pins: Sequence[Pin] = ()) -> DataFrame:
+        """Run Spark SQL over the views ``<table>`` and ``<table>_snapshots``, and those pinned.
+
+        Every view shows its table as of now or of its snapshot, whatever is written afterwards.
+        """
+        views = {}
         for name in self.list_tables(namespace):
             table = self.table(namespace, name)
-            table.read().createOrReplaceTempView(name)
-            table.history().createOrReplaceTempView(f"{name}_snapshots")
+            views.setdefault(f"{name}_snapshots", table.history())
+            views[name] = table.read()
+        for pin in pins:
+            views[pin.view] = self.table(namespace, pin.table).read(pin.snapshot_id)
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return self.spark.sql(statement)
 
     def _check_exists(self, namespace: str) -> None:
         if not self._storage.exists(self._folder(namespace)):

@@ -69,6 +69,10 @@ def test_table_commands(command, tmp_path, small_dir):
     assert sorted(row.snapshot_id for row in command("snapshots", table, rows=True)) == [4, 5]
     statement = "SELECT ho_ten, (SELECT count(*) FROM masters_snapshots) AS n FROM masters"
     assert command("query", warehouse, statement, rows=True) == [("Chi", 2)]
+    pinned = command("query", warehouse, "SELECT * FROM old", "--pin", "old=masters@4", rows=True)
+    assert set(pinned) == set(command("read", table, "--snapshot", 4, rows=True))
+    assert len(command("back-up", table, tmp_path / "backup", rows=True)) == 2
+    assert len(command("refresh-summary", table, tmp_path / "summary", rows=True)) == 1
 
 
 def test_partitioned_table_commands(command, tmp_path):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverbook.plans.persons import intake, partitions, requests, snapshots
+from coverbook.plans.persons.summary import refresh_summary
 from coverbook.plans.persons.table import (
     append_batches,
     person_rows,
@@ -11,7 +12,7 @@ from coverbook.plans.persons.table import (
     sort_persons_by_name,
     work_table,
 )
-from coverbook.schemas import NAME, NUMBER, REQUEST_SCHEMA
+from coverbook.schemas import NAME, NUMBER, PERSON_SCHEMA, REQUEST_SCHEMA
 from coverbook.sources.inputs import Inputs
 from coverbook.tables import UnknownSnapshotError, VersionedTable, compact
 from tests.comparison import bag, stored_files, utc
@@ -68,6 +69,55 @@ def test_a_batch_that_fails_is_appended_by_the_next_run(inputs):
     assert bag(table.read()) == bag(person_rows(persons))
 
 
+def test_late_and_undone_batches_land_once(spark, small_dir):
+    persons = Inputs(spark, small_dir).persons()
+    table = work_table(persons.limit(0))
+    for delivered in (persons.where("batch_no <> 2"), persons, persons):
+        append_batches(table, delivered)
+    assert [snapshot.batch.number for snapshot in table.snapshots] == [1, 3, 4, 2]
+    table.rollback(1)
+    append_batches(table, persons)
+    assert bag(table.read()) == bag(table.read(4)) == bag(person_rows(persons))
+
+
+def test_a_delete_can_be_redone_after_a_rollback(inputs):
+    table = work_table(inputs.persons())
+    snapshots.delete_requested(table, inputs.requests())
+    table.rollback(1)
+    snapshots.delete_requested(table, inputs.requests())
+    assert bag(table.read()) == bag(table.read(2)) != bag(table.read(1))
+
+
+def test_requests_count_in_any_order_of_batches_and_after_a_rollback(spark, inputs, tmp_path):
+    table, ledger = work_table(inputs.persons().limit(0)), str(tmp_path)
+    batches = {
+        1: [("A", "insert", 1)],
+        3: [("A", "update", 3), ("B", "update", 9)],
+        4: [("C", "insert", 4)],
+        2: [("A", "update", 8), ("B", "delete", 2), ("D", "insert", 2)],
+    }
+    for batch_no, changes in batches.items():
+        requests.apply_requests(table, ledger, change_requests(spark, batch_no, *changes))
+    table.rollback(1)
+    requests.apply_requests(table, ledger, change_requests(spark, 2, *batches[2]))
+    expected = {"A": "update 8", "B": "update 9", "C": "insert 4", "D": "insert 2"}
+    for snapshot_id in (4, None):
+        assert sorted(table.read(snapshot_id).select(NUMBER, NAME).collect()) == [*expected.items()]
+
+
+def test_a_summary_is_refreshed_from_the_changes_alone(spark, tmp_path):
+    table = work_table(frame(spark, PERSON_SCHEMA, [{"ma_tinh": "01", "tuoi": 20}, {"tuoi": 999}]))
+    assert bag(refresh_summary(table, str(tmp_path))) == {(1, 1, 20.0): 1, (None, 1, None): 1}
+    counted = stored_files(table.location)
+    table.delete_where("tuoi = 999")
+    table.insert_values([("A", "An", "F", " 1", 30)])
+    for path in counted:
+        path.write_bytes(b"made unreadable for the test")
+    for _ in range(2):
+        assert refresh_summary(table, str(tmp_path)).collect() == [(1, 2, 25.0)]
+    assert counted and len(VersionedTable(spark, str(tmp_path)).snapshots) == 2
+
+
 def test_removing_copies_is_one_snapshot(inputs, as_if_large):
     table = work_table(inputs.persons())
     before = bag(table.read())

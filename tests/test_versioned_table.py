@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -16,14 +17,17 @@ from coverbook.sources.literals import from_rows
 from coverbook.tables import (
     Batch,
     ConcurrentWriteError,
+    Pin,
     UnknownSnapshotError,
     VersionedTable,
     Warehouse,
+    back_up,
     compact,
     edits,
     erase,
     maintenance,
 )
+from coverbook.tables.history import Segment, snapshot_record
 from tests.comparison import bag, stored_files
 
 SCHEMA = schema_of(key=TEXT, part=BIGINT, age=INT)
@@ -131,14 +135,93 @@ def test_random_writes_agree_with_a_multiset(spark, rows, table, seed):
     assert kept == {at: Counter(state) for at, state in states.items() if at >= 5}
 
 
-def test_an_update_of_most_rows_writes_each_row_once(table):
+def test_an_update_of_most_rows_keeps_its_parent_and_spares_other_partitions(rows, table):
+    table.append(rows([("K4", 1, 30)] * 14))
+    before = stored_files(table.location)
     snapshot = table.update_where("age > 22", {"age": F.col("age") + 1, "part": F.col("age")})
-    assert (snapshot.added_rows, snapshot.removed_rows, table.row_count()) == (4, 4, 6)
+    assert (snapshot.parent_id, snapshot.added_rows, snapshot.removed_rows) == (3, 18, 18)
     changed = [("K1", 25, 26), ("K1", 25, 26), (None, 40, 41), ("K10", 23, 24)]
-    assert bag(table.read()) == Counter([*changed, FIRST[2], SECOND[1]])
+    assert bag(table.read()) == Counter([*changed, FIRST[2], SECOND[1], *[("K4", 30, 31)] * 14])
     assert bag(table.read(2)) == Counter(FIRST + SECOND)
-    assert stored_keys(table).total() == 6 + 6
-    assert table.changes(since=2).agg(F.sum("copies")).first()[0] == 4 + 4
+    written = {path.parent.name for path in stored_files(table.location) - before}
+    assert written.isdisjoint({"part=2", "part=9"})
+    assert table.changes(since=3).agg(F.sum("copies")).first()[0] == 18 + 18
+
+
+def test_commits_do_not_grow_with_the_history(spark, table):
+    facts = {"parent_id": 1, "base_id": 1, "operation": "rollback", "segment": Segment("none")}
+    for number in range(200):
+        state = table.commits.latest()
+        snapshot = state.next_snapshot(0, 0, batch=Batch("feed", number), **facts)
+        table.commits.commit(state, snapshot_record(snapshot))
+    table.delete_where("key = 'K2'")
+    sizes = [path.stat().st_size for path in sorted(Path(table.location).glob("commits/*.json"))]
+    assert sizes[-1] < 1.1 * sizes[1]
+    assert VersionedTable(spark, table.location).history().count() == 203
+
+
+def test_merging_keeps_reads_to_few_files_and_every_state_right(spark, rows, tmp_path):
+    table = VersionedTable.create(spark, str(tmp_path), SCHEMA, max_segments=4)
+    states = [{f"K{at}": (f"K{at}", 0, 0) for at in range(500)}]
+    table.append(rows(list(states[0].values())).coalesce(1))
+    (bulk,) = table.read().inputFiles()
+    for batch in range(30):
+        new = (f"K{batch % 7}", batch, 1)
+        table.replace_keys(rows([new]).select("key"), rows([new]))
+        states.append(states[-1] | {new[0]: new})
+        assert bulk in (files := table.read().inputFiles()) and len(files) <= 7
+    for at in (5, 17, 31):
+        assert bag(table.read(at)) == Counter(states[at - 1].values())
+    changes = table.changes(since=1).select("snapshot_id", "change")
+    assert bag(changes) == Counter(product(range(2, 32), ["added", "removed"]))
+
+
+def test_a_rollback_frees_the_batches_of_jobs_but_not_those_of_streams(rows, table):
+    batches = [Batch("job", 1), Batch("stream", 1, redoable=False)]
+    for batch in batches:
+        table.append(rows(SECOND), batch)
+    table.append(rows([]), Batch("job", 2))
+    assert table.rollback(2).removed_rows == 4
+    redone = [table.append(rows(SECOND), batch) for batch in (*batches, Batch("job", 2))]
+    assert [snapshot is not None for snapshot in redone] == [True, False, True]
+
+
+def test_a_backup_copies_only_news_and_stands_alone(spark, rows, table, tmp_path, configure):
+    # Only the session knows this store, as it would an endpoint and its keys.
+    configure({"fs.viewfs.mounttable.vault.link./copies": (tmp_path / "vault").as_uri()})
+    location, folder = "viewfs://vault/copies/persons", str(tmp_path / "vault")
+    back_up(table, location)
+    first_files = stored_files(folder)
+    table.replace_partitions(rows([("K5", 1, 50)]))
+    table.add_column("job", TEXT)
+    back_up(table, location)
+    assert len(stored_files(folder) ^ first_files) == 1
+    everything = set(Path(folder).rglob("*"))
+    backup = back_up(table, location)
+    assert set(Path(folder).rglob("*")) == everything
+
+    history, states = table.history().collect(), [bag(table.read(at)) for at in (1, 2, 3)]
+    for path in stored_files(table.location):
+        path.write_bytes(b"made unreadable for the test")
+    assert backup.history().collect() == history
+    assert [bag(backup.read(at)) for at in (1, 2, 3)] == states
+    backup.delete_where("key = 'K5'")
+    with pytest.raises(ValueError, match="no backup"):
+        back_up(table, location)
+
+
+def test_a_pinned_view_ignores_later_writes(spark, rows, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create_namespace("ns")
+    table = warehouse.create_table("ns", "a", SCHEMA)
+    table.append(rows(FIRST))
+    table.append(rows(SECOND))
+    statement = "SELECT * FROM a EXCEPT ALL SELECT * FROM old"
+    news = warehouse.query("ns", statement, [Pin("old", "a", 1)])
+    table.delete_where("true")
+    assert bag(news) == Counter(SECOND)
+    with pytest.raises(UnknownSnapshotError):
+        warehouse.query("ns", statement, [Pin("old", "a", 9)])
 
 
 def test_a_write_that_touches_no_row_makes_no_snapshot(rows, table):
@@ -218,12 +301,17 @@ def test_the_later_of_two_writers_loses_cleanly(spark, rows, table):
 
 
 def test_other_partitions_are_neither_read_nor_written(rows, table):
-    others = {path for path in stored_files(table.location) if path.parent.name != "part=1"}
-    for path in others:
-        path.write_bytes(b"made unreadable for the test")
-    table.replace_partitions(rows([("K5", 1, 50)]))
+    table.delete_where("age IN (22, 23, 40)")
+    table.update_where("true", {"age": F.lit(7)})
+    before = stored_files(table.location)
+    for path in before:
+        if path.parent.name != "part=1":
+            path.write_bytes(b"made unreadable for the test")
+    assert table.read().where("part = 1").collect() == [("K1", 1, 7)] * 2
+    assert table.replace_partitions(rows([("K5", 1, 50)])).removed_rows == 2
     assert table.read().where("part = 1").collect() == [("K5", 1, 50)]
-    assert {path for path in stored_files(table.location) if path.parent.name != "part=1"} == others
+    (written,) = stored_files(table.location) - before
+    assert pq.ParquetFile(written).read()["key"].to_pylist() == ["K5"]
 
 
 def test_compaction_merges_files_and_frees_expired_rows(rows, table):
@@ -250,6 +338,17 @@ def test_erasure_reaches_every_file(rows, table):
     assert [row.total_rows for row in table.history().collect()] == [2, 4, 4]
 
 
+def test_erasure_spares_other_segments_and_the_history_adds_up(rows, table):
+    table.replace_partitions(rows([("K3", 1, 50)]))
+    table.rollback(2)
+    first_files = set(table.read(1).inputFiles())
+    erase(table, rows([("K3", 0, 0), ("K10", 0, 0)]).select("key"))
+    assert set(table.read(1).inputFiles()) == first_files
+    assert bag(table.read(3)) == Counter(FIRST[2:]) and stored_keys(table).total() == 4
+    figures = table.history().select("added_rows", "removed_rows", "total_rows")
+    assert figures.collect() == [(4, 0, 4), (0, 0, 4), (0, 2, 2), (2, 0, 4)]
+
+
 @pytest.mark.parametrize("failing_folder", ["spare", "log"])
 def test_maintenance_can_fail_halfway_and_be_rerun(rows, table, monkeypatch, failing_folder):
     write = parquet.write_parquet
