@@ -17,6 +17,7 @@ from coverbook.schemas import MASTER_SCHEMA, NUMBER, RECORD_SCHEMA, WORKER
 from coverbook.sources.buckets import BucketedDataset
 from coverbook.sources.csv import read_csv
 from coverbook.sources.deliveries import restore_files
+from coverbook.sources.files import Storage
 from coverbook.sources.inputs import Inputs
 from coverbook.sources.parquet import read_parquet, write_parquet
 from coverbook.sources.scratch import scratch_path
@@ -27,6 +28,9 @@ logger = logging.getLogger(__name__)
 HALF_YEARS = (date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1), date(2025, 1, 1))
 _PUBLISHER = "master-loads"
 
+# Tells a stream that a bronze dataset is not its own. Parquet readers pass over this name.
+FULL_LOAD_FILE = "_full_load"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -58,7 +62,9 @@ def load_bronze(spark: SparkSession, source: str, target: str, **dialect: str) -
     For object storage, pass a session that was built with the store's endpoint and credentials.
     """
     records = read_csv(spark, source, RECORD_SCHEMA, **dialect)
-    return _load(records, lambda masters: write_parquet(masters, target))
+    report = _load(records, lambda masters: write_parquet(masters, target))
+    Storage(spark, target).create_text(f"{target}/{FULL_LOAD_FILE}", "")
+    return report
 
 
 def publish_masters(table: VersionedTable, records: DataFrame, cutoff: date) -> None:

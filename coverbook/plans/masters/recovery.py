@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
 from time import sleep
 from uuid import uuid4
 
@@ -18,6 +19,7 @@ from coverbook.sources.inputs import Inputs
 from coverbook.sources.scratch import scratch_path
 
 _POLL_SECONDS = 0.02
+_ATTEMPTS = 5
 
 
 def summarize_buckets(masters: DataFrame) -> DataFrame:
@@ -41,9 +43,15 @@ def cancel_once_writing(spark: SparkSession, target: str, load: Callable[[], obj
         context.setJobGroup(group, f"load to {target}, to be cancelled")
         load()
 
+    def is_writing() -> bool:
+        """Committers differ in where tasks put their files, but it is no folder of the result."""
+        names = (name for name in storage.list_names(target) if name not in before)
+        return any(storage.holds_files(f"{target}/{name}") for name in names)
+
+    before = set(storage.list_names(target))
     with ThreadPoolExecutor(max_workers=1) as pool:
         running = pool.submit(run)
-        while not storage.list_names(f"{target}/_temporary/0"):
+        while not is_writing():
             if wait([running], timeout=_POLL_SECONDS).done:
                 running.result()
                 return False
@@ -56,12 +64,15 @@ def rerun_bucketed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancel the CSV load while it replaces the archive's masters, rerun it, and sum it up.
 
     The figures equal those of an undisturbed load: nothing stale, partial or doubled remains.
+    If the load has rows to write but is never caught at it, the drill proves nothing and fails.
     """
     dataset = master_buckets(spark, scratch_path(spark, "masters"))
     dataset.replace(clean_masters(spark, data_dir))
     source = restore_files(Inputs(spark, data_dir).csv_lines())
-    cancel_once_writing(spark, dataset.uri, lambda: load_bucketed(spark, source, dataset.uri))
-    load_bucketed(spark, source, dataset.uri)
+    load = partial(load_bucketed, spark, source, dataset.uri)
+    interrupted = any(cancel_once_writing(spark, dataset.uri, load) for _ in range(_ATTEMPTS))
+    if load().clean_rows and not interrupted:
+        raise RuntimeError(f"the load ended {_ATTEMPTS} times before it could be interrupted")
     return summarize_buckets(dataset.read())
 
 

@@ -47,9 +47,10 @@ def merge_delivery(dataset: BucketedDataset, records: DataFrame) -> None:
     """Add the delivery's unknown numbers, and replace masters by strictly newer records.
 
     The winners are found from three columns of the stored rows, and only buckets that have one
-    are rewritten. Merging a delivery again therefore writes nothing.
+    are rewritten. Merging a delivery again therefore writes nothing. A dataset that a load or a
+    stream has written follows other rules, and is refused.
     """
-    dataset.publish_saved()
+    dataset.recover()
     masters = build_unique_masters(records).withColumn("origin", F.lit("delivery"))
     with staged(masters) as delivered:
         stamp = F.struct(*RECORD_RECENCY)
@@ -57,7 +58,7 @@ def merge_delivery(dataset: BucketedDataset, records: DataFrame) -> None:
         compared = delivered.join(stored, NUMBER, "left")
         newer = compared.where(F.isnull("stored") | (stamp > F.col("stored"))).drop("stored")
         with staged(newer) as winners:
-            dataset.upsert(winners, on=NUMBER)
+            dataset.upsert(winners)
 
 
 def look_up(dataset: BucketedDataset, numbers: Sequence[str]) -> DataFrame:

@@ -10,13 +10,13 @@ from coverbook.functions.buckets import BUCKET, BUCKET_COUNT, hash_bucket
 from coverbook.schemas import INT, with_columns
 from coverbook.sources.files import Storage
 from coverbook.sources.literals import empty_frame
-from coverbook.sources.parquet import read_parquet, write_parquet, write_spare
+from coverbook.sources.parquet import holds_dataset, read_parquet, write_parquet
 from coverbook.sources.sizing import group_by_folder
 
 # Parquet readers pass over names that start with an underscore.
-_BUCKET_COUNT_FILE = "_bucket_count"
-_SPARE_FOLDER = "_spare"
-_UNPUBLISHED_FILE = "_unpublished_buckets"
+_LAYOUT_FILE = "_layout"
+# Where Spark gathers the new partitions of a dynamic overwrite before it swaps them in.
+_STAGED_BUCKETS = f".spark-staging-*/{BUCKET}=*"
 
 
 class BucketedDataset:
@@ -51,8 +51,7 @@ class BucketedDataset:
         schema = with_columns(self.schema, **{BUCKET: INT})
         if buckets is None:
             return read_parquet(self.spark, self.uri, schema)
-        if (stored_count := self._stored_bucket_count()) not in (None, self.bucket_count):
-            raise ValueError(f"{self.uri} has {stored_count} buckets, not {self.bucket_count}")
+        self.check_layout(for_writing=False)
         wanted = {f"{BUCKET}={bucket}" for bucket in buckets}
         names = wanted.intersection(self._storage.list_names(self.uri))
         if not names:
@@ -63,57 +62,58 @@ class BucketedDataset:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole dataset, along with anything an interrupted write has left."""
         write_parquet(self._arranged(rows), self.uri, [BUCKET])
-        self._note_bucket_count()
+        self._note_layout()
 
-    def upsert(self, rows: DataFrame, on: str, withdrawn: DataFrame | None = None) -> None:
-        """Add ``rows``, and drop the stored rows whose ``on`` is in them or in ``withdrawn``.
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ``rows`` in place of the stored rows with their keys.
 
-        Rows that agree in ``on`` must agree in the key. Only the buckets concerned are read and
-        rewritten, and repeating a call changes no row. Their new content is saved before Spark
-        swaps them one by one, so a stop at any point loses nothing: the next call finishes it.
+        Only the buckets concerned are read and written, once, and repeating a call changes no row.
         """
-        self.publish_saved()
-        identity = sorted({on, self.key})
-        leaving = rows.select(identity)
-        if withdrawn is not None:
-            leaving = leaving.union(withdrawn.select(identity))
-        buckets = self.buckets_of(leaving)
-        if not buckets:
+        self.recover()
+        if buckets := self.buckets_of(rows):
+            staying = self.read(buckets).join(rows.select(self.key), self.key, "left_anti")
+            self._overwrite(staying.select(self.schema.names).union(rows.select(self.schema.names)))
+
+    def refresh(self, buckets: Collection[int], source: DataFrame) -> None:
+        """Make the given buckets hold their part of ``source``, which is stored elsewhere."""
+        self.check_layout()
+        content = source.where(hash_bucket(self.key, self.bucket_count).isin(sorted(buckets)))
+        self._overwrite(content)
+        # A dynamic overwrite passes over buckets whose new content is empty.
+        for bucket in set(buckets) - self.buckets_of(content):
+            if self._storage.exists(folder := f"{self.uri}/{BUCKET}={bucket}"):
+                write_parquet(empty_frame(self.spark, self.schema), folder)
+
+    def recover(self) -> None:
+        """Put in place a bucket that was just being swapped when its writer was killed."""
+        self.check_layout()
+        for staged in self._storage.find(self.uri, _STAGED_BUCKETS):
+            if not self._storage.exists(folder := f"{self.uri}/{staged.split('/')[1]}"):
+                self._storage.move(f"{self.uri}/{staged}", folder)
+
+    def check_layout(self, for_writing: bool = True) -> None:
+        """Raise unless what is stored has these buckets, and for writing these very columns."""
+        if not self._storage.exists(path := f"{self.uri}/{_LAYOUT_FILE}"):
+            if holds_dataset(self.spark, self.uri):
+                raise ValueError(f"{self.uri} holds data that is not known to be in buckets")
             return
-        staying = self.read(buckets).join(leaving.select(on), on, "left_anti")
-        content = staying.select(self.schema.names).union(rows.select(self.schema.names))
-        spare = write_spare(content, f"{self.uri}/{_SPARE_FOLDER}")
-        self._storage.create_text(f"{spare.path}/{_UNPUBLISHED_FILE}", json.dumps(sorted(buckets)))
-        self.publish_saved()
-        spare.discard()
-
-    def publish_saved(self) -> None:
-        """Publish the content that an upsert has saved but not yet put in place, if any."""
-        for name in self._storage.list_names(f"{self.uri}/{_SPARE_FOLDER}"):
-            spare = f"{self.uri}/{_SPARE_FOLDER}/{name}"
-            note = f"{spare}/{_UNPUBLISHED_FILE}"
-            if "=" in name and self._storage.exists(note):
-                buckets = set(json.loads(self._storage.read_text(note)))
-                self._overwrite(buckets, read_parquet(self.spark, spare, self.schema))
-                self._storage.move(note, f"{note}.done")
-
-    def _overwrite(self, buckets: set[int], content: DataFrame) -> None:
+        stored = json.loads(self._storage.read_text(path))
+        if stored["buckets"] != self.bucket_count:
+            raise ValueError(f"{self.uri} has {stored['buckets']} buckets, not {self.bucket_count}")
+        if for_writing and (differing := set(stored["columns"]) ^ set(self.schema.names)):
+            raise ValueError(f"{self.uri} belongs to another job: {sorted(differing)} differ")
+
+    def _overwrite(self, content: DataFrame) -> None:
+        self._note_layout()
         writer = self._arranged(content).write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(BUCKET).parquet(self.uri)
-        # A dynamic overwrite passes over buckets whose new content is empty.
-        for bucket in buckets - self.buckets_of(content):
-            write_parquet(empty_frame(self.spark, self.schema), f"{self.uri}/{BUCKET}={bucket}")
-        self._note_bucket_count()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         bucket = hash_bucket(self.key, self.bucket_count).alias(BUCKET)
         bucketed = rows.select(*self.schema.names, bucket)
         return group_by_folder(bucketed, [BUCKET]).sortWithinPartitions(BUCKET, self.key)
 
-    def _stored_bucket_count(self) -> int | None:
-        path = f"{self.uri}/{_BUCKET_COUNT_FILE}"
-        return int(self._storage.read_text(path)) if self._storage.exists(path) else None
-
-    def _note_bucket_count(self) -> None:
-        if self._stored_bucket_count() is None:
-            self._storage.create_text(f"{self.uri}/{_BUCKET_COUNT_FILE}", str(self.bucket_count))
+    def _note_layout(self) -> None:
+        if not self._storage.exists(path := f"{self.uri}/{_LAYOUT_FILE}"):
+            layout = {"buckets": self.bucket_count, "columns": self.schema.names}
+            self._storage.create_text(path, json.dumps(layout))

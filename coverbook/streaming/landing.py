@@ -1,6 +1,9 @@
 """Landing raw records in append-only Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +19,9 @@ from coverbook.tables import Batch
 
 LANDED_SCHEMA = with_columns(RECORD_SCHEMA, file_name=TEXT)
 
+# A batch's ids are described by up to 2^6 + 1 ranges.
+_RANGE_BITS = 6
+
 
 def start_file_landing(files: DataFrame, target: str, runner: Runner) -> StreamingQuery:
     """Append the rows of each new file of a :func:`csv_stream` once, with its ``file_name``."""
@@ -27,13 +33,12 @@ def start_unique_landing(records: DataFrame, target: str, runner: Runner) -> Str
 
     The table itself is the memory, so there is no ever-growing stream state, and a batch that is
     redelivered, even after half a commit, adds only what is missing. Of the table only the ids
-    are read, and only in the batch's range, which row-group statistics narrow to recent files.
+    are read, and by row-group statistics only in the ranges that the batch has ids in.
     """
 
     def land(rows: DataFrame, _: Batch) -> None:
-        least, greatest = rows.agg(F.min("id"), F.max("id")).first()
         landed = read_parquet(rows.sparkSession, target, rows.schema).select("id")
-        nearby = landed.where(F.col("id").between(F.lit(least), F.lit(greatest)))
+        nearby = landed.where(_in_id_ranges(rows))
         new = latest_per_key(rows, ["id"], ["id"]).join(nearby, "id", "left_anti")
         new.select(rows.columns).write.mode("append").parquet(target)
 
@@ -69,3 +74,11 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive into a raw table that holds each record once, and return that table."""
     records = Inputs(spark, data_dir).records()
     return read_parquet(spark, replay_rows(records, start_unique_landing), records.schema)
+
+
+def _in_id_ranges(rows: DataFrame) -> Column:
+    """A filter that covers the ids of ``rows`` tightly, so that an old repeat adds only itself."""
+    least, greatest = rows.agg(F.min("id"), F.max("id")).first()
+    ignored_bits = max(0, ((greatest or 0) - (least or 0)).bit_length() - _RANGE_BITS)
+    ranges = rows.groupBy(F.shiftright("id", ignored_bits)).agg(F.min("id"), F.max("id")).collect()
+    return reduce(or_, (F.col("id").between(low, high) for _, low, high in ranges), F.lit(False))

@@ -1,4 +1,12 @@
-"""Keeping a Parquet dataset of masters current while records arrive."""
+"""Keeping a Parquet dataset of masters current while records arrive.
+
+A stream remembers every number's newest record, valid or not, in a versioned table beside its
+checkpoint. A newer record without a worker id thus withdraws the master, and a late older one does
+not bring it back. The dataset is only ever written from that table, so a stop halfway through
+loses nothing: the batch is delivered again, and the dataset is written again.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,27 +15,29 @@ from pyspark.sql.streaming import StreamingQuery
 from coverbook.functions.buckets import BUCKET, BUCKET_COUNT
 from coverbook.operators.cleaning import require, trim_columns
 from coverbook.plans.masters.cleaning import MASTER_ORDER, finish_masters
+from coverbook.plans.masters.loads import FULL_LOAD_FILE
 from coverbook.schemas import (
     BIGINT,
     MASTER_SCHEMA,
     NUMBER,
     RECORD_COLUMNS,
-    TEXT,
+    RECORD_SCHEMA,
     WORKER,
     with_columns,
 )
 from coverbook.sources.buckets import BucketedDataset
+from coverbook.sources.files import Storage
 from coverbook.sources.inputs import Inputs
+from coverbook.sources.parquet import holds_dataset, read_parquet, write_parquet
+from coverbook.sources.scratch import staged
 from coverbook.streaming.replay import replay_csv_files, replay_rows
-from coverbook.streaming.runner import Runner
-from coverbook.tables import Batch
+from coverbook.streaming.runner import Runner, live_table
+from coverbook.tables import Batch, VersionedTable, edits
+from coverbook.tables.changelog import StoredRows
 
-# The number as it was filed, before trimming, which is what identifies a master.
-FILED_NUMBER = "filed_number"
-LIVE_MASTER_SCHEMA = with_columns(MASTER_SCHEMA, filed_number=TEXT, rows_seen=BIGINT)
+LIVE_MASTER_SCHEMA = with_columns(MASTER_SCHEMA, rows_seen=BIGINT)
 
-# Bronze is scanned and not looked up in, so it does with fewer buckets and larger files.
-BRONZE_BUCKETS = 16
+_NEWEST_SCHEMA = with_columns(RECORD_SCHEMA, rows_seen=BIGINT)
 
 
 def live_masters(spark: SparkSession, uri: str, buckets: int = BUCKET_COUNT) -> BucketedDataset:
@@ -38,33 +48,39 @@ def live_masters(spark: SparkSession, uri: str, buckets: int = BUCKET_COUNT) ->
 def start_masters(
     records: DataFrame, target: str, runner: Runner, buckets: int = BUCKET_COUNT
 ) -> StreamingQuery:
-    """Make ``target`` equal, after each batch, to a full load of all records so far.
+    """Make ``target`` equal, after each batch, to a bucketed load of all records so far.
 
-    The stream's state is every number's newest record, valid or not. A newer record without a
-    worker id thus withdraws the master, and a late older one does not bring it back. Only the
-    buckets of the numbers in a batch are rewritten.
+    Each master also has the ``rows_seen`` of its number. Only the buckets of the numbers in a
+    batch are written. A dataset that this stream has not started is refused.
     """
     dataset = live_masters(records.sparkSession, target, buckets)
-    newest = F.max_by(F.struct(*RECORD_COLUMNS), F.struct(*MASTER_ORDER))
-    numbers = require(records, [NUMBER]).groupBy(F.col(NUMBER).alias(FILED_NUMBER))
-    numbers = numbers.agg(newest.alias("newest"), F.count("*").alias("rows_seen"))
 
-    def publish(changed: DataFrame, _: Batch) -> None:
-        withdrawn = trim_columns(changed.where(F.isnull(WORKER)), [NUMBER])
-        dataset.upsert(finish_masters(changed), FILED_NUMBER, withdrawn)
+    def publish(masters: DataFrame, arrived: DataFrame) -> None:
+        dataset.refresh(dataset.buckets_of(trim_columns(arrived, [NUMBER])), masters)
 
-    return runner.each_update(numbers.select("newest.*", FILED_NUMBER, "rows_seen"), publish)
+    return _track_newest(records, target, runner, publish)
 
 
 def start_bronze(records: DataFrame, target: str, runner: Runner) -> StreamingQuery:
-    """As :func:`start_masters`, in the coarser layout of the bronze dataset."""
-    return start_masters(records, target, runner, BRONZE_BUCKETS)
+    """Make ``target`` equal, after each batch, to a bronze load of all records so far.
+
+    Bronze has no partitions, so every batch writes all of it; frequent small batches are better
+    served by :func:`start_masters`. A dataset that this stream has not started is refused.
+    """
+    storage = Storage(records.sparkSession, target)
+
+    def publish(masters: DataFrame, _: DataFrame) -> None:
+        if storage.exists(f"{target}/{FULL_LOAD_FILE}"):
+            raise ValueError(f"{target} has been replaced by a full load")
+        write_parquet(masters.select(MASTER_SCHEMA.names), target)
+
+    return _track_newest(records, target, runner, publish)
 
 
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered CSV files into the bronze masters, and return the final dataset."""
     target = replay_csv_files(Inputs(spark, data_dir).csv_lines(), start_bronze)
-    return live_masters(spark, target, BRONZE_BUCKETS).read().select(MASTER_SCHEMA.names)
+    return read_parquet(spark, target, MASTER_SCHEMA)
 
 
 def stream_bucketed_masters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +88,34 @@ def stream_bucketed_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     target = replay_rows(Inputs(spark, data_dir).records(), start_masters)
     masters = live_masters(spark, target).read()
     return masters.select("id", WORKER, NUMBER, "created_at", "rows_seen", BUCKET)
+
+
+def _track_newest(
+    records: DataFrame, target: str, runner: Runner, publish: Callable[[DataFrame, DataFrame], None]
+) -> StreamingQuery:
+    """After each batch, pass all masters and the batch's newest records to ``publish``."""
+    spark, location = records.sparkSession, f"{runner.checkpoint}/newest"
+    if not VersionedTable(spark, location).commits.started() and holds_dataset(spark, target):
+        raise ValueError(f"{target} holds a dataset that this stream has not written")
+    newest = live_table(spark, location, _NEWEST_SCHEMA)
+
+    def absorb(rows: DataFrame, batch: Batch) -> None:
+        with staged(_newest(rows.withColumn("rows_seen", F.lit(1))), spark) as arrived:
+
+            def entries(stored: StoredRows) -> DataFrame:
+                # The table has one row per number, so this join has no hot key.
+                known = stored.all().join(arrived.select(NUMBER), NUMBER, "left_semi")
+                contenders = known.select(arrived.columns).union(arrived)
+                return edits.replace(known.select(stored.added.columns), _newest(contenders))
+
+            newest.edit("overwrite", entries, batch)
+            publish(finish_masters(newest.read()), arrived)
+
+    return runner.each_batch(require(records, [NUMBER]), absorb)
+
+
+def _newest(records: DataFrame) -> DataFrame:
+    """Each number's newest record, with the sum of its ``rows_seen``."""
+    newest = F.max_by(F.struct(*RECORD_COLUMNS), F.struct(*MASTER_ORDER)).alias("newest")
+    numbers = records.groupBy(NUMBER).agg(newest, F.sum("rows_seen").alias("rows_seen"))
+    return numbers.select("newest.*", "rows_seen")

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +14,9 @@ from coverbook.operators.skew import lookup_join
 from coverbook.operators.temporal import number_islands
 from coverbook.schemas import BIGINT, NUMBER, TEXT, TIME, WORKER, schema_of
 from coverbook.sources.inputs import Inputs
-from coverbook.sources.scratch import materialize
+from coverbook.sources.scratch import materialize_bucketed, staged
 from coverbook.streaming.replay import StreamJob, replay_rows
-from coverbook.streaming.runner import Runner
+from coverbook.streaming.runner import Runner, live_table
 from coverbook.tables import Batch, VersionedTable, edits
 from coverbook.tables.changelog import StoredRows
 
@@ -33,7 +33,7 @@ def start_hourly_figures(records: DataFrame, target: str, runner: Runner) -> Str
         F.count_if(F.isnull(WORKER)).alias("no_worker_rows"),
         F.count_if(F.col("is_errors") == 1).alias("flagged_rows"),
     )
-    table = VersionedTable.create(records.sparkSession, target, hours.schema, if_not_exists=True)
+    table = live_table(records.sparkSession, target, hours.schema)
     return runner.upsert_into(hours, table, "hour_start")
 
 
@@ -46,7 +46,7 @@ def start_bursts(
     burst of any size stays in the table, where a late row can still extend it or join it to the
     next, and a batch writes only the bursts that it changes.
     """
-    table = VersionedTable.create(records.sparkSession, target, BURST_SCHEMA, if_not_exists=True)
+    table = live_table(records.sparkSession, target, BURST_SCHEMA)
 
     def extend(rows: DataFrame, batch: Batch) -> None:
         table.edit("overwrite", lambda stored: _burst_entries(stored, rows, gap), batch)
@@ -58,14 +58,19 @@ def start_bursts(
 def start_unregistered_alerts(
     records: DataFrame, target: str, runner: Runner, persons: DataFrame
 ) -> StreamingQuery:
-    """Append an alert for each record whose trimmed number ``persons`` lacks at the start."""
+    """Append an alert for each record whose trimmed number ``persons`` lacks at the start.
+
+    The registered numbers are stored in sorted buckets once, so no batch shuffles them again.
+    """
     number = non_blank(NUMBER).alias(NUMBER)
-    registered = materialize(persons.select(number).distinct(), "registered-numbers")
+    registered = materialize_bucketed(persons.select(number).distinct(), NUMBER, "registered")
     numbered = require(records.select("id", WORKER, number, "created_at"), [NUMBER])
     table = VersionedTable.create(records.sparkSession, target, numbered.schema, if_not_exists=True)
 
     def alert(rows: DataFrame, batch: Batch) -> None:
-        table.append(lookup_join(rows, registered, [NUMBER], "left_anti"), batch)
+        strangers = rows.select(NUMBER).distinct().join(registered, NUMBER, "left_anti")
+        with staged(strangers) as unknown:
+            table.append(lookup_join(rows, unknown, [NUMBER], "left_semi"), batch)
 
     return runner.each_batch(numbered, alert)
 
@@ -103,10 +108,23 @@ def _burst_entries(stored: StoredRows, rows: DataFrame, gap: timedelta) -> DataF
     singles = rows.select(NUMBER, "created_at", "created_at", F.lit(1)).toDF(*BURST_SCHEMA.names)
     # Rows in one slot of the gap's length belong together, so even a storm shrinks to its slots.
     slots = singles.groupBy(NUMBER, floor_time("first_at", gap).alias("slot")).agg(*totals)
-    known = stored.matching(rows.select(NUMBER).distinct(), [NUMBER], "left_semi")
+    known = _within_reach(stored, rows, gap)
     pieces = known.unionByName(slots, allowMissingColumns=True)
     pieces = number_islands(pieces, [NUMBER], "first_at", "last_at", F.lit(gap))
     has_news = F.count("slot").over(Window.partitionBy(NUMBER, "island")) > 0
     changed = pieces.withColumn("has_news", has_news).where("has_news")
     outgrown = changed.where(F.isnull("slot")).select(known.columns)
     return edits.replace(outgrown, changed.groupBy(NUMBER, "island").agg(*totals).drop("island"))
+
+
+def _within_reach(stored: StoredRows, rows: DataFrame, gap: timedelta) -> DataFrame:
+    """The bursts near the times of their number's rows. The batch's span also prunes the scan."""
+    span = [F.min("created_at").alias("earliest"), F.max("created_at").alias("latest")]
+
+    def near(earliest: Column, latest: Column) -> Column:
+        return (F.col("last_at") >= earliest - gap) & (F.col("first_at") <= latest + gap)
+
+    ends = rows.agg(*span).select(F.unix_micros("earliest"), F.unix_micros("latest")).first()
+    recent = stored.where(near(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)))
+    bursts = recent.matching(rows.groupBy(NUMBER).agg(*span), [NUMBER], "inner")
+    return bursts.where(near(F.col("earliest"), F.col("latest"))).drop("earliest", "latest")

@@ -20,7 +20,7 @@ from coverbook.schemas import (
 )
 from coverbook.sources.inputs import Inputs
 from coverbook.streaming.replay import replay_rows
-from coverbook.streaming.runner import Runner
+from coverbook.streaming.runner import Runner, live_table
 from coverbook.tables import VersionedTable
 
 PERSON_STATE_SCHEMA = with_columns(
@@ -51,9 +51,7 @@ def start_person_states(requests: DataFrame, target: str, runner: Runner) -> Str
     )
     latest = F.max_by(state, F.struct(*REQUEST_RECENCY)).alias("latest")
     states = actionable(requests).groupBy(NUMBER).agg(latest).select(NUMBER, "latest.*")
-    table = VersionedTable.create(
-        requests.sparkSession, target, PERSON_STATE_SCHEMA, if_not_exists=True
-    )
+    table = live_table(requests.sparkSession, target, PERSON_STATE_SCHEMA)
     return runner.upsert_into(states, table, NUMBER)
 
 

@@ -7,23 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from coverbook.sources.csv import DELIVERY_FILES
+from coverbook.sources.csv import scan_deliveries
 from coverbook.sources.scratch import staged
 from coverbook.tables import Batch, VersionedTable
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
+# A table that a stream edits rests on this many segments at most, however many batches it has had.
+LIVE_SEGMENTS = 8
+
 
 def csv_stream(spark: SparkSession, inbox: str, schema: StructType, **options: str) -> DataFrame:
     """The typed rows of the delivery files that appear under ``inbox``."""
-    return _watcher(spark, schema, DELIVERY_FILES | options).csv(inbox)
+    return scan_deliveries(_watcher(spark), inbox, schema, options)
 
 
 def parquet_stream(
     spark: SparkSession, inbox: str, schema: StructType, **options: str
 ) -> DataFrame:
     """The rows of the Parquet files that appear under ``inbox``."""
-    return _watcher(spark, schema, options).parquet(inbox)
+    return _watcher(spark).schema(schema).options(**options).parquet(inbox)
+
+
+def live_table(spark: SparkSession, location: str, schema: StructType) -> VersionedTable:
+    """Open or create a table for a stream that edits it with every batch."""
+    return VersionedTable.create(
+        spark, location, schema, if_not_exists=True, max_segments=LIVE_SEGMENTS
+    )
 
 
 @dataclass(frozen=True)
@@ -44,20 +54,14 @@ class Runner:
         """Pass each batch to ``handle`` with a name that stays the same if it is redelivered."""
         return self._start(self._writer(rows), handle)
 
-    def each_update(self, aggregates: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Pass the aggregates that each batch changes to ``handle``, which may read them often."""
+    def upsert_into(self, aggregates: DataFrame, table: VersionedTable, key: str) -> StreamingQuery:
+        """Keep ``table`` equal to an aggregation by ``key``, writing only the changed rows."""
 
-        def handle_staged(changed: DataFrame, batch: Batch) -> None:
+        def upsert(changed: DataFrame, batch: Batch) -> None:
             with staged(changed, aggregates.sparkSession) as rows:
-                handle(rows, batch)
-
-        return self._start(self._writer(aggregates).outputMode("update"), handle_staged)
+                table.replace_keys(rows.select(key), rows, batch)
 
-    def upsert_into(self, aggregates: DataFrame, table: VersionedTable, key: str) -> StreamingQuery:
-        """Keep ``table`` equal to an aggregation by ``key``, writing only the changed rows."""
-        return self.each_update(
-            aggregates, lambda rows, batch: table.replace_keys(rows.select(key), rows, batch)
-        )
+        return self._start(self._writer(aggregates).outputMode("update"), upsert)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
@@ -69,12 +73,11 @@ class Runner:
         def handle_named(rows: DataFrame, number: int) -> None:
             # The query id lives as long as the checkpoint, and so do the batch numbers.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, Batch(f"stream-{query_id or self.checkpoint}", number))
+            handle(rows, Batch(f"stream-{query_id or self.checkpoint}", number, redoable=False))
 
         return writer.foreachBatch(handle_named).start()
 
 
-def _watcher(spark: SparkSession, schema: StructType, options: dict[str, str]) -> DataStreamReader:
+def _watcher(spark: SparkSession) -> DataStreamReader:
     # By default Spark passes over a file that is a week older than the newest it has seen.
-    patient = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**patient | options)
+    return spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")

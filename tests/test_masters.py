@@ -3,16 +3,16 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from coverbook.functions.buckets import BUCKET
-from coverbook.plans.masters import loads, serving
+from coverbook.plans.masters import loads, recovery, serving
 from coverbook.plans.masters.cleaning import build_masters, build_unique_masters
 from coverbook.plans.masters.recovery import cancel_once_writing
 from coverbook.schemas import MASTER_SCHEMA, NUMBER, RECORD_SCHEMA, WORKER
 from coverbook.sources.csv import read_csv
 from coverbook.sources.deliveries import HEADER
-from coverbook.sources.parquet import write_parquet
 from coverbook.tables import VersionedTable
 from tests.comparison import bag, stored_files, utc
 from tests.odd_tables import csv_line, frame
@@ -129,21 +129,50 @@ def test_a_failed_upsert_leaves_the_buckets_as_they_were(spark, target):
     before = stored_files(target)
     with pytest.raises(Exception, match="disk full"):
         failing = F.raise_error("disk full").cast("string")
-        dataset.upsert(masters.withColumn("ma_cd", failing), NUMBER)
+        dataset.upsert(masters.withColumn("ma_cd", failing))
     assert stored_files(target) == before
 
 
-def test_a_merge_that_stops_while_swapping_buckets_loses_nothing(spark, target, monkeypatch):
-    dataset = serving.unique_master_buckets(spark, target, buckets=1)
-    serving.store_archive(dataset, records(spark, (1, "A", None), (2, "B", None)))
+def test_an_upsert_writes_the_rows_of_its_buckets_once(spark, target, monkeypatch):
+    dataset = loads.master_buckets(spark, target, buckets=4)
+    masters = build_masters(records(spark, *[(at, f"N{at}", None) for at in range(40)]))
+    dataset.replace(masters)
+    written, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, path):
+        written.append(writer._df.count())
+        write(writer, path)
 
-    def empty_the_bucket_and_stop(_, content):
-        write_parquet(content.limit(0), f"{target}/{BUCKET}=0")
-        raise InterruptedError
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    dataset.upsert(masters.where("id = 7"))
+    assert written == [dataset.read(dataset.buckets_of(masters.where("id = 7"))).count()]
+    assert written[0] < 20 and dataset.read().count() == 40
 
-    monkeypatch.setattr(dataset, "_overwrite", empty_the_bucket_and_stop)
-    with pytest.raises(InterruptedError):
-        serving.merge_delivery(dataset, records(spark, (3, "B", None)))
+
+@pytest.mark.parametrize("load", [loads.load_bucketed, loads.load_bronze])
+def test_a_merge_refuses_what_a_load_has_written(spark, source, target, load):
+    load(spark, source, target)
+    before = stored_files(target)
+    with pytest.raises(ValueError, match="another job|not known to be in buckets"):
+        dataset = serving.unique_master_buckets(spark, target)
+        serving.merge_delivery(dataset, records(spark, (99, "A", "2025-01-01")))
+    assert stored_files(target) == before and spark.read.parquet(target).count() == 5
+
+
+def test_a_drill_that_never_interrupts_its_load_fails(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(recovery, "cancel_once_writing", lambda *_: False)
+    with pytest.raises(RuntimeError, match="before it could be interrupted"):
+        recovery.rerun_bucketed_load(spark, odd_dir)
+
+
+def test_a_merge_that_stops_while_swapping_buckets_loses_nothing(spark, target):
+    dataset = serving.unique_master_buckets(spark, target, buckets=1)
+    serving.store_archive(dataset, records(spark, (1, "A", None), (2, "B", None)))
+    serving.merge_delivery(dataset, records(spark, (3, "B", None)))
+    # As after a kill between Spark's deleting the old bucket and moving the new one in.
+    staging = Path(target, ".spark-staging-killed")
+    staging.mkdir()
+    Path(target, f"{BUCKET}=0").rename(staging / f"{BUCKET}=0")
     restarted = serving.unique_master_buckets(spark, target, buckets=1)
     serving.merge_delivery(restarted, records(spark, (0, "A", None), (4, "C", None)))
     assert sorted(row.id for row in spark.read.parquet(target).collect()) == [1, 3, 4]

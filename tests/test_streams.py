@@ -8,12 +8,21 @@ from pathlib import Path
 
 import pytest
 
-from coverbook.schemas import FORM_SCHEMA, NUMBER, PERSON_SCHEMA, RECORD_SCHEMA, REQUEST_SCHEMA
+from coverbook.plans.masters.loads import load_bronze, load_bucketed
+from coverbook.schemas import (
+    FORM_SCHEMA,
+    MASTER_SCHEMA,
+    NUMBER,
+    PERSON_SCHEMA,
+    RECORD_SCHEMA,
+    REQUEST_SCHEMA,
+)
 from coverbook.sources.deliveries import HEADER
+from coverbook.sources.scratch import materialize_bucketed
 from coverbook.streaming import landing, masters, monitoring, persons
 from coverbook.streaming.runner import Runner, csv_stream, parquet_stream
 from coverbook.tables import VersionedTable
-from tests.comparison import bag, stored_files, utc
+from tests.comparison import bag, final_plan, stored_files, utc
 from tests.odd_tables import csv_line, frame
 
 
@@ -77,6 +86,37 @@ def test_a_withdrawn_master_stays_away_when_an_older_record_comes(spark, feed_fo
     assert len(files & stored_files(feed.target)) == 1
 
 
+def test_streamed_bronze_is_plain_bronze(spark, feed_for):
+    feed = feed_for(masters.start_bronze)
+    feed.deliver(record(1, "A", "10:00"), record(2, "B", "10:00"))
+    feed.deliver(record(3, "A", "11:00"))
+    bronze = spark.read.parquet(feed.target)
+    assert bronze.columns == MASTER_SCHEMA.names
+    assert sorted(bronze.select(NUMBER, "id").collect()) == [("A", 3), ("B", 2)]
+
+
+@pytest.mark.parametrize(
+    ("load", "job"), [(load_bronze, masters.start_bronze), (load_bucketed, masters.start_masters)]
+)
+def test_a_stream_refuses_what_a_load_has_written(spark, feed_for, tmp_path, load, job):
+    feed, source = feed_for(job), tmp_path / "raw.csv"
+    feed.deliver(record(1, "A", "10:00"))
+    source.write_text(f"{HEADER}\n{csv_line(id=7, nld_id=1, so_so_bhxh='B')}")
+    load(spark, str(source), feed.target)
+    with pytest.raises(Exception, match="replaced by a full load|belongs to another job"):
+        feed.deliver(record(2, "A", "11:00"))
+    with pytest.raises(ValueError, match="has not written"):
+        records = parquet_stream(spark, feed.inbox, RECORD_SCHEMA)
+        job(records, feed.target, Runner(str(tmp_path / "fresh")))
+    assert spark.read.parquet(feed.target).select(NUMBER, "id").collect() == [("B", 7)]
+
+
+def test_stored_buckets_are_joined_without_being_shuffled(spark, as_if_large):
+    stored = materialize_bucketed(spark.range(50), "id", "test")
+    strangers = spark.range(45, 55).join(stored, "id", "left_anti")
+    assert final_plan(strangers).count("Exchange") == 1 and strangers.count() == 5
+
+
 def test_each_record_lands_once(spark, feed_for):
     feed = feed_for(landing.start_unique_landing)
     feed.deliver(record(5, "A", "10:00"), record(5, "A", "10:00"), record(6, "A", None))
