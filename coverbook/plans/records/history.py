@@ -20,6 +20,7 @@ from coverbook.operators.sliced_window import (
 from coverbook.operators.temporal import as_of_join
 from coverbook.schemas import EMPLOYER, NUMBER, RECORD_COLUMNS, RECORD_RECENCY, WORKER
 from coverbook.sources.inputs import POSITION, Inputs, with_position
+from coverbook.sources.scratch import materialize
 
 TRACKED_COLUMNS = (WORKER, EMPLOYER, "nghi_viec")
 
@@ -37,6 +38,8 @@ def validity_intervals(records: DataFrame) -> DataFrame:
         oldest_first.slice(dated.distinct()), to_go=row_number(), older=next_row(*TRACKED_COLUMNS)
     )
     starts = versions.where(~F.equal_null("older", F.struct(*TRACKED_COLUMNS)))
+    # A sliced window reads its input twice, so the second would run the first twice over.
+    starts = materialize(starts.drop("older"), "run-starts")
     runs = oldest_first.apply(starts, version_no=row_number(), next=next_row("created_at", "to_go"))
     return runs.select(
         NUMBER,

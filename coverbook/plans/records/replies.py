@@ -9,7 +9,7 @@ from coverbook.schemas import NUMBER
 from coverbook.sources.inputs import Inputs
 
 _PERIOD = "struct<unit: string, `from`: string, `to`: string, wage: string>"
-_ENVELOPE = f"reply struct<periods: array<{_PERIOD}>>, whole boolean"
+_ENVELOPE = f"array<struct<periods: array<{_PERIOD}>, seal: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -17,12 +17,19 @@ def reported_periods(reply: Column | str) -> Column:
     """The ``periods`` array of a reply; null unless the reply is one complete JSON object.
 
     Spark's parser keeps what it has read of a cut-off text and ignores whatever follows a
-    complete one. So the reply is put in an envelope whose last member only a sound reply reaches.
+    complete one. So the reply is put in an array with a seal after it, which only a sound reply
+    leaves as the second of two elements. The seal is the reply's digest, so none can forge it.
     """
-    envelope = F.concat(F.lit('{"reply":'), reply, F.lit(',"whole":true}'))
+    seal = F.hex(F.xxhash64(reply))
+    envelope = F.concat(F.lit("["), reply, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+
+    def periods(elements: Column) -> Column:
+        sound = (F.size(elements) == 2) & (F.get(elements, 1)["seal"] == seal)
+        return F.when(sound, F.get(elements, 0)["periods"])
+
     # Binding the result in a lambda keeps the optimizer from parsing once for each member.
-    return F.transform(parsed, lambda it: F.when(it["whole"], it["reply"]["periods"]))[0]
+    return F.transform(parsed, periods)[0]
 
 
 def contribution_periods(records: DataFrame) -> DataFrame:

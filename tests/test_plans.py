@@ -10,9 +10,8 @@ from coverbook.operators import counting
 from coverbook.plans.masters import audit, cleaning, loads
 from coverbook.plans.persons import matching, partitions, table
 from coverbook.plans.records import history, replies
-from coverbook.plans.reports import coverage, employers
+from coverbook.plans.reports import coverage, employers, registry
 from coverbook.schemas import BIGINT, schema_of
-from coverbook.sources import sizing
 from coverbook.tables import VersionedTable
 from tests.comparison import final_plan, stored_files
 
@@ -26,7 +25,7 @@ from tests.comparison import final_plan, stored_files
         (audit.diff_master_loads, 1),
         (history.rank_record_versions, 1),
         (history.record_field_changes, 1),
-        (history.record_history_intervals, 2),
+        (history.record_history_intervals, 1),
         (replies.flatten_response_periods, 1),
         (coverage.contribution_spells, 2),
         (matching.probable_duplicate_persons, 2),
@@ -41,6 +40,25 @@ def test_one_scan_few_shuffles_and_no_python(spark, small_dir, job, shuffles):
     assert not re.search("Python|Arrow|Join|Cartesian", plan)
 
 
+@pytest.mark.parametrize(
+    ("job", "scans", "spread_by"),
+    [
+        (history.rank_record_versions, 2, "_slice"),
+        (history.record_field_changes, 2, "_slice"),
+        (history.record_history_intervals, 2, "_slice"),
+        (registry.enrich_persons_with_masters, 2, "_salt"),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_at_scale_hot_keys_are_spread_with_few_scans(
+    spark, odd_dir, as_if_large, job, scans, spread_by
+):
+    plan = final_plan(job(spark, odd_dir))
+    assert plan.count("FileScan") <= scans
+    assert re.search(f"Exchange hashpartitioning.*{spread_by}", plan)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+
+
 def test_only_one_record_per_number_and_task_is_shuffled(spark, small_dir):
     plan = final_plan(cleaning.clean_masters(spark, small_dir).select("id"))
     before_shuffle = plan.split("Exchange")[1]
@@ -59,8 +77,7 @@ def test_a_province_is_a_partition_filter(spark, small_dir):
     assert re.search(r"PartitionFilters: \[[^]]*\(ma_tinh#\d+L = 1\)", plan)
 
 
-def test_a_hot_partition_of_a_large_write_is_shared(spark, tmp_path, configure, monkeypatch):
-    monkeypatch.setattr(sizing, "SMALL_WRITE_BYTES", 0)
+def test_a_hot_partition_of_a_large_write_is_shared(spark, tmp_path, configure, as_if_large):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
     part = F.when(F.col("id") % 100 == 0, 2).otherwise(1)
     rows = spark.range(0, 200_000, 1, 8).withColumn("part", part)
