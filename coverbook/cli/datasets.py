@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.cli.parsing import add_command, assignment
 from coverbook.functions.buckets import BUCKET_COUNT
-from coverbook.plans.deliveries import quarantine, repair
+from coverbook.plans.deliveries import drift, quarantine, repair
 from coverbook.plans.masters import cleaning, loads, serving
 from coverbook.schemas import RECORD_SCHEMA
 from coverbook.sources.csv import read_csv, write_standard_csv
-from coverbook.sources.deliveries import read_lines
+from coverbook.sources.deliveries import delivery_name, read_lines
 
 _CSV = "CSV file, or folder of them"
 _DATASET = "URI of the Parquet dataset"
@@ -69,6 +69,12 @@ def repair_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     return repair.repair_lines(read_lines(spark, args.source))
 
 
+def check_drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare each CSV file with the archive, column by column."""
+    delivered = read_csv(spark, args.source, RECORD_SCHEMA).withColumn("file_name", delivery_name())
+    return drift.column_drift(delivered, spark.read.parquet(args.archive))
+
+
 def register(commands) -> None:
     """Add these commands to the parser."""
     finder = add_command(commands, lookup, dataset=_DATASET)
@@ -88,3 +94,4 @@ def register(commands) -> None:
     add_command(commands, export_csv, source=_DATASET, target="folder to replace by the export")
     add_command(commands, check_lines, source=_CSV, target=_DATASET)
     add_command(commands, repair_lines, source=_CSV)
+    add_command(commands, check_drift, source=_CSV, archive="Parquet of records")

@@ -4,11 +4,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from coverbook.plans.deliveries import quarantine, typed
+from coverbook.plans.deliveries import drift, quarantine, typed
 from coverbook.plans.deliveries import sql as delivery_sql
 from coverbook.plans.masters import audit, cleaning, loads, recovery, serving
 from coverbook.plans.masters import sql as master_sql
-from coverbook.plans.persons import intake, matching, partitions, requests, snapshots, table
+from coverbook.plans.persons import (
+    intake,
+    matching,
+    partitions,
+    requests,
+    snapshots,
+    summary,
+    table,
+)
 from coverbook.plans.persons import sql as person_sql
 from coverbook.plans.records import history, identities, quality, replies, volumes
 from coverbook.plans.records import sql as record_sql
@@ -28,6 +36,7 @@ STATEMENTS = {
     typed.read_typed_csv: delivery_sql.TYPED_CSV_RECORDS,
     typed.csv_payload_round_trip: delivery_sql.EXPORTED_RECORDS,
     quarantine.quarantine_csv_lines: delivery_sql.REJECTED_LINES,
+    drift.check_delivery_drift: delivery_sql.COLUMN_DRIFT,
     cleaning.clean_masters: master_sql.ARCHIVE_MASTERS,
     cleaning.bucketed_masters: master_sql.BUCKETED_ARCHIVE_MASTERS,
     cleaning.clean_masters_unique: master_sql.UNIQUE_MASTERS,
@@ -74,6 +83,9 @@ STATEMENTS = {
     snapshots.rollback_to_snapshot: person_sql.RESTORED_AND_UNDONE_STATES,
     snapshots.compact_and_expire_snapshots: person_sql.UNEXPIRED_STATES,
     snapshots.erase_from_history: person_sql.STATES_AFTER_ERASURE,
+    snapshots.query_pinned_snapshots: person_sql.DELETED_AND_RENAMED,
+    snapshots.back_up_person_table: person_sql.ALL_STATES,
+    summary.refresh_province_summary: person_sql.PROVINCES_AFTER_EACH_BATCH,
     intake.merge_person_intake: person_sql.PERSONS_MERGED_WITH_FORMS,
     intake.backfill_occupation: person_sql.PERSONS_WITH_OCCUPATIONS,
     intake.validated_append: person_sql.FORM_VERDICTS,
