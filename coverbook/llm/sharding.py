@@ -93,7 +93,8 @@ def number_slots(frame: DataFrame, shard_count: int, identity: Sequence[str]) ->
     counts = ranged.groupBy(part).count()
     offsets = counts.select(part, (F.sum("count").over(earlier) - F.col("count")).alias(before))
     place = F.row_number().over(Window.partitionBy(part).orderBy(order, *identity))
-    numbered = ranged.join(F.broadcast(offsets), part).withColumn("slot", F.col(before) + place - 1)
+    # The window needs the rows shuffled by range anyway, so this join costs no shuffle of its own.
+    numbered = ranged.join(offsets, part).withColumn("slot", F.col(before) + place - 1)
     return numbered.drop(part, before)
 
 
