@@ -64,11 +64,10 @@ def labelled_terms(
         keys, sizes = (column.to_numpy() for column in sizes.limit(bound.examples).toArrow())
         keys = keys[np.cumsum(sizes) <= bound.terms]
         within = F.col("key") <= int(keys[-1]) if len(keys) else F.lit(False)
-        table = found.where(within).dropDuplicates(["key"]).toArrow().sort_by("key")
-    terms, counts = table["terms"].combine_chunks(), table["counts"].combine_chunks()
-    row = np.repeat(np.arange(len(table), dtype=np.int32), terms.value_lengths().to_numpy())
-    found = TermCounts(len(table), row, terms.flatten().to_numpy(), counts.flatten().to_numpy())
-    return found, table["label"].to_numpy().copy()
+        sample = _in_key_order(found.where(within).dropDuplicates(["key"]).toArrow())
+    # Arrow would keep the table's memory for itself, and fitting needs it.
+    pa.default_memory_pool().release_unused()
+    return sample
 
 
 def score_texts(
@@ -84,3 +83,17 @@ def score_texts(
             yield pa.array(np.concatenate([[], *map(model, count_terms(texts, extract))]))
 
     return scored(text_bytes(text))
+
+
+def _in_key_order(table: pa.Table) -> tuple[TermCounts, np.ndarray]:
+    """The examples in an order that no partitioning changes, copied only once."""
+    order = np.argsort(table["key"].to_numpy())
+    terms = [table["terms"][at].values.to_numpy() for at in order]
+    counts = [table["counts"][at].values.to_numpy() for at in order]
+    found = TermCounts(
+        len(table),
+        np.repeat(np.arange(len(table), dtype=np.int32), [len(some) for some in terms]),
+        np.concatenate([np.zeros(0, np.int64), *terms]),
+        np.concatenate([np.zeros(0, np.int32), *counts]),
+    )
+    return found, table["label"].to_numpy()[order]

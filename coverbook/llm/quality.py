@@ -55,15 +55,18 @@ def fit_quality(
     grades, level = np.unique(given, return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades.tolist(), [], np.zeros(WEIGHT_COUNT))
-    buckets, values = _features(found)
-    sizes = np.bincount(found.row)
-    starts, cuts = np.cumsum(sizes) - sizes, len(grades) - 1
+    # Working in parts keeps the temporary arrays of each step small.
+    parts = [(rows, np.bincount(some.row), *_features(some)) for rows, some in found.parts(2**18)]
+    cuts = len(grades) - 1
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         steps, weights = point[:cuts], point[cuts:]
-        scores = np.add.reduceat(weights[buckets] * values, starts)
+        scores, by_weight = np.zeros(len(level)), np.zeros(WEIGHT_COUNT)
+        for rows, sizes, buckets, values in parts:
+            scores[rows] = np.add.reduceat(weights[buckets] * values, np.cumsum(sizes) - sizes)
         loss, by_score, by_step = ordinal_loss(scores, level, steps)
-        by_weight = np.bincount(buckets, np.repeat(by_score, sizes) * values, WEIGHT_COUNT)
+        for rows, sizes, buckets, values in parts:
+            np.add.at(by_weight, buckets, np.repeat(by_score[rows], sizes) * values)
         return loss + penalty / 2 * weights @ weights, np.r_[by_step, by_weight + penalty * weights]
 
     best = minimize(objective, np.zeros(cuts + WEIGHT_COUNT))
@@ -142,4 +145,5 @@ def _thresholds(steps: np.ndarray) -> np.ndarray:
 def _features(found: TermCounts) -> tuple[np.ndarray, np.ndarray]:
     """Each term's bucket and the root of its share of the text, so that length does not count."""
     totals = np.bincount(found.row, found.count, found.rows).astype(np.float32)
-    return found.term % WEIGHT_COUNT, np.sqrt(found.count.astype(np.float32) / totals[found.row])
+    shares = found.count.astype(np.float32) / totals[found.row]
+    return (found.term % WEIGHT_COUNT).astype(np.int32), np.sqrt(shares)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from coverbook.llm.batches import CHUNK_BYTES, text_chunks
+from coverbook.llm.batches import CHUNK_BYTES, slices, text_chunks
 
 # A term and the number of its text within a chunk share one 64-bit sort key.
 TERM_BITS = 44
@@ -49,6 +49,14 @@ class TermCounts:
     term: np.ndarray
     count: np.ndarray
 
+    def parts(self, terms: int) -> Iterator[tuple[slice, "TermCounts"]]:
+        """Runs of rows with about so many ``terms``, each numbered from 0 again."""
+        sizes = np.diff(np.searchsorted(self.row, np.arange(self.rows + 1, dtype=self.row.dtype)))
+        for rows in slices(sizes, terms):
+            own = slice(sizes[: rows.start].sum(), sizes[: rows.stop].sum())
+            row = self.row[own] - rows.start
+            yield rows, TermCounts(rows.stop - rows.start, row, self.term[own], self.count[own])
+
 
 Extractor = Callable[[Tokens], np.ndarray]
 
