@@ -1,6 +1,8 @@
 """Folder listings and small text files on any storage that Spark can reach. No rows pass here."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -21,10 +23,10 @@ class Storage:
 
     def list_names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        with _unless_missing():
+            entries = self._system.listStatus(self._path(folder))
+            return sorted(entry.getPath().getName() for entry in entries)
+        return []
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths from ``folder`` that match a glob ``pattern``, the last modified first."""
@@ -36,12 +38,9 @@ class Storage:
 
     def holds_files(self, folder: str) -> bool:
         """Whether there is a file at any depth. Parts that vanish meanwhile count as empty."""
-        try:
+        with _unless_missing():
             return self._system.getContentSummary(self._path(folder)).getFileCount() > 0
-        except Py4JJavaError as error:
-            if "FileNotFoundException" not in error.java_exception.getClass().getName():
-                raise
-            return False
+        return False
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents where they are missing."""
@@ -94,3 +93,13 @@ class OwnFolder(Storage):
         """Create the folder now and remove it when the application ends."""
         self.make_folder(self.path)
         self._system.deleteOnExit(self._path(self.path))
+
+
+@contextmanager
+def _unless_missing() -> Iterator[None]:
+    """Leave the block if a path is not there. Asking first would race with a running overwrite."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+            raise
