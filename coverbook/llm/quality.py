@@ -83,9 +83,9 @@ def grade_documents(
     """Add ``expected_grade``, ``tail_probability`` (of reaching ``least_grade``) and ``selected``.
 
     A document is selected if that probability is ``least_probability`` or more. Every row is
-    graded on its whole text alone, without a shuffle, so copies get the same answer. Null, empty
-    and blank texts get the lowest grade. A model that has seen no rating gives nulls and selects
-    every row.
+    graded on its whole text alone, without a shuffle, so copies get the same answer. Texts that
+    are null, empty or all spaces get the lowest grade. A model that has seen no rating gives
+    nulls and selects every row.
     """
     score = spare_name(docs, "score")
     scored = docs.withColumn(score, score_texts(docs.sparkSession, text, style_terms, model.score))

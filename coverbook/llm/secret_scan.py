@@ -105,14 +105,20 @@ def mask_secrets(
     marker: str = "<SECRET>",
     doc_id: str = "doc_id",
     text: str = "text",
+    length: str | None = None,
 ) -> DataFrame:
     """Put ``marker`` in place of all that :func:`find_secrets` finds; overlaps share one marker.
 
-    A text without secrets, a null one included, stays as it is, and so do all other columns.
+    A column ``length`` gets the new number of characters. A row without secrets, one with a null
+    text included, stays as it is, and so do all other columns.
     """
     secrets = spare_name(docs, "secrets")
     found = find_secrets(docs, rules, doc_id=doc_id, text=text, secrets=secrets)
-    return found.withColumn(text, _masked(F.col(text), F.col(secrets), marker)).drop(secrets)
+    masked = found.withColumn(text, _masked(F.col(text), F.col(secrets), marker))
+    if length:
+        recounted = F.when(F.size(secrets) > 0, F.length(text)).otherwise(F.col(length))
+        masked = masked.withColumn(length, recounted)
+    return masked.drop(secrets)
 
 
 def _masked(text: Column, secrets: Column, marker: str) -> Column:
