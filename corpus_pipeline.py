@@ -5,7 +5,6 @@ labelled documents of the corpus folder, so what they reject does not depend on
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coverbook.llm import jobs
 from coverbook.llm.corpus import Corpus
@@ -35,8 +34,8 @@ def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker, and count the characters of the texts as they now are."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace every secret by a marker, and correct ``n_chars`` where that changes a text."""
+    return mask_secrets(docs, length="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
