@@ -31,6 +31,8 @@ _UNKNOWN_PENALTY = 10
 
 _REMEMBERED_WORDS = 2**18
 _REMEMBERED_PAIRS = 2**18
+# Words have no greatest length, so all are forgotten once this many characters were taken in.
+_REMEMBERED_CHARACTERS = 2**24
 
 
 class PieceCodec:
@@ -59,6 +61,7 @@ class PieceCodec:
         self._words = re.compile(_word_pattern(self._ids), re.DOTALL).findall
         longest_first = sorted(map(re.escape, self._reserved), key=len, reverse=True)
         self._reserved_pattern = re.compile(f"({'|'.join(longest_first)})")
+        self._characters = 0
         self._segment = lru_cache(_REMEMBERED_WORDS)(self._viterbi)
         self._stays_apart = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
 
@@ -106,6 +109,10 @@ class PieceCodec:
 
     def _viterbi(self, word: str) -> bytes:
         """The packed ids of the best path. It starts afresh after a character in no piece."""
+        self._characters += len(word)
+        if self._characters > _REMEMBERED_CHARACTERS:
+            self._segment.cache_clear()
+            self._characters = len(word)
         best, last = [0.0] * (len(word) + 1), [""] * (len(word) + 1)
         merging, stays_apart = self._merging, self._stays_apart
         for at, (piece, size, score) in self._automaton.iter(word):
