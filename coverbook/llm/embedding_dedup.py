@@ -54,6 +54,7 @@ def embedding_groups(
     A row links with nothing if ``within`` is null, or its vector is null, empty, zero, or has a
     null or non-finite component. Shorter vectors count as filled up with zeros. Repeated rows
     link with each other and get the same answer. A null id names no group.
+    An empty table gives no rows. Other columns are not read, whatever their names.
     """
     scope = F.col(within) if within else F.lit(0)
     usable = is_finite(F.col(vector)) & F.exists(vector, lambda component: component != 0)

@@ -50,6 +50,7 @@ def pack_sequences(
     A document whose count is null, zero or negative gives one row of no tokens and no sequence.
     Rows that repeat an id and count are packed once; null is an id like any other. Among pieces
     of one size, the smaller id is placed first.
+    An empty table gives no rows. Other columns are not read, whatever their names.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("lengths and their costs must be positive")

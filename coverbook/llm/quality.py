@@ -86,6 +86,7 @@ def grade_documents(
     graded on its whole text alone, without a shuffle, so copies get the same answer. Texts that
     are null, empty or all spaces get the lowest grade. A model that has seen no rating gives
     nulls and selects every row.
+    An empty table stays empty. Columns with the added names are replaced; all others pass.
     """
     score = spare_name(docs, "score")
     scored = docs.withColumn(score, score_texts(docs.sparkSession, text, style_terms, model.score))

@@ -77,7 +77,8 @@ def find_secrets(
     their texts shuffled, as far as :func:`sift` can tell them from the rest.
 
     Every row comes back once, a null or empty text with no secrets. Texts of any length are
-    scanned whole. Null or repeated ids cause more rows to be verified but change no result.
+    scanned whole. Null, repeated or non-integer ids only cause more rows to be verified.
+    An empty table stays empty. Columns with the added names are replaced; all others pass.
     """
     if not rules:
         raise ValueError("a scan needs at least one rule")

@@ -30,6 +30,7 @@ def encode_documents(
     lacks one of its characters, or if it holds U+2581, which comes back as a space. Null and empty
     texts have no pieces, long ones are encoded whole, and control pieces are never produced. Of
     paths with equal scores, the one that ends in the longer piece wins. Ids only pass through.
+    An empty table gives no rows. Other columns are not read, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"model": model})
     texts = docs.select(F.col(doc_id).alias("doc_id"), text_bytes(text).alias("text"))

@@ -54,6 +54,7 @@ def assign_shards(frame: DataFrame, layout: Sequence[Shard], key: str = "doc_id"
     """Add ``region``, ``rack`` and ``shard``, which only ``key`` and ``layout`` decide.
 
     Nothing is shuffled. Rows with equal keys go to the same shard, and so do all null keys.
+    An empty table stays empty. Columns with the added names are replaced; all others pass.
     """
     if len({shard.shard for shard in layout}) < len(layout):
         raise ValueError("shard numbers must be unique")

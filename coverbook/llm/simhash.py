@@ -52,6 +52,7 @@ def simhash_groups(
 
     Null, empty and blank texts have fingerprint 0 and form a group. Long texts count whole.
     Repeated rows get the same answer. A null id names no group; a group of only those has null.
+    An empty table gives no rows. Other columns are not read, whatever their names.
     """
     if shingle_words < 1 or bucket_rows < 2 or not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"need a word per shingle, two rows per bucket, a radius to {MAX_RADIUS}")

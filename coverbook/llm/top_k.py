@@ -58,6 +58,7 @@ def top_k_search(
 
     Rows with a null id, vector or component take no part. Shorter and empty vectors count as
     filled up with zeros. A repeated row counts once; different vectors under one id each count.
+    An empty table gives no rows. Other columns are not read, whatever their names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

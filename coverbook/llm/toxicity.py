@@ -68,6 +68,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     Every row is scored on its whole text alone, without a shuffle, so copies get the same score.
     Null and empty texts score as any text without known terms does.
+    An empty table stays empty. Columns with the added names are replaced; all others pass.
     """
     return docs.withColumn("toxicity", _toxicity(docs, model, text))
 

@@ -23,7 +23,7 @@ _STRETCHES = r"(?s)(?=(.{1,1026})).{1,1024}"
 
 def posting_id(doc_id: Column) -> Column:
     """The id under which a document is indexed. Documents that share it share their postings."""
-    return F.coalesce(doc_id.cast("bigint"), F.lit(0))
+    return F.coalesce(doc_id.try_cast("bigint"), F.lit(0))
 
 
 def build_index(

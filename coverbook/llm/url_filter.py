@@ -67,6 +67,7 @@ def filter_urls(
 
     Null and empty URLs are scored as the empty string, long ones whole, and copies alike. If the
     rules only ever give one verdict, all pages get it; if they give none, all are allowed.
+    An empty table stays empty. Columns with the added names are replaced; all others pass.
     """
     ruled = apply_rules(pages, rules, url)
     if model is None:

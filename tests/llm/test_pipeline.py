@@ -1,5 +1,7 @@
 """The stages in a row, every job on empty tables, and the command line."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ import corpus_pipeline
 from coverbook.llm.__main__ import ready_made_jobs, run
 from coverbook.llm.corpus import Corpus
 from coverbook.sources.scratch import materialize
+from tests.llm.samples import assert_extras_untouched, frame
 
 
 def test_each_stage_takes_effect(spark, medium_dir):
@@ -40,6 +43,24 @@ def test_each_stage_takes_effect(spark, medium_dir):
     assert {row.doc_id for row in corpus_pipeline.run(spark, medium_dir).collect()} == kept
 
 
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, small_dir):
+    corpus = Corpus(spark, small_dir)
+    clean = corpus.documents().join(corpus.labels().where("quality = 1 AND toxic = 0"), "doc_id")
+    text = clean.where("n_chars > 1000 AND NOT text RLIKE '[0-9=:]'").orderBy("doc_id").first().text
+    rows = [(1, text, None), (1, text, None), (2, None, 5), (3, "", None), (None, text, -1)]
+    docs = frame(spark, rows, "doc_id bigint, text string, n_chars bigint")
+    staying = {"quality": [0, 1, 4], "near_duplicates": [0, 2, 4]}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, docs, small_dir)
+        kept, expected = result.collect(), [rows[at] for at in staying.get(name, range(5))]
+        assert result.dtypes == docs.dtypes
+        assert Counter(row[:3] for row in kept) == Counter(expected)
+        assert_extras_untouched(kept)
+    plan = corpus_pipeline.pack(spark, docs, small_dir).select("doc_id", "n_tokens").collect()
+    tokens = len(text.split()) + 1
+    assert Counter(plan) == Counter([(1, tokens), (2, 1), (3, 1), (None, tokens)])
+
+
 @pytest.mark.parametrize("job", [*ready_made_jobs().values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []

@@ -110,6 +110,12 @@ def test_spans_match_brute_force_whatever_the_ids(spark):
     assert not re.search("Python|Arrow|Pandas", final_plan(result))
 
 
+def test_ids_need_not_be_integers(spark):
+    docs = frame(spark, [("a", ACCESS), ("b", "clean")], "doc_id string, text string")
+    found = find_secrets(docs).select("doc_id", "secrets.kind")
+    assert dict(found.collect()) == {"a": ["access"], "b": []}
+
+
 def test_only_candidates_are_verified_and_only_rules_without_trigrams_scan_all(spark):
     docs = frame(spark, [(1, f"pin 1234 {HEX}"), (2, f"pin 1234 {HEX}")])
     rules = [SecretRule("pin", r"pin \d+"), SecretRule("hex", "[0-9a-f]{24,}")]
