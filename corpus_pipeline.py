@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before has kept. The two classifiers learn from the
 labelled documents of the corpus folder, so what they reject does not depend on the earlier stages.
+Every stage reads texts whole and turns an empty table into an empty one. All but the last pass
+further columns on unchanged, whatever their names, and mind no null in them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,30 +18,46 @@ from coverbook.sources.scratch import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that probably fall short of the least grade, and those without text."""
+    """Drop the documents that probably fall short of the least grade, and those without text.
+
+    A probability of exactly one half is enough to stay. Repeated rows share their fate.
+    """
     corpus = Corpus(spark, sf_dir)
     model = fit_quality(corpus.documents(), corpus.labels())
     return select_documents(docs, model, jobs.LEAST_GRADE)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the toxic documents."""
+    """Drop the documents whose toxicity reaches the threshold.
+
+    Null and empty texts score as harmless ones do. Repeated rows share their fate.
+    """
     corpus = Corpus(spark, sf_dir)
     return drop_toxic(docs, fit_toxicity(corpus.documents(), corpus.labels()), jobs.TOXIC_FROM)
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    Null and empty texts form one group. A repeated row stays once, and so does one without an id.
+    """
     return drop_near_copies(docs, jobs.SHINGLE_WORDS, jobs.BIT_RADIUS)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker, and correct ``n_chars`` where that changes a text."""
+    """Replace every secret by a marker, and correct ``n_chars`` where that changes a text.
+
+    No row goes. Null and empty texts stay as they are, and repeated rows are masked alike.
+    """
     return mask_secrets(docs, length="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in training sequences."""
+    """Place all documents in training sequences.
+
+    A null or empty text is one token, and one beyond the longest sequence is cut into pieces.
+    A repeated row is packed once. Of equally long documents, the smaller id is placed first.
+    """
     return jobs.pack_documents(docs)
 
 
