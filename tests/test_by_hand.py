@@ -2,13 +2,15 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 
 from coverbook.plans.deliveries.drift import column_drift
 from coverbook.plans.records.history import setbacks
 from coverbook.plans.records.replies import contribution_periods
 from coverbook.plans.reports.coverage import headcount, overlaps, spells
-from coverbook.plans.reports.employers import moves, wage_bills
-from coverbook.schemas import RECORD_SCHEMA, TEXT, with_columns
+from coverbook.plans.reports.employers import debtors, moves, wage_bills
+from coverbook.plans.reports.provinces import cover_per_province, demographics
+from coverbook.schemas import PERSON_SCHEMA, PROVINCE_SCHEMA, RECORD_SCHEMA, TEXT, with_columns
 from tests.comparison import utc
 from tests.odd_tables import frame
 
@@ -22,6 +24,10 @@ def records(spark, *rows):
     return frame(spark, with_columns(RECORD_SCHEMA, file_name=TEXT), stamped)
 
 
+def persons(spark, names, *rows):
+    return frame(spark, PERSON_SCHEMA, [dict(zip(names, row, strict=True)) for row in rows])
+
+
 def employed(employer, first, last):
     return {"dd_ma_don_vi": employer, "tu_thang_dvi": first, "den_thang_dvi": last}
 
@@ -74,6 +80,52 @@ def test_wages_come_from_the_newest_reply_and_are_split_by_year(spark):
     assert bills == [("DV1", 2023, 2, 3, 250), ("DV1", 2024, 1, 3, 100)]
 
 
+def test_demographics_add_up_from_provinces_to_regions_and_the_total(spark):
+    listed = [{"ma_tinh": code, "ten_tinh": code, "vung": "North"} for code in ("01", "02", "03")]
+    rows = [("01", "M", 20), (" 1", "F", 40), ("02", "F", 60), ("02", "?", 200), ("77", "M", None)]
+    report = demographics(
+        persons(spark, ("ma_tinh", "gioi_tinh", "tuoi"), *rows),
+        frame(spark, PROVINCE_SCHEMA, listed),
+    )
+    assert report.orderBy("level", "vung", "ma_tinh").collect() == [
+        ("province", None, None, 1, 1, 0, None),
+        ("province", "North", "01", 2, 1, 1, 30.0),
+        ("province", "North", "02", 2, 0, 1, 60.0),
+        ("region", None, None, 1, 1, 0, None),
+        ("region", "North", None, 4, 1, 2, 40.0),
+        ("total", None, None, 5, 2, 2, 40.0),
+    ]
+
+
+def test_cover_has_the_exact_median_and_a_master_counts_in_its_least_province(spark):
+    cover = [("A", 1, 0), ("B", 2, 3), ("C", 3, 0), ("D", 10, 1), ("E", 5, 0), ("F", 4, 2)]
+    names = ("so_so_bhxh", "nam_tg_bhxh", "thang_no_bhxh")
+    masters = [dict(zip(names, row, strict=True), thang_tg_bhxh=0) for row in cover]
+    homes = [("A", "01"), ("A", "02"), ("B", "1"), ("C", "01"), ("D", "01"), ("E", "02")]
+    report = cover_per_province(
+        records(spark, *masters), persons(spark, ("so_so_bhxh", "ma_tinh"), *homes)
+    )
+    assert report.orderBy("ma_tinh").collect() == [
+        (None, 1, 1, 48.0, 48.0),
+        (1, 4, 2, 48.0, 30.0),
+        (2, 1, 0, 60.0, 60.0),
+    ]
+
+
+def test_debtors_with_equally_many_masters_in_arrears_share_a_rank(spark):
+    owed = {"DV1": ["0.25", "0.75", "0"], " dv2": ["0.5"], "DV3": ["1"], "DV4": ["0", "-1"]}
+    masters = [
+        {"dd_ma_don_vi": employer, "dd_ty_le_no_bhxh": Decimal(ratio)}
+        for employer, ratios in owed.items()
+        for ratio in ratios
+    ]
+    assert sorted(debtors(records(spark, *masters)).drop("fund").collect()) == [
+        ("DV1", 3, 2, 0.5, Decimal("0.75"), 1),
+        ("DV2", 1, 1, 0.5, Decimal("0.5"), 2),
+        ("DV3", 1, 1, 1.0, Decimal("1"), 2),
+    ]
+
+
 def test_only_a_reply_that_is_one_whole_object_has_periods(spark):
     sound = '{"periods":[{"unit":"A"}]}'
     tails = ["", ',"code":200', ',{"seal":"0"}]', ",{}", "]", "}", sound]
