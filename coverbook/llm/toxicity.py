@@ -2,8 +2,9 @@
 
 Besides a weight, each term has a short vector of factors, and every two terms of a text add the
 inner product of theirs to the log odds (Rendle, "Factorization machines", 2010). So the model can
-learn that a word is an insult only next to the mention of a group. A term counts by its presence,
-which keeps one insult from being diluted by a long harmless text.
+learn that a word is an insult only next to the mention of a group. A pair counts by its presence.
+A term that matters on its own weighs more when repeated, which tells abuse from a chance hit. Other
+terms do not, and length is no input, so a long harmless text neither makes nor hides an insult.
 """
 
 from dataclasses import dataclass
@@ -20,21 +21,29 @@ from coverbook.llm.terms import TermCounts, word_terms
 _RELEVANT_VARIANCE, _IDLE_VARIANCE, _FACTOR_VARIANCE = 50.0, 0.001, 0.05
 # Among n terms, the prior odds that one matters are n to the power of minus this.
 _SCEPTICISM = 0.7
+# However often a term is repeated, it weighs less than this many times as much as once.
+_SATURATION = 4
+
+_TERMS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known ``terms``, with a weight and a row of factors for each."""
+    """The sorted hashes of the known ``terms``, with a weight and a row of factors for each.
+
+    A term's ``relevance``, from 0 to 1, says how far its repetitions count.
+    """
 
     bias: float
     terms: np.ndarray
+    relevance: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
     def log_odds(self, found: TermCounts) -> np.ndarray:
         """The log odds that each text is toxic, in time linear in its terms."""
-        row, known = _occurrences(found, self.terms)
-        total = self.bias + np.bincount(row, self.weights[known], found.rows)
+        row, known, strength = _occurrences(found, self.terms, self.relevance)
+        total = self.bias + np.bincount(row, self.weights[known] * strength, found.rows)
         for factor in self.factors.T:
             values = factor[known]
             total += np.bincount(row, values, found.rows) ** 2 / 2
@@ -87,24 +96,29 @@ def _toxicity(docs: DataFrame, model: ToxicityModel, text: str) -> Column:
 def _fit_machine(found: TermCounts, toxic: np.ndarray, vocabulary: int, rank: int) -> ToxicityModel:
     """Minimise the log loss, with a penalty on each term that its evidence relaxes."""
     if toxic.all() or not toxic.any():
-        bias = np.inf if toxic.any() else -np.inf
-        return ToxicityModel(bias, np.zeros(0, np.int64), np.zeros(0), np.zeros((0, rank)))
+        bias, none = np.inf if toxic.any() else -np.inf, np.zeros(0)
+        return ToxicityModel(bias, none.astype(np.int64), none, none, np.zeros((0, rank)))
     terms, relevance = _choose_terms(found, toxic, vocabulary)
-    present = np.zeros((found.rows, len(terms)), np.float32)
-    present[_occurrences(found, terms)] = 1
+    strengths = np.zeros((found.rows, len(terms)), np.float32)
+    for rows, some in found.parts(_TERMS_AT_ONCE):
+        row, known, strength = _occurrences(some, terms, relevance)
+        strengths[rows.start + row, known] = strength
+    present = np.sign(strengths)
     variances = _IDLE_VARIANCE + _RELEVANT_VARIANCE * relevance
     spread = np.sqrt(np.column_stack([variances, np.full((len(terms), rank), _FACTOR_VARIANCE)]))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         values = point[1:].reshape(spread.shape) * spread
-        factors = values[:, 1:]
-        alone = values[:, 0] - (factors**2).sum(axis=1) / 2
-        sums = (present @ np.column_stack([alone, factors]).astype(np.float32)).astype(float)
-        log_odds = point[0] + sums[:, 0] + (sums[:, 1:] ** 2).sum(axis=1) / 2
+        weights, factors = values[:, 0].astype(np.float32), values[:, 1:]
+        with_itself = (factors**2).sum(axis=1)
+        sums = (present @ np.column_stack([with_itself, factors]).astype(np.float32)).astype(float)
+        pairs = ((sums[:, 1:] ** 2).sum(axis=1) - sums[:, 0]) / 2
+        log_odds = point[0] + pairs + strengths @ weights
         error = sigmoid(log_odds) - toxic
         sums[:, 0] = 1
         gradient = ((sums.T * error).astype(np.float32) @ present).T.astype(float)
         gradient[:, 1:] -= gradient[:, :1] * factors
+        gradient[:, 0] = error.astype(np.float32) @ strengths
         loss = np.logaddexp(0, np.where(toxic, -log_odds, log_odds)).sum()
         by_point = np.r_[error.sum(), (gradient * spread).ravel() + point[1:]]
         return loss + point[1:] @ point[1:] / 2, by_point
@@ -114,7 +128,7 @@ def _fit_machine(found: TermCounts, toxic: np.ndarray, vocabulary: int, rank: in
     start[:, 0] = 0
     best = minimize(objective, np.r_[np.log(toxic.mean() / (1 - toxic.mean())), start.ravel()])
     values = best[1:].reshape(spread.shape) * spread
-    return ToxicityModel(float(best[0]), terms, values[:, 0], values[:, 1:])
+    return ToxicityModel(float(best[0]), terms, relevance, values[:, 0], values[:, 1:])
 
 
 def _choose_terms(
@@ -122,26 +136,32 @@ def _choose_terms(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The terms to model, and the probability that each matters on its own.
 
-    Half are those most unevenly spread over the classes, by a G-test. The others are the most
-    frequent of the rest, which may matter in pairs although they say nothing alone.
+    Half are those whose strength is most unevenly spread over the classes, by a G-test. The others
+    are the most frequent of the rest, which may matter in pairs although they say nothing alone.
     """
-    terms, texts = np.unique(found.term, return_counts=True)
-    toxic_terms, toxic_texts = np.unique(found.term[toxic[found.row]], return_counts=True)
-    hits = np.zeros(len(terms))
-    hits[np.searchsorted(terms, toxic_terms)] = toxic_texts
-    base_rate = hits.sum() / texts.sum()
-    evidence = sum(
-        seen * np.log(np.maximum(seen, 1) / (texts * rate))
-        for seen, rate in ((hits, base_rate), (texts - hits, 1 - base_rate))
-    )
-    priority = texts.astype(float)
+    terms, _ = np.unique(found.term, return_counts=True)
+    seen = np.zeros((2, len(terms)))
+    for rows, some in found.parts(_TERMS_AT_ONCE):
+        cells = toxic[rows][some.row].astype(np.intp), np.searchsorted(terms, some.term)
+        np.add.at(seen, cells, _strength(some.count))
+    priority = seen.sum(axis=0)
+    expected = np.outer(seen.sum(axis=1) / seen.sum(), priority)
+    evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     priority[np.argsort(-evidence, kind="stable")[: vocabulary // 2]] = np.inf
     chosen = np.sort(np.argsort(-priority, kind="stable")[:vocabulary])
     return terms[chosen], sigmoid(evidence[chosen] - _SCEPTICISM * np.log(len(terms)))
 
 
-def _occurrences(found: TermCounts, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the place in ``terms`` of each occurrence of one of them."""
+def _occurrences(
+    found: TermCounts, terms: np.ndarray, relevance: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of ``terms`` in each text: the text's row, the term's place, and its strength."""
     place = np.searchsorted(terms, found.term)
     known = np.append(terms, -1)[place] == found.term
-    return found.row[known], place[known]
+    repetition = (_strength(found.count[known]) - 1) * relevance[place[known]]
+    return found.row[known], place[known], 1 + repetition
+
+
+def _strength(counts: np.ndarray) -> np.ndarray:
+    """1 for a single occurrence, and ever less for each further one."""
+    return counts / (counts + _SATURATION - 1) * _SATURATION

@@ -136,6 +136,16 @@ def test_an_insult_counts_at_the_end_of_a_long_text(spark):
     assert drop_toxic(docs, model, 0.3).collect() == docs.collect()[1:]
 
 
+def test_a_repeated_word_is_told_from_a_chance_mention(spark):
+    random = Random(4)
+    mentions = random.choices([0, 1, 4], weights=[6, 2, 1], k=600)
+    rows = [(n, prose(random, 40) + " vermin" * times) for n, times in enumerate(mentions)]
+    labels = frame(spark, [(n, None, int(mentions[n] > 1)) for n in range(400)], LABEL)
+    docs = frame(spark, rows)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels)).collect()[400:]
+    assert all((row.toxicity >= 0.3) == (mentions[row.doc_id] > 1) for row in scored)
+
+
 def test_the_toxicity_job_is_accurate_on_labels_that_it_never_reads(spark, medium_dir, tmp_path):
     labels = Corpus(spark, medium_dir).labels()
     rows = sorted(toxicity_scores(spark, medium_dir).collect())
