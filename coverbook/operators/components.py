@@ -6,14 +6,17 @@ of the graph, so long chains take logarithmically many passes over ever less dat
 Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.operators.skew import lookup_join
 from coverbook.sources.scratch import materialize
+from coverbook.sources.sizing import estimated_bytes, fits_broadcast
 
 # The graph shrinks with every pass, and so does the number of tasks and files that it is worth.
-EDGES_PER_TASK = 500_000
+EDGE_BYTES_PER_TASK = 8 * 2**20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,17 +27,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     cores = edges.sparkSession.sparkContext.defaultParallelism
     edges = materialize(_simplified(edges.toDF("a", "b")), "edges")
     passes = []
-    while edge_count := edges.count():
-        tasks = max(cores, edge_count // EDGES_PER_TASK)
+    while not edges.isEmpty():
+        tasks = max(cores, estimated_bytes(edges) // EDGE_BYTES_PER_TASK)
         leaders = materialize(_leaders(edges, seed=len(passes)).coalesce(tasks), "leaders")
         passes.append(leaders)
         edges = materialize(_simplified(_contracted(edges, leaders)).coalesce(tasks), "edges")
-    labels = (passes.pop() if passes else edges).toDF("node", "component")
+    # Going backwards, a large pass is resolved once and then stands for all after it. The small
+    # passes at the end are not worth a job each, and are looked up together.
+    later = []
     for leaders in reversed(passes):
-        led = lookup_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(led.select("node", component), "components")
-    return labels
+        later = [leaders, *later]
+        if not fits_broadcast(leaders):
+            later = [_followed(later)]
+    return _followed(later or [edges]).toDF("node", "component")
+
+
+def _followed(passes: Sequence[DataFrame]) -> DataFrame:
+    """Each node of the first of successive passes, with the leader it has after the last."""
+    nodes, *later = passes
+    for leaders in later:
+        led = lookup_join(nodes, leaders.toDF("leader", "next"), ["leader"], "left")
+        nodes = led.select("node", F.coalesce("next", "leader").alias("leader"))
+    return materialize(nodes, "components") if later else nodes
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -44,13 +58,15 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a_wins = F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b")
+    def draw(node: str) -> Column:
+        # Unlike a number, a text is not written into generated code, so all passes share theirs.
+        return F.xxhash64(F.lit(str(seed)), node)
+
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_wins, F.col("a")).otherwise(F.col("b")).alias("offer"),
+        F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b")).alias("offer"),
     )
-    best = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
-    return offers.groupBy("node").agg(best.alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("offer", draw("offer")).alias("leader"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:

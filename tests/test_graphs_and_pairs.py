@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 from random import Random
 
+import pytest
+
 from coverbook.operators.components import connected_components
 from coverbook.operators.near_match import one_edit_pairs
 from coverbook.schemas import BIGINT, TEXT, schema_of
@@ -30,7 +32,9 @@ def brute_force_components(edges):
     return {group for group in groups if len(group) > 1}
 
 
-def test_components(spark, as_if_large):
+@pytest.mark.parametrize("limit", ["-1", "2000", "10m"], ids=["no_pass", "last_passes", "all"])
+def test_components_whichever_passes_can_be_broadcast(spark, as_if_large, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
     edges = awkward_edges()
     labels = connected_components(from_rows(spark, edges, schema_of(a=BIGINT, b=BIGINT)))
     groups = defaultdict(list)
@@ -41,6 +45,11 @@ def test_components(spark, as_if_large):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
 
 
+def test_loops_alone_make_no_component(spark):
+    labels = connected_components(from_rows(spark, [(1, 1)], schema_of(a=BIGINT, b=BIGINT)))
+    assert labels.columns == ["node", "component"] and labels.isEmpty()
+
+
 def edit_distance(one, other):
     if not one or not other:
         return len(one) + len(other)
