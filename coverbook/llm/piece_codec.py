@@ -10,8 +10,8 @@ steps. Either way the ids are those that the model was made to give.
 
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
 from io import BytesIO
 
 import ahocorasick
@@ -29,16 +29,15 @@ _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10
 
-_REMEMBERED_WORDS = 2**18
-_REMEMBERED_PAIRS = 2**18
-# Words have no greatest length, so all are forgotten once this many characters were taken in.
-_REMEMBERED_CHARACTERS = 2**24
+# Segmented words and tried pairs of pieces are remembered, and all forgotten at about this size.
+MEMORY_BYTES = 128 * 2**20
+_WORD_BYTES, _CHARACTER_BYTES, _PAIR_BYTES = 128, 4, 40
 
 
 class PieceCodec:
     """Texts to ids and back by the unigram or BPE model in the bytes of a ``.model`` file."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, memory_bytes: int = MEMORY_BYTES):
         library = SentencePieceProcessor(model_proto=model)
         fields = list(_fields(model))
         kinds = [dict(_fields(part)).get(_KIND, _NORMAL) for at, part in fields if at == _PIECE]
@@ -61,9 +60,9 @@ class PieceCodec:
         self._words = re.compile(_word_pattern(self._ids), re.DOTALL).findall
         longest_first = sorted(map(re.escape, self._reserved), key=len, reverse=True)
         self._reserved_pattern = re.compile(f"({'|'.join(longest_first)})")
-        self._characters = 0
-        self._segment = lru_cache(_REMEMBERED_WORDS)(self._viterbi)
-        self._stays_apart = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
+        self._memory_bytes = self._free_bytes = memory_bytes
+        self._segmented: dict[str, bytes] = {}
+        self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
 
         surfaces = [piece.replace(SPACE, " ").encode() for piece in pieces]
         for at, kind in enumerate(kinds):
@@ -90,7 +89,7 @@ class PieceCodec:
     def _encode(self, text: str) -> np.ndarray:
         normalized = self._normalize(text)
         parts = self._reserved_pattern.split(normalized) if self._reserved else [normalized]
-        parts[0::2] = [b"".join(map(self._segment, self._words(part))) for part in parts[0::2]]
+        parts[0::2] = map(self._segment, parts[0::2])
         parts[1::2] = [np.int32(self._reserved[part]).tobytes() for part in parts[1::2]]
         ids = np.frombuffer(b"".join(parts), np.int32)
         if self._byte_ids or not len(ids):
@@ -107,18 +106,35 @@ class PieceCodec:
         automaton.make_automaton()
         return automaton
 
+    def _segment(self, stretch: str) -> bytes:
+        """The packed ids of normalised text without reserved pieces."""
+        recall = self._segmented.get
+        return b"".join([recall(word) or self._learn(word) for word in self._words(stretch)])
+
+    def _learn(self, word: str) -> bytes:
+        if self._free_bytes < 0:
+            self._segmented.clear()
+            self._may_follow.clear()
+            self._free_bytes = self._memory_bytes
+        ids = self._segmented[word] = self._viterbi(word)
+        self._free_bytes -= _WORD_BYTES + _CHARACTER_BYTES * len(word) + len(ids)
+        return ids
+
     def _viterbi(self, word: str) -> bytes:
         """The packed ids of the best path. It starts afresh after a character in no piece."""
-        self._characters += len(word)
-        if self._characters > _REMEMBERED_CHARACTERS:
-            self._segment.cache_clear()
-            self._characters = len(word)
         best, last = [0.0] * (len(word) + 1), [""] * (len(word) + 1)
-        merging, stays_apart = self._merging, self._stays_apart
+        merging, may_follow = self._merging, self._may_follow
         for at, (piece, size, score) in self._automaton.iter(word):
             end = at + 1
-            if merging and (last[end] or not stays_apart(last[end - size], piece)):
-                continue
+            if merging:
+                if last[end]:
+                    continue
+                before, verdicts = last[end - size], may_follow[piece]
+                if before not in verdicts:
+                    verdicts[before] = self._survives_merging(before, piece)
+                    self._free_bytes -= _PAIR_BYTES
+                if not verdicts[before]:
+                    continue
             total = best[end - size] + score
             if total > best[end] or not last[end]:
                 best[end], last[end] = total, piece

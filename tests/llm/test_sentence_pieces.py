@@ -37,8 +37,8 @@ def random_texts(alphabet, count=1_500):
     return ["".join(random.choices(alphabet, k=random.randrange(40))) for _ in range(count)]
 
 
-def assert_same_as_library(model, texts):
-    codec, library = PieceCodec(model), SentencePieceProcessor(model_proto=model)
+def assert_same_as_library(model, texts, **options):
+    codec, library = PieceCodec(model, **options), SentencePieceProcessor(model_proto=model)
     encoded = as_lists(*codec.encode(texts))
     assert encoded.to_pylist() == library.encode(texts, num_threads=1)
     assert codec.decode(encoded) == [library.decode(ids) for ids in encoded.to_pylist()]
@@ -50,6 +50,10 @@ def test_a_bpe_model_gives_the_ids_of_its_merges(model):
     assert_same_as_library(model, random_texts(alphabet) + runs)
 
 
+def test_forgetting_words_changes_no_id(model):
+    assert_same_as_library(model, random_texts([*"aeinst  é", "the", "ing"]), memory_bytes=5_000)
+
+
 @pytest.mark.parametrize("spanning", [[], ["b▁a"]], ids=["words", "across_words"])
 def test_a_unigram_model_gives_its_best_path(spanning):
     random = Random(1)
