@@ -27,6 +27,9 @@ from coverbook.tables.history import (
 )
 from coverbook.tables.versioned import VersionedTable
 
+# A folder's files are worth merging if they are smaller than this on average.
+SMALL_FILE_BYTES = 4 * 2**20
+
 _SPARE_FOLDER = "spare"
 
 
@@ -36,13 +39,22 @@ def compact(table: VersionedTable, expire_before: int | None = None) -> None:
     Kept snapshots keep their ids and rows. One that built on an expired snapshot is stored whole,
     so rows that no kept snapshot shows leave the storage, and reads have fewer removals to apply.
     In the history, the oldest then counts as having added all its rows.
+
+    If nothing has to leave the storage, only the segments with small files are rewritten. A table
+    that is already compact is thus left alone, and the job can run on a schedule.
     """
     log = _settled_log(table)
     log.state.check_known(expire_before)
     first_kept = expire_before or log.state.first_kept
     kept = [snapshot for snapshot in log.state.snapshots if snapshot.snapshot_id >= first_kept]
     orphans = {s.snapshot_id for s in kept if s.base_id is not None and s.base_id < first_kept}
-    entries = log.entries(s.segment for s in kept if s.snapshot_id not in orphans)
+    names = {snapshot.segment.name for snapshot in kept}
+    if first_kept == log.state.first_kept and not orphans and not _has_strays(log):
+        names &= _scattered_segments(log)
+        if not names and not _has_spare(table):
+            return
+    intact = (snapshot.segment for snapshot in kept if snapshot.snapshot_id not in orphans)
+    entries = log.entries(segment for segment in intact if segment.name in names)
     for at, snapshot in enumerate(kept):
         if snapshot.snapshot_id in orphans:
             place = {SEGMENT: F.lit(snapshot.segment.name), CHANGE: F.lit(ADD)}
@@ -50,7 +62,7 @@ def compact(table: VersionedTable, expire_before: int | None = None) -> None:
             kept[at] = replace(snapshot, base_id=None, segment=Segment(snapshot.segment.name))
     if kept:
         kept[0] = replace(kept[0], added_rows=kept[0].total_rows, removed_rows=0)
-    _rewrite(table, log, kept, {snapshot.segment.name for snapshot in kept}, entries, first_kept)
+    _rewrite(table, log, kept, names, entries, first_kept)
 
 
 def erase(
@@ -72,8 +84,7 @@ def erase(
         return lookup_join(keyed, requested, ["_erased"], how).drop("_erased")
 
     segments = {snapshot.segment.name: snapshot.segment for snapshot in log.state.snapshots}
-    folders = Storage(table.spark, log.path).find(log.path, f"{SEGMENT}=*")
-    if {folder.removeprefix(f"{SEGMENT}=") for folder in folders} <= segments.keys():
+    if not _has_strays(log):
         holders = listed(log.entries(segments.values())).select(SEGMENT).distinct().collect()
         segments = {name: segments[name] for (name,) in holders}
         if not segments and not _has_spare(table):
@@ -190,6 +201,24 @@ def _at_home(snapshot: Snapshot) -> Snapshot:
     return replace(snapshot, segment=replace(snapshot.segment, root=LOG_FOLDER))
 
 
+def _scattered_segments(log: ChangeLog) -> set[str]:
+    """The segments in which a folder has several small files. No file is opened to find them."""
+    if not Storage(log.spark, log.path).exists(log.path):
+        return set()
+    files = log.spark.read.load(log.path, "binaryFile", recursiveFileLookup=True)
+    folder = F.regexp_extract("path", f".*/{SEGMENT}=(.*)/", 1).alias("folder")
+    folders = files.groupBy(folder).agg(F.count("*").alias("files"), F.avg("length").alias("size"))
+    scattered = folders.where((F.col("files") > 1) & (F.col("size") < SMALL_FILE_BYTES))
+    names = scattered.select(F.substring_index("folder", "/", 1)).distinct()
+    return {name for (name,) in names.collect()}
+
+
+def _has_strays(log: ChangeLog) -> bool:
+    """Whether the log has a segment that no readable snapshot names, as a failed write leaves."""
+    named = {f"{SEGMENT}={snapshot.segment.name}" for snapshot in log.state.snapshots}
+    return not named.issuperset(Storage(log.spark, log.path).find(log.path, f"{SEGMENT}=*"))
+
+
 def _has_spare(table: VersionedTable) -> bool:
     """Whether a stopped rewrite has left rows in a spare copy, which the next one replaces."""
     folder = f"{table.location}/{_SPARE_FOLDER}"

@@ -314,6 +314,25 @@ def test_other_partitions_are_neither_read_nor_written(rows, table):
     assert pq.ParquetFile(written).read()["key"].to_pylist() == ["K5"]
 
 
+def test_compaction_without_expiry_rewrites_only_segments_with_small_files(spark, rows, tmp_path):
+    table = VersionedTable.create(spark, str(tmp_path / "table"), SCHEMA)
+    compact(table)
+    table.append(rows(FIRST).coalesce(1))
+    tidy = set(stored_files(table.location))
+    table.append(rows(SECOND * 4).repartition(4))
+    assert len(stored_files(table.location)) > len(tidy) + 1
+
+    compact(table)
+    files, commit_no = stored_files(table.location), table.commits.latest().commit_no
+    assert tidy < set(files) and len(files) == len(tidy) + 1
+    assert bag(table.read(1)) == Counter(FIRST)
+    assert bag(table.read()) == Counter(FIRST + SECOND * 4)
+
+    compact(table)
+    assert stored_files(table.location) == files
+    assert table.commits.latest().commit_no == commit_no
+
+
 def test_compaction_merges_files_and_frees_expired_rows(rows, table):
     table.delete_where("key = 'K2'")
     table.append(rows([("K6", 1, 6)]), Batch("feed", 1))
